@@ -6,3 +6,11 @@ order-value regression, all expressed as Spark DataFrame plans.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (pandas UDF bodies and the helpers they
+# call) travel by value, so executors need no copy of this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
