@@ -195,9 +195,7 @@ def kde(df: DataFrame, series: dict[str, str], points: int = 200) -> DataFrame:
         grids[name] = (grid, n, h)
         g = F.array(*[F.lit(v) for v in grid])
         parts.append(F.when(F.col(c).isNotNull(), F.struct(
-            F.lit(name).alias("series"),
-            F.transform(g, lambda gx, c=c, h=h: F.exp(-F.pow((gx - F.col(c)) / h, 2) / 2)
-                        ).alias("k"))))
+            F.lit(name).alias("series"), F.transform(g, _kernel(c, h)).alias("k"))))
     out = []
     if parts:
         sums = (df.select(F.explode(F.array(*parts)).alias("p")).where(F.col("p").isNotNull())
@@ -211,6 +209,13 @@ def kde(df: DataFrame, series: dict[str, str], points: int = 200) -> DataFrame:
     return spark.createDataFrame(out, "series string, point int, x double, density double")
 
 
+def _kernel(c: str, h: float):
+    """Gaussian kernel of grid point ``gx`` around the row's value of ``c``."""
+    def k(gx):
+        return F.exp(-F.pow((gx - F.col(c)) / F.lit(h), 2) / 2)
+    return k
+
+
 def correlations(df: DataFrame, cols: list[str]) -> list[dict]:
     """Pearson r and pair counts over pairwise-complete rows, for every ordered pair.
 
