@@ -237,3 +237,36 @@ def customer_split_frame(raw: DataFrame, seed: int = 10) -> DataFrame:
 def customer_train_test_split(spark: SparkSession, data_dir: str, seed: int = 10) -> DataFrame:
     """Retention customers split at random into exactly ceil(0.2 n) test and the rest train."""
     return customer_split_frame(raw_lines(spark, data_dir), seed).select("customer_id", "split")
+
+
+def country_expansion_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country with sales: revenue, customers, orders, mean order value, and how many
+    first-half customers it has and what share of them came back."""
+    raw = raw_lines(spark, data_dir)
+    df = sales(raw, columns=["line_id", "country", "customer_id", "invoice", "revenue"])
+    per = (df.where(F.col("country").isNotNull()).groupBy("country")
+           .agg(F.sum("revenue").alias("total_revenue"),
+                F.count_distinct("customer_id").alias("customers"),
+                F.count_distinct("invoice").alias("orders"))
+           .withColumn("avg_order_value", F.col("total_revenue") / F.col("orders")))
+    ret = (retention_features_frame(raw).groupBy("country")
+           .agg(F.count(F.lit(1)).alias("first_half_customers"),
+                F.avg("returned").alias("retention_rate")))
+    return (per.join(ret, "country", "left")
+            .select("country", "total_revenue", "customers", "orders", "avg_order_value",
+                    F.coalesce("first_half_customers", F.lit(0)).alias("first_half_customers"),
+                    "retention_rate")
+            .orderBy(F.col("total_revenue").desc(), "country"))
+
+
+COUNTRY_EXPANSION_SCORECARD_SQL = (
+    RETENTION_FEATURES_SQL.rstrip().rsplit("SELECT f.customer_id", 1)[0] + """
+, per AS (SELECT country, sum(revenue) AS total_revenue, count(DISTINCT customer_id) AS customers,
+            count(DISTINCT invoice) AS orders FROM sales WHERE country IS NOT NULL GROUP BY country),
+ret AS (SELECT country, count(*) AS first_half_customers, avg(returned) AS retention_rate
+        FROM feats GROUP BY country)
+SELECT per.country, total_revenue, customers, orders, total_revenue / orders AS avg_order_value,
+  coalesce(first_half_customers, 0) AS first_half_customers, retention_rate
+FROM per LEFT JOIN ret ON per.country = ret.country
+ORDER BY total_revenue DESC, per.country
+""")
