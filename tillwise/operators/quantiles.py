@@ -35,6 +35,7 @@ class _Target:
     rank: int          # 0-based rank in ascending order
     lo: float
     hi: float
+    stalled: bool = False
 
 
 def _linear_ranks(p: float, n: int) -> list[int]:
@@ -128,8 +129,11 @@ def _select(data: DataFrame, ranks: dict[str, list[int]], accuracy: int,
         exprs = []
         for i, t in enumerate(targets):
             v = F.col(t.col)
+            inside = v.between(t.lo, t.hi)
             exprs.append(F.count_if(v < t.lo).alias(f"b{i}"))
-            exprs.append(F.count_if(v.between(t.lo, t.hi)).alias(f"w{i}"))
+            exprs.append(F.count_if(inside).alias(f"w{i}"))
+            exprs.append(F.min(F.when(inside, v)).alias(f"lo{i}"))
+            exprs.append(F.max(F.when(inside, v)).alias(f"hi{i}"))
         row = data.agg(*exprs).first()
         collect, narrow, retry = [], [], []
         for i, t in enumerate(targets):
@@ -138,7 +142,9 @@ def _select(data: DataFrame, ranks: dict[str, list[int]], accuracy: int,
                 retry.append(_Target(t.col, t.rank, stats[t.col]["min"], t.hi))
             elif t.rank >= below + within:
                 retry.append(_Target(t.col, t.rank, t.lo, stats[t.col]["max"]))
-            elif within <= candidate_limit:
+            elif row[f"lo{i}"] == row[f"hi{i}"]:
+                found[t.col][t.rank] = row[f"lo{i}"]  # one value fills the bracket
+            elif within <= candidate_limit or t.stalled:
                 collect.append((t, below))
             else:
                 narrow.append((t, below, within))
@@ -164,7 +170,11 @@ def _select(data: DataFrame, ranks: dict[str, list[int]], accuracy: int,
             ps = [min(1.0, max(0.0, local - step)), min(1.0, max(0.0, local + step))]
             lo, hi = (data.where(F.col(t.col).between(t.lo, t.hi))
                       .agg(F.percentile_approx(t.col, ps, accuracy)).first()[0])
-            retry.append(_Target(t.col, t.rank, min(lo, hi), max(lo, hi)))
+            lo, hi = min(lo, hi), max(lo, hi)
+            # Heavy ties can stop a bracket from shrinking; then its values are
+            # gathered grouped by value, whose count the ties keep small.
+            stalled = (lo, hi) == (t.lo, t.hi)
+            retry.append(_Target(t.col, t.rank, lo, hi, stalled))
         targets = retry
     return stats, found
 
