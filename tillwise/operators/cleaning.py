@@ -48,13 +48,17 @@ def audit_frame(spark: SparkSession, audit: list[dict]) -> DataFrame:
         schema)
 
 
-def with_midpoint(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
+def with_midpoint(df: DataFrame, ts: str = "invoice_ts",
+                  bounds: DataFrame | None = None) -> DataFrame:
     """Adds ``midpoint = min + (max - min) / 2`` over non-null ``ts`` and ``half`` (1 or 2).
 
     The midpoint is a scalar subquery, evaluated once and inlined; rows with a
-    null ``ts`` get a null half.
+    null ``ts`` get a null half. ``bounds`` may name a cheaper frame with the
+    same ``ts`` values (for example the rows before deduplication, since copies
+    change neither the minimum nor the maximum).
     """
-    span = df.agg((F.min(ts) + (F.max(ts) - F.min(ts)) / 2).alias("midpoint"))
+    src = df if bounds is None else bounds
+    span = src.agg((F.min(ts) + (F.max(ts) - F.min(ts)) / 2).alias("midpoint"))
     mid = span.scalar()
     return (df.withColumn("midpoint", mid)
             .withColumn("half", F.when(F.col(ts) <= F.col("midpoint"), 1)

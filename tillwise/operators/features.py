@@ -103,10 +103,14 @@ def minmax_scale(df: DataFrame, cols: list[str], suffix: str = "_s") -> DataFram
     return out
 
 
-def rfm(sales: DataFrame) -> DataFrame:
+def rfm(sales: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Recency (whole days from a customer's last sale to the day after the last sale
-    overall), frequency (distinct invoices) and monetary value per customer."""
-    snapshot = sales.agg(F.max("invoice_ts") + F.expr("INTERVAL 1 DAY")).scalar()
+    overall), frequency (distinct invoices) and monetary value per customer.
+
+    ``bounds`` may give a cheaper frame with the same ``invoice_ts`` values for the
+    snapshot (a scalar subquery)."""
+    src = sales if bounds is None else bounds
+    snapshot = src.agg(F.max("invoice_ts") + F.expr("INTERVAL 1 DAY")).scalar()
     per = (sales.groupBy("customer_id")
            .agg(F.max("invoice_ts").alias("last_ts"),
                 F.count_distinct("invoice").alias("frequency"),
@@ -187,7 +191,9 @@ def exact_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int =
     selection, so membership does not depend on partitioning and no global
     window or sort is needed. ``key`` must be unique.
     """
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(_HASH_BITS)))
+    # Checkpointed: the selection passes below all read one materialised copy.
+    hashed = (df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))
+                            .bitwiseAND(F.lit(_HASH_BITS))).checkpoint(eager=True))
     n = hashed.count()
     k = math.ceil(test_fraction * n)
     if k == 0:

@@ -9,7 +9,7 @@ from tillwise.operators import features as FE
 from tillwise.operators.cleaning import with_midpoint
 from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines
 from tillwise.plans.lines import top_country_keys
-from tillwise.sources.order_lines import batch_sales, lines, sales
+from tillwise.sources.order_lines import batch_sales, is_sale, lines, sales, typed_lines
 
 MEASURES = ["quantity", "price", "revenue"]
 
@@ -79,9 +79,14 @@ FROM known, s
 
 
 def customer_rfm_frame(raw: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary value per customer over sales."""
+    """Recency, frequency and monetary value per customer over sales.
+
+    The snapshot (latest sale + 1 day) is read from the sales rows before
+    deduplication, which cannot change a maximum.
+    """
     return FE.rfm(sales(raw, columns=["line_id", "customer_id", "invoice", "invoice_ts",
-                                      "revenue"]))
+                                      "revenue"]),
+                  bounds=typed_lines(raw.where(is_sale()), ["invoice_ts"]))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +146,15 @@ FROM rfm, s
 
 
 def sales_halves(raw: DataFrame) -> DataFrame:
-    """Dated sales with their half (1 or 2) of the sales period and the midpoint."""
+    """Dated sales with their half (1 or 2) of the sales period and the midpoint.
+
+    The period's bounds come from the sales rows before deduplication: repeated
+    deliveries change neither the first nor the last invoice time.
+    """
     df = sales(raw, columns=["line_id", "customer_id", "invoice", "invoice_ts", "quantity",
                              "revenue", "country"])
-    return with_midpoint(df).where(F.col("half").isNotNull())
+    bounds = typed_lines(raw.where(is_sale()), ["invoice_ts"])
+    return with_midpoint(df, bounds=bounds).where(F.col("half").isNotNull())
 
 
 def retention_features_frame(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tillwise.operators.cleaning import route, with_midpoint
 from tillwise.operators.reports import top_k
 from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines
 from tillwise.session import new_work_dir
-from tillwise.sources.order_lines import LINE_COLUMNS, is_sale, lines, sales
+from tillwise.sources.order_lines import LINE_COLUMNS, is_sale, lines, sales, typed_lines
 
 
 def write_typed_lines(typed: DataFrame, path: str) -> None:
@@ -142,8 +142,10 @@ FROM lines
 
 def midpoint_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with a date, split at the midpoint of their time span into halves 1 and 2."""
-    df = sales(raw_lines(spark, data_dir), columns=["line_id", "invoice_ts"])
-    return (with_midpoint(df).where(F.col("half").isNotNull())
+    raw = raw_lines(spark, data_dir)
+    df = sales(raw, columns=["line_id", "invoice_ts"])
+    bounds = typed_lines(raw.where(is_sale()), ["invoice_ts"])
+    return (with_midpoint(df, bounds=bounds).where(F.col("half").isNotNull())
             .select("line_id", "invoice_ts", "midpoint", F.col("half").cast("int")))
 
 

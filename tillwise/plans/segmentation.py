@@ -33,7 +33,7 @@ def _persisted_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
     if not 2 <= k <= 8:
         raise ValueError("k must lie between 2 and 8")
-    labels, _ = S.kmeans(_persisted_points(spark, data_dir), RFM_Z, k, seed)
+    labels, _ = S.kmeans(_persisted_points(spark, data_dir), RFM_Z, k, seed, checkpointed=True)
     return labels.select("customer_id", *RFM_Z, F.col("cluster").cast("int"))
 
 
@@ -59,8 +59,8 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 11)) -
         if k == 1:
             rows.append((k, S.wcss(pts.withColumn("cluster", F.lit(0)), RFM_Z)))
             continue
-        labels, _ = S.kmeans(pts, RFM_Z, k, refine=False)
-        rows.append((k, S.wcss(labels, RFM_Z)))
+        _, centres = S.kmeans(pts, RFM_Z, k, refine=False, checkpointed=True)
+        rows.append((k, S.wcss_to_centres(pts, RFM_Z, centres)))
     pts.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
 
@@ -75,10 +75,10 @@ def rfm_silhouette_sweep(spark: SparkSession, data_dir: str, ks: range = range(2
     pts = _persisted_points(spark, data_dir)
     rows = []
     for k in ks:
-        labels, _ = S.kmeans(pts, RFM_Z, k, refine=False)
+        labels, centres = S.kmeans(pts, RFM_Z, k, refine=False, checkpointed=True)
         labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
         sil, sampled, n = S.silhouette_sampled(labels, RFM_Z, sample_size=sample_size)
-        rows.append((k, sil, S.wcss(labels, RFM_Z), sampled, n))
+        rows.append((k, sil, S.wcss_to_centres(pts, RFM_Z, centres), sampled, n))
         labels.unpersist()
     pts.unpersist()
     return spark.createDataFrame(
@@ -135,7 +135,7 @@ def rfm_lloyd_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_clusters_frame(raw: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
     pts = batch_rfm_standardized_frame(raw).dropna(subset=RFM).checkpoint(eager=True)
-    labels, _ = S.kmeans(pts, RFM, k, max_rounds=max_rounds)
+    labels, _ = S.kmeans(pts, RFM, k, max_rounds=max_rounds, checkpointed=True)
     return labels.select("customer_id", *RFM, (F.col("cluster") + 1).cast("int").alias("cluster"),
                          "distance")
 

@@ -39,10 +39,12 @@ def dedup_lines(raw: DataFrame) -> DataFrame:
 
     Rows sharing a ``line_id`` are identical in every column, so a ``distinct``
     over the projected columns (``line_id`` included) removes exactly the
-    repeated deliveries. It plans as a hash aggregate with map-side partial
-    deduplication, where ``dropDuplicates`` would need a sort-based ``first()``.
+    repeated deliveries. Rows are first hash-partitioned on ``line_id``: copies
+    are rare, so a map-side partial deduplication would only cost, and the
+    distinct then runs inside the partitions of that single shuffle (its
+    grouping keys include ``line_id``, so no second exchange is planned).
     """
-    return raw.distinct()
+    return raw.repartition("line_id").distinct()
 
 
 def _typed_column(name: str) -> Column:
