@@ -24,6 +24,7 @@ CASES = [
     (reports.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
     (reports.country_summary, reports.COUNTRY_SUMMARY_SQL),
     (reports.product_summary, reports.PRODUCT_SUMMARY_SQL),
+    (reports.product_summary_top25, reports.PRODUCT_SUMMARY_TOP25_SQL),
     (reports.region_report, reports.REGION_REPORT_SQL),
     (reports.top_market_bars, reports.TOP_MARKET_BARS_SQL),
     (reports.sales_enriched, reports.SALES_ENRICHED_SQL),

@@ -122,6 +122,30 @@ ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST, description
 """
 
 
+def product_summary_top25(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+    """The first ``n`` rows of the product summary in its order: the batch report's saved
+    best-sellers table (a top-k, never a full sort)."""
+    df = batch_sales(raw_lines(spark, data_dir),
+                     columns=["category", "description", "quantity", "price", "revenue"])
+    return top_k(R.product_summary(df), n,
+                 [F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_first(),
+                  F.col("description").asc()]).select(
+        "rank", "category", "description", "total_quantity", "total_revenue", "avg_price")
+
+
+PRODUCT_SUMMARY_TOP25_SQL = LINES_SQL_PREAMBLE + """
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST,
+         description) AS INTEGER) AS rank, *
+FROM (
+  SELECT category,
+    CASE WHEN description IS NULL OR trim(description) = '' THEN 'Unknown'
+         ELSE rtrim(description) END AS description,
+    sum(quantity) AS total_quantity, sum(revenue) AS total_revenue, avg(price) AS avg_price
+  FROM batch_sales GROUP BY 1, 2)
+ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST, description LIMIT 25
+"""
+
+
 def region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country summary rows rolled up to regions."""
     return R.region_report(_country_summary(spark, data_dir))

@@ -15,14 +15,10 @@ The feed lands as Parquet files in a folder, in ``exported_at`` order. Every job
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.functions.dates import elapsed_days, month_key
 from tillwise.sources.order_lines import LINE_COLUMNS, is_sale, typed_lines
@@ -147,88 +143,121 @@ def start_country_revenue(stream: DataFrame, table_dir: str, checkpoint_dir: str
     return _run(writer, trigger)
 
 
-CUSTOMER_STATE = ("last_ts timestamp_ntz, invoices array<string>, monetary double, "
-                  "has_revenue boolean")
-CUSTOMER_OUT = ("customer_id long, last_ts timestamp_ntz, frequency long, monetary double, "
-                "bucket int")
-
-
-def _customer_update(buckets: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-               ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            last_ts, invoices, monetary, has_rev = state.get
-            invoices = set(invoices or [])
-        else:
-            last_ts, invoices, monetary, has_rev = None, set(), 0.0, False
-        for pdf in batches:
-            ts = pdf["invoice_ts"].dropna()
-            if len(ts):
-                top = ts.max()
-                last_ts = top if last_ts is None or top > pd.Timestamp(last_ts) else last_ts
-            invoices.update(pdf["invoice"].dropna().tolist())
-            rev = pdf["revenue"].dropna()
-            if len(rev):
-                monetary += float(rev.sum())
-                has_rev = True
-        last = None if last_ts is None else pd.Timestamp(last_ts).to_pydatetime()
-        state.update((last, sorted(invoices), monetary, has_rev))
-        cid = int(key[0])
-        yield pd.DataFrame({"customer_id": [cid], "last_ts": [last],
-                            "frequency": [len(invoices)],
-                            "monetary": [monetary if has_rev else None],
-                            "bucket": [cid % buckets]})
-    return update
-
-
-def start_customer_rfm(stream: DataFrame, table_dir: str, checkpoint_dir: str,
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
+def start_customer_rfm(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                        trigger: str = "available_now", buckets: int = 64,
+                       invoice_window_months: int = 3,
                        delay: str = DEFAULT_REDELIVERY_DELAY) -> StreamingQuery:
-    """Keeps per-customer state (latest sale time, invoices seen, revenue) across batches.
-
-    ``applyInPandasWithState`` holds each customer's state; every batch emits the
-    customers it touched, and the sink rewrites only the hash buckets they fall
-    in (dynamic partition overwrite), so a batch costs what it touches, not the
-    whole table. Recency needs the latest sale over everything received, so it
-    is computed when the table is read (``customer_rfm_view``).
+    """Keeps per-customer state (latest sale time, distinct invoices, revenue) across
+    batches in two tables under ``state_dir``:
+
+    * ``invoices``: each (customer, invoice) pair once, appended when first seen and
+      partitioned by the export month of that sighting. An invoice's lines are
+      exported within weeks, so a batch checks only the last
+      ``invoice_window_months`` months for earlier sightings.
+    * ``customers``: one row of O(1) numbers per customer, hash-bucketed; a batch
+      rewrites only the buckets it touches (dynamic partition overwrite). Each row
+      records the last batch applied to it, so a replayed batch never adds twice.
+
+    No customer's invoices are ever gathered in one task or one state row: the
+    largest account costs the same per row as the smallest.
     """
-    sales = typed_lines(deduplicated(stream, delay).where(is_sale()),
-                        ["line_id", "customer_id", "invoice", "invoice_ts", "revenue"])
-    updates = (sales.groupBy("customer_id").applyInPandasWithState(
-        _customer_update(buckets), CUSTOMER_OUT, CUSTOMER_STATE, "update",
-        GroupStateTimeout.NoTimeout))
+    sales = (typed_lines(deduplicated(stream, delay).where(is_sale()),
+                         ["line_id", "customer_id", "invoice", "invoice_ts", "revenue",
+                          "exported_at"])
+             .withColumn("export_month", F.date_format("exported_at", "yyyy-MM")))
+    pairs_dir, cust_dir = f"{state_dir}/invoices", f"{state_dir}/customers"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.persist()
+        batch = batch.persist()
         try:
-            touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            merged = changed
-            try:
-                old = (spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-                       .join(changed.select("customer_id"), "customer_id", "left_anti"))
-                merged = old.unionByName(changed)
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
+            seen = (batch.where(F.col("invoice").isNotNull())
+                    .groupBy("customer_id", "invoice")
+                    .agg(F.min("export_month").alias("export_month")))
+            months = sorted({r[0] for r in seen.select("export_month").distinct().collect()})
+            old_pairs = _read_or_none(spark, pairs_dir)
+            new_pairs = seen
+            if old_pairs is not None and months:
+                lo = (F.add_months(F.to_date(F.lit(months[0] + "-01")),
+                                   -invoice_window_months))
+                earlier = (old_pairs.where((F.col("export_month") >= F.date_format(lo, "yyyy-MM"))
+                                           & (F.col("batch_id") < batch_id))
+                           .select("customer_id", "invoice"))
+                new_pairs = seen.join(earlier, ["customer_id", "invoice"], "left_anti")
+            new_pairs = new_pairs.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
+            if old_pairs is not None:
+                # A replay of this batch re-derives the same pairs; drop its earlier copy.
+                already = old_pairs.where(F.col("batch_id") == batch_id).limit(1).count()
+            else:
+                already = 0
+            if not already:
+                (new_pairs.write.mode("append").partitionBy("export_month")
+                 .parquet(pairs_dir))
+            delta = (batch.groupBy("customer_id")
+                     .agg(F.max("invoice_ts").alias("d_last_ts"),
+                          F.sum("revenue").alias("d_monetary"),
+                          F.count("revenue").alias("d_priced"))
+                     .join(new_pairs.groupBy("customer_id")
+                           .agg(F.count(F.lit(1)).alias("d_invoices")), "customer_id", "left")
+                     .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
+                                 .cast("int")))
+            touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+            old = _read_or_none(spark, cust_dir)
+            cols = ["customer_id", "last_ts", "frequency", "monetary", "priced", "applied_batch",
+                    "bucket"]
+            if old is None:
+                base = delta.select("customer_id", "bucket").limit(0).select(
+                    "customer_id", F.lit(None).cast("timestamp_ntz").alias("last_ts"),
+                    F.lit(0).cast("long").alias("frequency"),
+                    F.lit(None).cast("double").alias("monetary"),
+                    F.lit(0).cast("long").alias("priced"),
+                    F.lit(-1).cast("long").alias("applied_batch"), "bucket")
+            else:
+                base = old.where(F.col("bucket").isin(touched)).select(*cols)
+            merged = base.join(delta.drop("bucket"), "customer_id", "full_outer")
+            fresh = F.coalesce(F.col("applied_batch"), F.lit(-1)) < batch_id
+            merged = merged.select(
+                "customer_id",
+                F.when(fresh, F.greatest("last_ts", "d_last_ts")).otherwise(F.col("last_ts"))
+                .alias("last_ts"),
+                (F.coalesce("frequency", F.lit(0))
+                 + F.when(fresh, F.coalesce("d_invoices", F.lit(0))).otherwise(0))
+                .cast("long").alias("frequency"),
+                F.when(fresh & F.col("d_monetary").isNotNull(),
+                       F.coalesce("monetary", F.lit(0.0)) + F.col("d_monetary"))
+                .otherwise(F.col("monetary")).alias("monetary"),
+                (F.coalesce("priced", F.lit(0))
+                 + F.when(fresh, F.coalesce("d_priced", F.lit(0))).otherwise(0))
+                .cast("long").alias("priced"),
+                F.when(F.col("d_last_ts").isNotNull() | F.col("d_priced").isNotNull(),
+                       F.lit(batch_id)).otherwise(F.col("applied_batch"))
+                .cast("long").alias("applied_batch"),
+                F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("bucket"))
             # Materialise before overwriting the partitions it was read from.
             merged = merged.checkpoint(eager=True)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(table_dir))
+             .partitionBy("bucket").parquet(cust_dir))
         finally:
-            changed.unpersist()
+            batch.unpersist()
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write)
+    writer = (sales.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
 
 
-def customer_rfm_view(spark: SparkSession, table_dir: str) -> DataFrame:
+def customer_rfm_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Recency (whole days to the latest sale overall + 1 day), frequency and monetary
-    value per customer from the streamed state table."""
-    state = spark.read.parquet(table_dir)
+    value per customer from the streamed state tables."""
+    state = spark.read.parquet(f"{state_dir}/customers")
     snapshot = state.agg(F.max("last_ts") + F.expr("INTERVAL 1 DAY")).scalar()
     return state.select("customer_id", elapsed_days("last_ts", snapshot).alias("recency"),
                         "frequency", "monetary")
