@@ -55,3 +55,23 @@ def test_customer_state_carries_across_batches(spark, tmp_path):
     S.start_customer_rfm(S.line_stream(spark, landing), table, ckpt).awaitTermination()
     row = S.customer_rfm_view(spark, table).where(F.col("customer_id") == 7).first()
     assert row["frequency"] == 3 and row["monetary"] == 6 * 3.0 and row["recency"] == 1
+
+
+def test_customer_state_batch_replay_adds_nothing(spark, tmp_path):
+    state = str(tmp_path / "state")
+    write = S.customer_state_writer(state, buckets=4)
+    schema = ("customer_id long, invoice string, invoice_ts timestamp_ntz, revenue double, "
+              "export_month string")
+    t = dt.datetime(2024, 1, 5, 10)
+    first = spark.createDataFrame([(1, "a", t, 2.0, "2024-01"), (1, "a", t, 3.0, "2024-01"),
+                                   (2, "b", t, 1.0, "2024-01")], schema)
+    second = spark.createDataFrame([(1, "a", t + dt.timedelta(days=3), 4.0, "2024-01"),
+                                    (1, "c", t + dt.timedelta(days=3), 5.0, "2024-01")], schema)
+    write(first, 0)
+    write(first, 0)  # a replay after a failure
+    write(second, 1)
+    write(second, 1)
+    rows = {r["customer_id"]: r for r in spark.read.parquet(f"{state}/customers").collect()}
+    assert (rows[1]["frequency"], rows[1]["monetary"]) == (2, 14.0)
+    assert rows[1]["last_ts"] == t + dt.timedelta(days=3)
+    assert (rows[2]["frequency"], rows[2]["monetary"]) == (1, 1.0)

@@ -34,7 +34,12 @@ def label_codes(df: DataFrame, col: str, code: str = "code") -> DataFrame:
 
 
 def with_label_code(df: DataFrame, col: str, code: str) -> DataFrame:
-    """Adds the code of ``col`` among the frame's own sorted distinct values."""
+    """Adds the code of ``col`` among the frame's own sorted distinct values.
+
+    The frame is checkpointed first, so the rows and their code table come from
+    one computation instead of two.
+    """
+    df = df.checkpoint(eager=True)
     codes = label_codes(df, col, code)
     return df.join(codes, col, "left")
 
@@ -55,12 +60,13 @@ def standardize(df: DataFrame, cols: list[str], ddof: int = 0, suffix: str = "_z
     A constant column gives 0; null stays null.
     """
     std = F.stddev_pop if ddof == 0 else F.stddev_samp
-    stats = df.agg(*[e for c in cols for e in (F.avg(c).alias(f"m_{c}"),
-                                               std(c).alias(f"s_{c}"))])
+    # One scalar subquery carrying every statistic: the input is aggregated once.
+    stats = df.agg(F.struct(*[e for c in cols for e in (
+        F.avg(c).alias(f"m_{c}"), std(c).alias(f"s_{c}"))]).alias("st")).scalar()
     out = df
     for c in cols:
-        m = stats.select(f"m_{c}").scalar()
-        s = stats.select(f"s_{c}").scalar()
+        m = stats.getField(f"m_{c}")
+        s = stats.getField(f"s_{c}")
         z = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(
             s.isNull() | (s == 0), F.lit(0.0)).otherwise((F.col(c) - m) / s)
         out = out.withColumn(f"{c}{suffix}", z)
@@ -91,12 +97,12 @@ def minmax_apply(df: DataFrame, params: dict[str, tuple[float, float]],
 
 def minmax_scale(df: DataFrame, cols: list[str], suffix: str = "_s") -> DataFrame:
     """Min-max scaling with bounds taken as scalar subqueries of the same frame."""
-    stats = df.agg(*[e for c in cols for e in (F.min(c).alias(f"lo_{c}"),
-                                               F.max(c).alias(f"hi_{c}"))])
+    stats = df.agg(F.struct(*[e for c in cols for e in (
+        F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]).alias("st")).scalar()
     out = df
     for c in cols:
-        lo = stats.select(f"lo_{c}").scalar()
-        hi = stats.select(f"hi_{c}").scalar()
+        lo = stats.getField(f"lo_{c}")
+        hi = stats.getField(f"hi_{c}")
         scaled = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(
             hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo))
         out = out.withColumn(f"{c}{suffix}", scaled.cast("double"))

@@ -154,7 +154,7 @@ def sales_halves(raw: DataFrame) -> DataFrame:
     df = sales(raw, columns=["line_id", "customer_id", "invoice", "invoice_ts", "quantity",
                              "revenue", "country"])
     bounds = typed_lines(raw.where(is_sale()), ["invoice_ts"])
-    return with_midpoint(df, bounds=bounds).where(F.col("half").isNotNull())
+    return with_midpoint(df.where(F.col("invoice_ts").isNotNull()), bounds=bounds)
 
 
 def retention_features_frame(raw: DataFrame) -> DataFrame:

@@ -152,28 +152,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def start_customer_rfm(stream: DataFrame, state_dir: str, checkpoint_dir: str,
-                       trigger: str = "available_now", buckets: int = 64,
-                       invoice_window_months: int = 3,
-                       delay: str = DEFAULT_REDELIVERY_DELAY) -> StreamingQuery:
-    """Keeps per-customer state (latest sale time, distinct invoices, revenue) across
-    batches in two tables under ``state_dir``:
-
-    * ``invoices``: each (customer, invoice) pair once, appended when first seen and
-      partitioned by the export month of that sighting. An invoice's lines are
-      exported within weeks, so a batch checks only the last
-      ``invoice_window_months`` months for earlier sightings.
-    * ``customers``: one row of O(1) numbers per customer, hash-bucketed; a batch
-      rewrites only the buckets it touches (dynamic partition overwrite). Each row
-      records the last batch applied to it, so a replayed batch never adds twice.
-
-    No customer's invoices are ever gathered in one task or one state row: the
-    largest account costs the same per row as the smallest.
+def customer_state_writer(state_dir: str, buckets: int = 64, invoice_window_months: int = 3):
+    """The micro-batch function of ``start_customer_rfm``: merges one batch of sales
+    lines (customer_id, invoice, invoice_ts, revenue, export_month) into the state
+    tables under ``state_dir``. Calling it again with the same batch id changes nothing.
     """
-    sales = (typed_lines(deduplicated(stream, delay).where(is_sale()),
-                         ["line_id", "customer_id", "invoice", "invoice_ts", "revenue",
-                          "exported_at"])
-             .withColumn("export_month", F.date_format("exported_at", "yyyy-MM")))
     pairs_dir, cust_dir = f"{state_dir}/invoices", f"{state_dir}/customers"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -195,7 +178,7 @@ def start_customer_rfm(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                 new_pairs = seen.join(earlier, ["customer_id", "invoice"], "left_anti")
             new_pairs = new_pairs.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
             if old_pairs is not None:
-                # A replay of this batch re-derives the same pairs; drop its earlier copy.
+                # A replay of this batch re-derives the same pairs: store them once.
                 already = old_pairs.where(F.col("batch_id") == batch_id).limit(1).count()
             else:
                 already = 0
@@ -249,6 +232,32 @@ def start_customer_rfm(stream: DataFrame, state_dir: str, checkpoint_dir: str,
         finally:
             batch.unpersist()
 
+    return write
+
+
+def start_customer_rfm(stream: DataFrame, state_dir: str, checkpoint_dir: str,
+                       trigger: str = "available_now", buckets: int = 64,
+                       invoice_window_months: int = 3,
+                       delay: str = DEFAULT_REDELIVERY_DELAY) -> StreamingQuery:
+    """Keeps per-customer state (latest sale time, distinct invoices, revenue) across
+    batches in two tables under ``state_dir``:
+
+    * ``invoices``: each (customer, invoice) pair once, appended when first seen and
+      partitioned by the export month of that sighting. An invoice's lines are
+      exported within weeks, so a batch checks only the last
+      ``invoice_window_months`` months for earlier sightings.
+    * ``customers``: one row of O(1) numbers per customer, hash-bucketed; a batch
+      rewrites only the buckets it touches (dynamic partition overwrite). Each row
+      records the last batch applied to it, so a replayed batch never adds twice.
+
+    No customer's invoices are ever gathered in one task or one state row: the
+    largest account costs the same per row as the smallest.
+    """
+    sales = (typed_lines(deduplicated(stream, delay).where(is_sale()),
+                         ["line_id", "customer_id", "invoice", "invoice_ts", "revenue",
+                          "exported_at"])
+             .withColumn("export_month", F.date_format("exported_at", "yyyy-MM")))
+    write = customer_state_writer(state_dir, buckets, invoice_window_months)
     writer = (sales.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
