@@ -1,4 +1,4 @@
-"""The first-available loader and the typed-line contract."""
+"""The first-available loader and the typed-line layout."""
 
 from __future__ import annotations
 
