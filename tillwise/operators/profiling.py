@@ -216,11 +216,12 @@ def _kernel(c: str, h: float):
     return k
 
 
-def correlations(df: DataFrame, cols: list[str]) -> list[dict]:
+def correlations(df: DataFrame, cols: list[str], unit_diagonal: bool = False) -> list[dict]:
     """Pearson r and pair counts over pairwise-complete rows, for every ordered pair.
 
     r uses ``regr_sxy / sqrt(regr_sxx * regr_syy)``, which is null (not an error)
-    for a constant series.
+    for a constant series. The diagonal is 1, or null for a constant series unless
+    ``unit_diagonal``.
     """
     exprs = []
     for i, x in enumerate(cols):
@@ -239,7 +240,7 @@ def correlations(df: DataFrame, cols: list[str]) -> list[dict]:
             n = row[f"n_{a}_{b}"]
             r = row[f"r_{a}_{b}"]
             if x == y:
-                r = 1.0 if (row[f"sx_{a}_{b}"] or 0) > 0 else None
+                r = 1.0 if unit_diagonal or (row[f"sx_{a}_{b}"] or 0) > 0 else None
             elif r is not None and (math.isnan(r) or math.isinf(r)):
                 r = None
             out.append({"x": x, "y": y, "n": n, "r": r})

@@ -168,7 +168,8 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise Pearson r, pair counts and two-sided p-values of five batch-sale measures."""
     df = batch_sales(raw_lines(spark, data_dir), columns=["line_id"] + BATCH_MEASURES)
-    return P.correlation_frame(spark, P.correlations(df, BATCH_MEASURES), with_tests=True)
+    return P.correlation_frame(spark, P.correlations(df, BATCH_MEASURES, unit_diagonal=True),
+                               with_tests=True)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str,

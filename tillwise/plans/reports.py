@@ -58,7 +58,7 @@ def country_metrics_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTRY_METRICS_TOP10_SQL = LINES_SQL_PREAMBLE + """
 SELECT CAST(row_number() OVER (ORDER BY sum(revenue) DESC, country) AS INTEGER) AS rank,
   country, sum(revenue) AS total_revenue, avg(revenue) AS avg_revenue,
-  sum(quantity) AS total_quantity, avg(quantity) AS avg_quantity,
+  CAST(sum(quantity) AS BIGINT) AS total_quantity, avg(quantity) AS avg_quantity,
   count(DISTINCT customer_id) AS customers
 FROM sales WHERE country IS NOT NULL GROUP BY country
 ORDER BY total_revenue DESC, country LIMIT 10
@@ -116,7 +116,7 @@ PRODUCT_SUMMARY_SQL = LINES_SQL_PREAMBLE + """
 SELECT category,
   CASE WHEN description IS NULL OR trim(description) = '' THEN 'Unknown'
        ELSE rtrim(description) END AS description,
-  sum(quantity) AS total_quantity, sum(revenue) AS total_revenue, avg(price) AS avg_price
+  CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(revenue) AS total_revenue, avg(price) AS avg_price
 FROM batch_sales GROUP BY 1, 2
 ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST, description
 """
@@ -140,7 +140,7 @@ FROM (
   SELECT category,
     CASE WHEN description IS NULL OR trim(description) = '' THEN 'Unknown'
          ELSE rtrim(description) END AS description,
-    sum(quantity) AS total_quantity, sum(revenue) AS total_revenue, avg(price) AS avg_price
+    CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(revenue) AS total_revenue, avg(price) AS avg_price
   FROM batch_sales GROUP BY 1, 2)
 ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST, description LIMIT 25
 """
@@ -165,7 +165,7 @@ summary AS (
 
 
 REGION_REPORT_SQL = _region_report_sql() + """
-SELECT region, sum(orders) AS orders_sum, sum(customers) AS customers_sum,
+SELECT region, CAST(sum(orders) AS BIGINT) AS orders_sum, CAST(sum(customers) AS BIGINT) AS customers_sum,
   sum(total_revenue) AS total_revenue, avg(revenue_per_customer) AS mean_revenue_per_customer
 FROM summary GROUP BY region
 """
