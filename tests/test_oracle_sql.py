@@ -39,6 +39,10 @@ CASES = [
     (profiling.dataset_overview, profiling.DATASET_OVERVIEW_SQL),
     (profiling.describe_measures, profiling.DESCRIBE_MEASURES_SQL),
     (profiling.iqr_outlier_filter, profiling.IQR_OUTLIER_FILTER_SQL),
+    (profiling.iqr_outlier_audit, profiling.IQR_OUTLIER_AUDIT_SQL),
+    (profiling.missing_value_report, profiling.MISSING_VALUE_REPORT_SQL),
+    (profiling.measure_correlations, profiling.MEASURE_CORRELATIONS_SQL),
+    (profiling.measure_histograms, profiling.MEASURE_HISTOGRAMS_SQL),
     (profiling.revenue_normal_overlay, profiling.REVENUE_NORMAL_OVERLAY_SQL),
     (features.country_label_codes, features.COUNTRY_LABEL_CODES_SQL),
     (features.standardized_measures, features.STANDARDIZED_MEASURES_SQL),

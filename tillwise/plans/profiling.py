@@ -189,3 +189,70 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str,
         for c in MEASURES])).alias("m"))
     return (longf.select("m.measure", F.explode("m.pv").alias("pv"))
             .select("measure", F.col("pv.p").alias("p"), F.col("pv.value").alias("value")))
+
+
+def _missing_sql() -> str:
+    cleaned = ", ".join("coalesce(description, 'Unknown') AS description" if c == "description"
+                        else c for c in LINE_COLUMNS)
+    parts = []
+    for stage, source in (("raw", "lines"), ("cleaned", "cleaned")):
+        for c in LINE_COLUMNS:
+            parts.append(f"SELECT '{stage}' AS stage, '{c}' AS column_name, "
+                         f"count(*) - count({c}) AS nulls, "
+                         f"100.0 * (count(*) - count({c})) / count(*) AS percent FROM {source}")
+    return (LINES_SQL_PREAMBLE + f", cleaned AS (SELECT {cleaned} FROM lines "
+            "WHERE customer_id IS NOT NULL)\n" + "\nUNION ALL\n".join(parts))
+
+
+MISSING_VALUE_REPORT_SQL = _missing_sql()
+
+
+def _correlation_sql(cols: list[str]) -> str:
+    parts = []
+    for x in cols:
+        for y in cols:
+            r = (f"CASE WHEN var_pop({x}) > 0 THEN 1.0 END" if x == y
+                 else f"CASE WHEN var_pop({x}) > 0 AND var_pop({y}) > 0 THEN corr({y}, {x}) END")
+            parts.append(f"SELECT '{x}' AS x, '{y}' AS y, {r} AS r FROM sales")
+    return LINES_SQL_PREAMBLE + "\nUNION ALL\n".join(parts)
+
+
+MEASURE_CORRELATIONS_SQL = _correlation_sql(MEASURES)
+
+IQR_OUTLIER_AUDIT_SQL = LINES_SQL_PREAMBLE + """
+, f1 AS (SELECT quantile_cont(quantity, 0.25) AS q1, quantile_cont(quantity, 0.75) AS q3,
+           count(*) AS n FROM sales),
+p1 AS (SELECT s.* FROM sales s, f1
+       WHERE s.quantity BETWEEN f1.q1 - 1.5 * (f1.q3 - f1.q1) AND f1.q3 + 1.5 * (f1.q3 - f1.q1)),
+f2 AS (SELECT quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3,
+         count(*) AS n FROM p1),
+p2 AS (SELECT p1.* FROM p1, f2
+       WHERE p1.price BETWEEN f2.q1 - 1.5 * (f2.q3 - f2.q1) AND f2.q3 + 1.5 * (f2.q3 - f2.q1))
+SELECT 'quantity' AS measure, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower,
+  q3 + 1.5 * (q3 - q1) AS upper, n AS rows_before, n - (SELECT count(*) FROM p1) AS removed
+FROM f1
+UNION ALL
+SELECT 'price', q1, q3, q3 - q1, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1), n,
+  n - (SELECT count(*) FROM p2) FROM f2
+"""
+
+MEASURE_HISTOGRAMS_SQL = LINES_SQL_PREAMBLE + """
+, vals AS (
+  SELECT 'quantity' AS series, CAST(quantity AS DOUBLE) AS v, 30 AS bins FROM sales
+  UNION ALL SELECT 'price', price, 30 FROM sales
+  UNION ALL SELECT 'revenue', revenue, 30 FROM sales
+  UNION ALL SELECT 'price_50', price, 50 FROM sales),
+rng AS (
+  SELECT series, any_value(bins) AS bins,
+    CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+    CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM vals WHERE v IS NOT NULL GROUP BY series),
+grid AS (
+  SELECT series, CAST(b AS INTEGER) AS bin, bins, lo + (b - 1) * ((hi - lo) / bins) AS low,
+    CASE WHEN b = bins THEN hi ELSE lo + b * ((hi - lo) / bins) END AS high
+  FROM rng, LATERAL (SELECT unnest(range(1, bins + 1)) AS b))
+SELECT g.series, g.bin, g.low, g.high, count(v.v) AS count
+FROM grid g LEFT JOIN vals v ON v.series = g.series AND v.v >= g.low
+  AND (v.v < g.high OR (g.bin = g.bins AND v.v = g.high))
+GROUP BY g.series, g.bin, g.low, g.high
+"""
