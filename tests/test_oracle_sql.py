@@ -40,6 +40,8 @@ CASES = [
     (profiling.describe_measures, profiling.DESCRIBE_MEASURES_SQL),
     (profiling.iqr_outlier_filter, profiling.IQR_OUTLIER_FILTER_SQL),
     (profiling.iqr_outlier_audit, profiling.IQR_OUTLIER_AUDIT_SQL),
+    (profiling.box_plot_stats, profiling.BOX_PLOT_STATS_SQL),
+    (profiling.batch_means_report, profiling.BATCH_MEANS_REPORT_SQL),
     (profiling.missing_value_report, profiling.MISSING_VALUE_REPORT_SQL),
     (profiling.measure_correlations, profiling.MEASURE_CORRELATIONS_SQL),
     (profiling.measure_histograms, profiling.MEASURE_HISTOGRAMS_SQL),

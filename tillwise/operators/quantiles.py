@@ -126,45 +126,47 @@ def _select(data: DataFrame, ranks: dict[str, list[int]], accuracy: int,
         passes += 1
         if passes > _MAX_PASSES:
             raise RuntimeError("exact rank selection did not converge")
-        exprs = []
-        for i, t in enumerate(targets):
-            v = F.col(t.col)
-            inside = v.between(t.lo, t.hi)
-            exprs.append(F.count_if(v < t.lo).alias(f"b{i}"))
-            exprs.append(F.count_if(inside).alias(f"w{i}"))
-            exprs.append(F.min(F.when(inside, v)).alias(f"lo{i}"))
-            exprs.append(F.max(F.when(inside, v)).alias(f"hi{i}"))
-        row = data.agg(*exprs).first()
-        collect, narrow, retry = [], [], []
-        for i, t in enumerate(targets):
+        # Ranks sharing a bracket (adjacent ranks usually do) are counted once.
+        brackets: dict[tuple, list[_Target]] = {}
+        for t in targets:
+            brackets.setdefault((t.col, t.lo, t.hi), []).append(t)
+        keys = list(brackets)
+        row = _bracket_counts(data, keys)
+        collect, narrow, retry = {}, [], []
+        for i, key in enumerate(keys):
             below, within = row[f"b{i}"], row[f"w{i}"]
-            if below > t.rank:
-                retry.append(_Target(t.col, t.rank, stats[t.col]["min"], t.hi))
-            elif t.rank >= below + within:
-                retry.append(_Target(t.col, t.rank, t.lo, stats[t.col]["max"]))
-            elif row[f"lo{i}"] == row[f"hi{i}"]:
-                found[t.col][t.rank] = row[f"lo{i}"]  # one value fills the bracket
-            elif within <= candidate_limit or t.stalled:
-                collect.append((t, below))
-            else:
-                narrow.append((t, below, within))
+            for t in brackets[key]:
+                if below > t.rank:
+                    retry.append(_Target(t.col, t.rank, stats[t.col]["min"], t.hi))
+                elif t.rank >= below + within:
+                    retry.append(_Target(t.col, t.rank, t.lo, stats[t.col]["max"]))
+                elif row[f"lo{i}"] == row[f"hi{i}"]:
+                    found[t.col][t.rank] = row[f"lo{i}"]  # one value fills the bracket
+                elif within <= candidate_limit or t.stalled:
+                    collect.setdefault(key, (below, []))[1].append(t)
+                else:
+                    narrow.append((t, below, within))
         if collect:
-            picks = [F.when(F.col(t.col).between(t.lo, t.hi),
-                            F.struct(F.lit(i).alias("t"), F.col(t.col).alias("v")))
-                     for i, (t, _) in enumerate(collect)]
+            ckeys = list(collect)
+            picks = [F.when(F.col(c).between(lo, hi),
+                            F.struct(F.lit(i).alias("t"), F.col(c).alias("v")))
+                     for i, (c, lo, hi) in enumerate(ckeys)]
             cand = (data.select(F.explode(F.array(*picks)).alias("c"))
                     .where(F.col("c").isNotNull())
                     .groupBy("c.t", "c.v").count().collect())
-            by_target: dict[int, list[tuple[float, int]]] = {}
+            by_bracket: dict[int, list[tuple[float, int]]] = {}
             for r in cand:
-                by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-            for i, (t, below) in enumerate(collect):
-                seen = below
-                for v, cnt in sorted(by_target.get(i, [])):
-                    seen += cnt
-                    if seen > t.rank:
-                        found[t.col][t.rank] = v
-                        break
+                by_bracket.setdefault(r["t"], []).append((r["v"], r["count"]))
+            for i, key in enumerate(ckeys):
+                below, ts = collect[key]
+                values = sorted(by_bracket.get(i, []))
+                for t in ts:
+                    seen = below
+                    for v, cnt in values:
+                        seen += cnt
+                        if seen > t.rank:
+                            found[t.col][t.rank] = v
+                            break
         for t, below, within in narrow:
             local = (t.rank - below) / max(within - 1, 1)
             ps = [min(1.0, max(0.0, local - step)), min(1.0, max(0.0, local + step))]
@@ -179,6 +181,43 @@ def _select(data: DataFrame, ranks: dict[str, list[int]], accuracy: int,
     return stats, found
 
 
+def _bracket_counts(data: DataFrame, keys: list[tuple]) -> dict[str, object]:
+    """For each bracket (column, lo, hi): values below ``lo``, values inside, and the
+    smallest and largest value inside, from one small grouped aggregate.
+
+    Each value is classed by its position among its column's sorted bracket
+    endpoints (2j when strictly between endpoint j-1 and j, 2j+1 when equal to
+    endpoint j); every bracket's figures are sums over a run of classes.
+    """
+    cols = sorted({k[0] for k in keys})
+    ends = {c: sorted({x for (cc, lo, hi) in keys if cc == c for x in (lo, hi)}) for c in cols}
+    long = (data.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("ci"), F.col(c).alias("v")) for i, c in enumerate(cols)]))
+        .alias("r")).select("r.ci", "r.v").where(F.col("v").isNotNull()))
+    arr = None
+    for i, c in enumerate(cols):
+        lit = F.array(*[F.lit(float(x)) for x in ends[c]])
+        arr = F.when(F.col("ci") == i, lit) if arr is None else arr.when(F.col("ci") == i, lit)
+    below = F.size(F.filter(arr, lambda e: e < F.col("v")))
+    cls = below * 2 + F.array_contains(arr, F.col("v")).cast("int")
+    stats: dict[tuple[int, int], tuple[int, float, float]] = {}
+    for r in (long.groupBy("ci", cls.alias("cls"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
+                   F.max("v").alias("hi")).collect()):
+        stats[(r["ci"], r["cls"])] = (r["n"], r["lo"], r["hi"])
+    out: dict[str, object] = {}
+    for i, (c, lo, hi) in enumerate(keys):
+        ci = cols.index(c)
+        first, last = 2 * ends[c].index(lo) + 1, 2 * ends[c].index(hi) + 1
+        n_below = sum(n for (k, q), (n, _, _) in stats.items() if k == ci and q < first)
+        inside = [v for (k, q), v in stats.items() if k == ci and first <= q <= last]
+        out[f"b{i}"] = n_below
+        out[f"w{i}"] = sum(v[0] for v in inside)
+        out[f"lo{i}"] = min((v[1] for v in inside), default=None)
+        out[f"hi{i}"] = max((v[2] for v in inside), default=None)
+    return out
+
+
 def quantiles(df: DataFrame, cols: list[str], probs: list[float], method: str = "linear",
               accuracy: int = DEFAULT_ACCURACY,
               candidate_limit: int = DEFAULT_CANDIDATE_LIMIT) -> dict[str, dict]:

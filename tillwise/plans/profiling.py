@@ -256,3 +256,48 @@ FROM grid g LEFT JOIN vals v ON v.series = g.series AND v.v >= g.low
   AND (v.v < g.high OR (g.bin = g.bins AND v.v = g.high))
 GROUP BY g.series, g.bin, g.low, g.high
 """
+
+
+def _box_sql() -> str:
+    def block(stage: str, source: str) -> str:
+        parts = []
+        for c in MEASURES:
+            parts.append(f"""SELECT '{stage}' AS stage, '{c}' AS measure, q1, median, q3,
+  (SELECT CAST(min({c}) AS DOUBLE) FROM {source}
+   WHERE {c} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_low,
+  (SELECT CAST(max({c}) AS DOUBLE) FROM {source}
+   WHERE {c} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  (SELECT count(*) FROM {source} WHERE {c} IS NOT NULL
+   AND NOT ({c} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))) AS outliers
+FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
+        quantile_cont({c}, 0.75) AS q3 FROM {source})""")
+        return "\nUNION ALL\n".join(parts)
+    filtered = IQR_OUTLIER_FILTER_SQL.split("SELECT line_id, quantity, price, revenue FROM p1, f2")[0]
+    return (filtered + """, kept AS (SELECT p1.* FROM p1, f2
+  WHERE p1.price BETWEEN f2.q1 - 1.5 * (f2.q3 - f2.q1) AND f2.q3 + 1.5 * (f2.q3 - f2.q1)),
+known AS (SELECT * FROM lines WHERE customer_id IS NOT NULL)
+""" + block("before", "known") + "\nUNION ALL\n" + block("after", "kept"))
+
+
+BOX_PLOT_STATS_SQL = _box_sql()
+
+
+def _averaged_sql() -> str:
+    parts = []
+    for c in BATCH_MEASURES:
+        vals = f"list_sort(list({c}) FILTER (WHERE {c} IS NOT NULL))"
+
+        def q(p: float, vals=vals) -> str:
+            # x_ceil(np), or the mean of x_np and x_(np+1) when np is whole (1-based lists).
+            return (f"CASE WHEN floor(count({c}) * {p}) = count({c}) * {p} "
+                    f"THEN (CAST({vals}[CAST(count({c}) * {p} AS BIGINT)] AS DOUBLE) "
+                    f"+ CAST({vals}[least(CAST(count({c}) * {p} AS BIGINT) + 1, count({c}))] "
+                    f"AS DOUBLE)) / 2 "
+                    f"ELSE CAST({vals}[CAST(ceil(count({c}) * {p}) AS BIGINT)] AS DOUBLE) END")
+        parts.append(f"""SELECT '{c}' AS measure, count({c}) AS n, avg({c}) AS mean,
+  {q(0.5)} AS median, stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min,
+  {q(0.25)} AS p25, {q(0.75)} AS p75, CAST(max({c}) AS DOUBLE) AS max FROM batch_sales""")
+    return LINES_SQL_PREAMBLE + "\nUNION ALL\n".join(parts)
+
+
+BATCH_MEANS_REPORT_SQL = _averaged_sql()
