@@ -13,16 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import components
 from tillwise.llm.hashing import SpanHasher, Words, mix, slices, words_of
 from tillwise.llm.tables import kept, key_groups
 
-BAND_ROWS = 3
-BANDS = 20
+BAND_ROWS = 4
+BANDS = 30
 BLOCK_SHINGLES = 400_000
+_SLOTS = 1 << 23
 
 
 def _sets(words: Words, shingle: int) -> Iterator[np.ndarray]:
@@ -68,9 +69,27 @@ def _sign(shingle: int, band_rows: int, bands: int, seed: int):
     return run
 
 
-def _shingle_bytes(shingle: int):
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS))
+
+
+def _slots_of(ids: DataFrame) -> np.ndarray:
+    """Which of a fixed number of slots hold one of the ids: a map of one megabyte, however many there
+    are. The fuller it gets the more other documents pass it, which a later join takes out."""
+    rows = ids.select(_slot().alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits")).toArrow()
+    words = np.zeros(_SLOTS // 64, np.int64)
+    words[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
+    return np.unpackbits(words.view(np.uint8), bitorder="little")
+
+
+def _shingle_bytes(shingle: int, slots: np.ndarray):
+    packed = np.packbits(slots)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
         for batch in slices(batches, "text"):
+            batch = batch.filter(pa.array(wanted[batch.column("slot").to_numpy()]))
             found = [x.tobytes() for x in _sets(words_of(batch.column("text"), fold_case=True), shingle)]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": pa.array(found, pa.binary())})
     return run
@@ -143,7 +162,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80,
     one shingle; a text that is null or has no words has none and stays alone.
 
     Two documents of similarity s miss each other in all bands with probability
-    (1 - s ** band_rows) ** bands, 6e-7 at s = 0.8 for the defaults. Documents with equal sets are
+    (1 - s ** band_rows) ** bands, 1.3e-7 at s = 0.8 for the defaults. Documents with equal sets are
     one candidate. Buckets with the same members are searched once.
     """
     source = documents.select("doc_id", "text")
@@ -161,8 +180,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80,
         F.min(F.struct("band", "key")).alias("at")).select(
             "at.*", "volume", F.xxhash64("at.band", "at.key").alias("bucket"))
     members = kept(_blocks(banded.join(distinct, ["band", "key"]), block_shingles), "candidates")
-    sets = source.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _shingle_bytes(shingle), "doc_id long, shingles binary")
+    sets = source.withColumn("slot", _slot()).mapInArrow(
+        _shingle_bytes(shingle, _slots_of(members)), "doc_id long, shingles binary")
     links = (members.join(sets, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
              .mapInArrow(_linked(percent), "one long, two long"))
     grouped = classes.select(*same, F.col("doc_id").alias("node")).join(components(links), "node", "left")
