@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.hashing import SpanHasher, slices, words_of
-from tillwise.llm.tables import kept
+from tillwise.llm.tables import kept, parted
 
 WINDOW = 50
-ANCHOR = 8
+ANCHOR = 12
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +87,9 @@ def covered_spans(documents: DataFrame, window: int = WINDOW, anchor: int = ANCH
     distinct = kept(paths.groupBy("anchor", "path").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"), F.first("n").alias("n")),
         "distinct-paths")
-    branching = distinct.groupBy("anchor").agg(F.min("path").alias("a"), F.max("path").alias("b")).where("a <> b")
+    branching = distinct.groupBy("anchor").agg(
+        F.min("path").alias("a"), F.max("path").alias("b"), F.min("first.doc_id").alias("source"),
+        F.max("last").alias("last")).where("a <> b AND source < last")
     wanted = distinct.join(branching, "anchor", "left_semi").groupBy("first.doc_id").agg(
         F.collect_list(F.struct("first.at", "n", "anchor", "path")).alias("wanted"))
     windows = kept(text.join(wanted, "doc_id").mapInArrow(
@@ -132,7 +134,9 @@ def without_repeated_passages(documents: DataFrame, window: int = WINDOW, anchor
     ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the words that stay, joined by one space) and
     its ``kept_sha256``. A null text has no words. Words are compared unchanged, letter case included.
     """
-    spans = covered_spans(documents, window, anchor).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return documents.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
+    spans = kept(covered_spans(documents, window, anchor).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "stop")).alias("spans")), "covered")
+    cut, whole = parted(documents.select("doc_id", "text"), ["doc_id"], spans.select("doc_id"))
+    no_spans = F.lit(None).cast(spans.schema["spans"].dataType)
+    return cut.join(spans, "doc_id", "left").unionByName(whole.withColumn("spans", no_spans)).mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, text string, kept_sha256 string")

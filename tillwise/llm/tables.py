@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.session import new_work_dir
 
@@ -18,6 +19,22 @@ def kept(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+SLOTS = 1 << 20
+
+
+def parted(frame: DataFrame, key: list[str | Column], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``frame`` whose key may be in ``listed`` (whose columns are the key), and rows whose key is
+    surely not. Only the first part needs a shuffle to be joined.
+
+    The keys are hashed into a fixed number of slots and only the slots in use, at most ``SLOTS`` small
+    rows, are broadcast. The more keys there are, the more other rows the first part holds.
+    """
+    slots = listed.select(F.pmod(F.xxhash64(*listed.columns), F.lit(SLOTS)).alias("_slot")).distinct()
+    marked = frame.withColumn("_slot", F.pmod(F.xxhash64(*key), F.lit(SLOTS)))
+    return (marked.join(F.broadcast(slots), "_slot", "left_semi").drop("_slot"),
+            marked.join(F.broadcast(slots), "_slot", "left_anti").drop("_slot"))
+
+
 def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The rows of each key of a partition that is sorted by it, one table at a time."""
     held: list[pa.RecordBatch] = []
