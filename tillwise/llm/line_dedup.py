@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.tables import kept
+from tillwise.llm.tables import kept, parted
 
 SPACES = r"[\x20\x09-\x0D]+"
 EDGE_WORDS = 4
@@ -82,7 +82,14 @@ def near_equal(one: Column, two: Column) -> Column:
 
 
 def _normal(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), SPACES, " "))
+    line = F.lower(line)
+    return F.trim(F.when(line.rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace(line, SPACES, " ")).otherwise(line))
+
+
+def _edges(line: Column, n_words: Column) -> Column:
+    """Hashes of a line's first and of its last words, each with the lengths that near copies may share."""
+    return F.array(*[F.xxhash64(F.lit(words), F.substring_index(line, " ", words), n_words + more)
+                     for words in (EDGE_WORDS, -EDGE_WORDS) for more in (0, 1)])
 
 
 def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
@@ -92,34 +99,28 @@ def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     the amount of white space make no difference; blank lines never repeat. Lines of fewer than
     ``min_words`` words repeat only when equal, as one word is much of them.
     """
-    text = documents.select("doc_id", "text")
-    each = text.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+    each = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         "doc_id", "line_no", _normal(F.col("line")).alias("line")).where("line <> ''")
-    lines = kept(each.select(
-        "doc_id", "line_no", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check"),
-        (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("n_words"),
-        F.xxhash64(F.lit("head"), F.substring_index("line", " ", EDGE_WORDS)).alias("head"),
-        F.xxhash64(F.lit("tail"), F.substring_index("line", " ", -EDGE_WORDS)).alias("tail")), "lines")
+    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
+    lines = kept(each.withColumn("n_words", n_words).select(
+        "doc_id", "line_no", F.xxhash64("line").alias("key"), F.hash("line").alias("check"), "n_words",
+        F.when(F.col("n_words") >= min_words, _edges(F.col("line"), F.col("n_words"))).alias("edges")), "lines")
+    place = F.struct("doc_id", "line_no")
     first = kept(lines.groupBy("key", "check").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-        F.first("n_words").alias("n_words"), F.first("head").alias("head"), F.first("tail").alias("tail")),
-        "distinct-lines")
-    copies = lines.join(first.where("copies > 1").select("key", "check", "first"), ["key", "check"]).where(
-        F.struct("doc_id", "line_no") > F.col("first")).select("doc_id", "line_no")
+        F.min(F.struct("doc_id", "line_no", "n_words", "edges")).alias("first"), F.count("*").alias("copies")), "distinct-lines")
+    repeated = first.where("copies > 1").select("key", "check", F.struct("first.doc_id", "first.line_no").alias("first"))
+    copies = parted(lines, ["key", "check"], repeated.select("key", "check"))[0].join(repeated, ["key", "check"]).where(
+        place > F.col("first")).select("doc_id", "line_no")
 
     # One edited word leaves the first or the last words of a longer line as they are, so a line
-    # that shares neither with another line has no near copy.
-    long = first.where(F.col("n_words") >= min_words).select("first.*", "n_words", "head", "tail")
-    edges = long.select("doc_id", "line_no", F.explode(F.array("head", "tail")).alias("edge"))
-    place = F.struct("doc_id", "line_no")
-    shared = edges.groupBy("edge").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
-    likely = edges.join(shared, "edge", "left_semi").select("doc_id", "line_no").union(
-        long.where(F.col("n_words") < 2 * EDGE_WORDS).select("doc_id", "line_no")).distinct()
-    wanted = likely.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("wanted"))
-    near = kept(text.join(wanted, "doc_id").select(
-        "doc_id", F.explode(_bind(F.split("text", "\n"), lambda all_lines: F.transform(
-            "wanted", lambda n: F.struct(n.alias("line_no"), all_lines[n].alias("line"))))).alias("at")).select(
-                "doc_id", "at.line_no", F.split(_normal(F.col("at.line")), " ").alias("words")), "likely-lines")
+    # that shares neither with a line of about its length has no near copy.
+    long = first.select("first.*").where(F.col("n_words") >= min_words)
+    edges = long.select("doc_id", "line_no", F.explode("edges").alias("edge"))
+    shared = kept(edges.groupBy("edge").agg(F.count("*").alias("lines")).where("lines > 1").select("edge"), "shared-edges")
+    likely = kept(parted(edges, ["edge"], shared)[0].join(shared, "edge", "left_semi").select("doc_id", "line_no").union(
+        long.where(F.col("n_words") < 2 * EDGE_WORDS).select("doc_id", "line_no")).distinct(), "likely")
+    near = kept(parted(each, ["doc_id", "line_no"], likely)[0].join(likely, ["doc_id", "line_no"], "left_semi").select(
+        "doc_id", "line_no", F.split("line", " ").alias("words")), "likely-lines")
     variants = kept(near.select("doc_id", "line_no", F.explode(deletion_keys(F.col("words"))).alias("variant")),
                     "line-variants")
     buckets = variants.groupBy("variant").agg(F.min(place).alias("earlier"), F.max(place).alias("last")).where(
@@ -139,10 +140,12 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFram
     ``n_removed`` (in place of such columns, if there are any). Every document stays, one whose
     lines all came before with an empty text. A null text stays null and has no lines.
     """
-    gone = repeated_lines(documents, min_words).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("line_no")).alias("gone"))
-    joined = documents.join(gone.withColumnRenamed("doc_id", "gone_from"), documents["doc_id"] == F.col("gone_from"), "left")
-    removed = F.coalesce(gone["gone"], F.array().cast("array<int>"))
+    gone = kept(repeated_lines(documents, min_words).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("line_no")).alias("_gone")), "repeated-lines")
+    documents = documents.select(*[c for c in documents.columns if c not in ("n_lines", "n_removed")])
+    cut, whole = parted(documents, ["doc_id"], gone.select("doc_id"))
+    joined = cut.join(gone, "doc_id", "left").unionByName(whole.withColumn("_gone", F.lit(None).cast("array<int>")))
+    removed = F.coalesce("_gone", F.array().cast("array<int>"))
 
     def rest(lines: Column, cuts: Column) -> Column:
         """The runs of lines between cuts, joined."""
@@ -151,10 +154,9 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFram
             cut - F.when(i == 0, 0).otherwise(F.get(cuts, i - 1) + 1)))
         return F.array_join(F.flatten(runs), "\n")
 
-    lines = F.split(documents["text"], "\n")
-    text = F.when(F.size(removed) == 0, documents["text"]).otherwise(
+    lines = F.split("text", "\n")
+    text = F.when(F.size(removed) == 0, F.col("text")).otherwise(
         _bind(lines, lambda x: _bind(F.concat(removed, F.array(F.size(x))), lambda cuts: rest(x, cuts))))
-    kept_columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns
-                    if c not in ("n_lines", "n_removed")]
-    return joined.select(*kept_columns, F.when(documents["text"].isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+    return joined.select(*[text.alias("text") if c == "text" else c for c in documents.columns],
+                         F.when(F.col("text").isNull(), 0).otherwise(F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
                          F.size(removed).cast("long").alias("n_removed"))
