@@ -163,3 +163,18 @@ def test_ingest_writes_three_tables(spark, tmp_path):
     assert spark.read.parquet(out["lines"]).count() == 4
     assert spark.read.parquet(out["quarantine"]).count() == 3
     assert spark.read.parquet(out["files"]).count() == 2
+
+
+def test_very_long_quoted_fields(spark):
+    # Made up for the test: one field of 100,000 characters, one full of quotes, one never closed.
+    head = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,CustomerID,Country"
+    row = "{},S1,{},1,2024-03-01 10:00:00,2.5,12345,France"
+    lines = [head, row.format(1, '"' + "x" * 100_000 + '"'), row.format(2, '"' + '""' * 50_000 + '"'),
+             row.format(3, '"' + "x" * 100_000)]
+    content = bytearray("\n".join(lines).encode())
+    files = spark.createDataFrame([("made/long.csv", dt.datetime(2024, 3, 2), len(content), content)],
+                                  "path string, modified_at timestamp, length long, content binary")
+    parsed = X.parse_files(files)
+    found = {r["invoice"]: len(r["description"]) for r in X.typed_export_lines(parsed).collect()}
+    assert found == {"1": 100_000, "2": 50_000}
+    assert X.quarantined_lines(parsed).count() == 1

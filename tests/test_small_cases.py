@@ -29,6 +29,7 @@ from tillwise.operators import reports as R
 from tillwise.operators.classification import roc_auc, roc_points
 from tillwise.operators.cleaning import iqr_filter
 from tillwise.operators.quantiles import quantiles
+from tillwise.operators.regression import dagostino_k2, kurtosis_score, skewness_score
 from tillwise.operators.segmentation import silhouette_exact, silhouette_sampled
 
 
@@ -149,7 +150,7 @@ def test_auc_counts_ties_half_and_roc_starts_at_origin(spark):
 def test_roc_drops_collinear_points(spark):
     df = spark.createDataFrame([(1, 0.9), (1, 0.8), (1, 0.7), (0, 0.2)], "y int, s double")
     pts = [(r["fpr"], r["tpr"]) for r in roc_points(df, "y", "s").orderBy("point").collect()]
-    assert pts == [(0.0, 0.0), (0.0, 1 / 3), (0.0, 1.0), (1.0, 1.0)]
+    assert pts == [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0)]
 
 
 def test_residual_shape_corrections():
@@ -162,6 +163,17 @@ def test_residual_shape_corrections():
     assert round(bias_corrected_excess_kurtosis(n, m4 / m2 ** 2 - 3), 6) == 2.4622
 
 
+def test_omnibus_scores():
+    # A symmetric sample scores zero. For samples of 50, tables give 0.533 and 0.787 as the upper
+    # 5 and 1 percent points of the skewness.
+    assert skewness_score(50, 0.0) == 0.0
+    assert skewness_score(50, 0.5) == -skewness_score(50, -0.5)
+    assert skewness_score(50, 0.533) == pytest.approx(1.645, abs=0.01)
+    assert skewness_score(50, 0.787) == pytest.approx(2.326, abs=0.01)
+    assert kurtosis_score(1000, 3 * 999 / 1001) == pytest.approx(0.0, abs=0.05)
+    assert dagostino_k2(50, 0.0, 3.0) == kurtosis_score(50, 3.0) ** 2
+
+
 def test_t_distribution_helpers():
     assert t_two_sided_p(0.0, 10) == pytest.approx(1.0)
     assert t_two_sided_p(2.228138851986274, 10) == pytest.approx(0.05, abs=1e-9)

@@ -2,7 +2,7 @@
 
 These evaluate a handful of already-aggregated numbers on the driver (a t or F
 statistic, a chi-square value), never per row. The t and F tails use the
-regularised incomplete beta function, evaluated by Lentz's continued fraction.
+regularised incomplete beta function, evaluated by its continued fraction.
 """
 
 from __future__ import annotations
@@ -10,44 +10,32 @@ from __future__ import annotations
 import math
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float, depth: int) -> float:
+    """The continued fraction 1 / (1 + d1 / (1 + d2 / (1 + ...))) of the incomplete beta
+    function (DLMF 8.17.22), worked out from its ``depth``-th term outwards."""
+    value = 1.0
+    for term in range(depth, 0, -1):
+        m, odd = divmod(term, 2)
+        if odd:
+            d = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        else:
+            d = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        value = 1.0 + d / value
+    return 1.0 / value
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+    if not 0.0 < x < 1.0:
+        return float(x >= 1.0)
+    if x * (a + b + 2.0) > a + 1.0:  # the fraction settles fast only below this point
+        return 1.0 - betainc(b, a, 1.0 - x)
+    depth, before, now = 32, 0.0, _beta_fraction(a, b, x, 16)
+    while abs(now - before) > 1e-15 * abs(now) and depth < 1 << 20:
+        before, now = now, _beta_fraction(a, b, x, depth)
+        depth *= 2
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return now * math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a
 
 
 def t_two_sided_p(t: float | None, df: float) -> float | None:

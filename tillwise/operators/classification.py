@@ -86,9 +86,12 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
                      .alias("tpr"),
                      "cum_fp", "cum_tp")
     nb = with_neighbours(pts, "position", ["cum_fp", "cum_tp"])
-    corner = ((F.col("cum_fp") - F.col("prev_cum_fp")) * (F.col("next_cum_tp") - F.col("cum_tp"))
-              != (F.col("cum_tp") - F.col("prev_cum_tp")) * (F.col("next_cum_fp") - F.col("cum_fp")))
-    kept = nb.where(F.col("prev_cum_fp").isNull() | F.col("next_cum_fp").isNull() | corner)
+    # The first threshold's neighbour is the origin.
+    fp_step = F.col("cum_fp") - F.coalesce("prev_cum_fp", F.lit(0))
+    tp_step = F.col("cum_tp") - F.coalesce("prev_cum_tp", F.lit(0))
+    corner = (fp_step * (F.col("next_cum_tp") - F.col("cum_tp"))
+              != tp_step * (F.col("next_cum_fp") - F.col("cum_fp")))
+    kept = nb.where(F.col("next_cum_fp").isNull() | corner)
     kept = kept.select("position", "threshold", "fpr", "tpr")
     start = spark.createDataFrame([(0, float("inf"), 0.0, 0.0)],
                                   "position long, threshold double, fpr double, tpr double")

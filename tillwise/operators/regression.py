@@ -168,30 +168,33 @@ def durbin_watson(df: DataFrame, fit: OlsFit, order: list[str]) -> float | None:
     return float(row["num"] / row["den"]) if row["den"] else None
 
 
+def skewness_score(n: int, skewness: float) -> float:
+    """Normal score of a sample skewness under normality: D'Agostino's (1970) fit of a Johnson SU
+    curve, whose width follows from the statistic's own kurtosis."""
+    spread = math.sqrt(6 * (n - 2) / ((n + 1) * (n + 3)))
+    kurtosis = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    squared = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(skewness / spread * math.sqrt((squared - 1) / 2)) / math.sqrt(math.log(squared) / 2)
+
+
+def kurtosis_score(n: int, kurtosis: float) -> float:
+    """Normal score of a sample kurtosis (3 for a normal curve) under normality: the cube-root
+    transformation of Anscombe and Glynn (1983)."""
+    mean = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skewness = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(
+        6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / skewness * (2 / skewness + math.hypot(1, 2 / skewness))
+    stretch = 1 + (kurtosis - mean) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4))
+    if stretch == 0:
+        return math.nan
+    unit = 2 / (9 * freedom)
+    return (1 - unit - math.cbrt((1 - 2 / freedom) / stretch)) / math.sqrt(unit)
+
+
 def dagostino_k2(n: int, g1: float, kurt: float) -> float:
     """D'Agostino-Pearson omnibus statistic from the sample skewness and (Pearson) kurtosis."""
-    y = g1 * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
-             / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    a = math.sqrt(2.0 / (w2 - 1))
-    y = y if y != 0 else 1.0
-    z_skew = delta * math.log(y / a + math.sqrt((y / a) ** 2 + 1))
-    e = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(var_b2)
-    sqrt_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
-    big_a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1 + 4.0 / sqrt_beta1 ** 2))
-    term1 = 1 - 2 / (9.0 * big_a)
-    denom = 1 + x * math.sqrt(2 / (big_a - 4.0))
-    if denom == 0:
-        return float("nan")
-    ratio = (1 - 2.0 / big_a) / abs(denom)
-    term2 = math.copysign(ratio ** (1 / 3.0), denom)
-    z_kurt = (term1 - term2) / math.sqrt(2 / (9.0 * big_a))
-    return z_skew * z_skew + z_kurt * z_kurt
+    return skewness_score(n, g1) ** 2 + kurtosis_score(n, kurt) ** 2
 
 
 def anova_rows(fit: OlsFit) -> list[tuple]:

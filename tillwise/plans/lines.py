@@ -182,7 +182,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export day: lines exported, lines more than a day late, undated lines, largest lag."""
     df = lines(raw_lines(spark, data_dir), columns=["line_id", "invoice_ts", "exported_at"])
     # Zone-less difference, exact whatever the session time zone.
-    lag_seconds = F.timestamp_diff("SECOND", F.col("invoice_ts"), F.col("exported_at"))
+    lag_seconds = F.timestamp_diff("MICROSECOND", F.col("invoice_ts"), F.col("exported_at")) / 1e6
     return (df.groupBy(F.to_date("exported_at").alias("export_day"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(lag_seconds > 86400).alias("late"),

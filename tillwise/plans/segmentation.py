@@ -168,7 +168,7 @@ def batch_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     raw = raw_lines(spark, data_dir)
     summary = _country_summary(spark, data_dir)
     summary.write.mode("overwrite").parquet(f"{out}/country_summary")
-    product_summary_top25(spark, data_dir).write.mode("overwrite").parquet(
+    product_summary_top25(spark, data_dir).drop("rank").write.mode("overwrite").parquet(
         f"{out}/product_top25")
     batch_clusters_frame(raw).write.mode("overwrite").parquet(f"{out}/customer_clusters")
     return spark.read.parquet(f"{out}/country_summary")

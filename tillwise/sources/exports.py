@@ -44,9 +44,9 @@ EXPORT_LINE_COLUMNS = [
 
 # One field, preceded by the comma that opens it (the line is prefixed with a comma,
 # so every field match is non-empty): a quoted field, or unquoted text.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 # A whole well-formed line (comma-prefixed): quoted fields close before the next comma.
-_WELL_FORMED = r'^(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|))*$'
+_WELL_FORMED = r'^(?:,(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|))*$'
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
