@@ -170,7 +170,9 @@ def test_omnibus_scores():
     assert skewness_score(50, 0.5) == -skewness_score(50, -0.5)
     assert skewness_score(50, 0.533) == pytest.approx(1.645, abs=0.01)
     assert skewness_score(50, 0.787) == pytest.approx(2.326, abs=0.01)
-    assert kurtosis_score(1000, 3 * 999 / 1001) == pytest.approx(0.0, abs=0.05)
+    # For samples of 1,000, 2.76 and 3.26 are the lower and upper 5 percent points of the kurtosis.
+    assert kurtosis_score(1000, 2.76) == pytest.approx(-1.645, abs=0.07)
+    assert kurtosis_score(1000, 3.26) == pytest.approx(1.645, abs=0.07)
     assert dagostino_k2(50, 0.0, 3.0) == kurtosis_score(50, 3.0) ** 2
 
 
