@@ -18,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.tables import kept
+from tillwise.llm.tables import kept, parted
 
 # Header fields of an ARC record by version; the file's first record names the version.
 ARC_FIELDS = {
     b"1": ["url", "ip", "date", "type", "length"],
     b"2": ["url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"],
 }
-ARCHIVE_BYTES = 64 << 20
 REPEAT_BYTES = 1000
 _CAPTURE = "record_id string, url string, ip string, captured_at string, http_header binary, payload binary, digest string"
 
@@ -119,21 +118,23 @@ def _to_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"record": pa.array(out, pa.binary())})
 
 
-def write_warc(captures: DataFrame, path: str, repeat_bytes: int = REPEAT_BYTES, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Writes captures (see ``read_arc``) as gzip WARC files of about ``archive_bytes`` of payload each.
+def write_warc(captures: DataFrame, path: str, repeat_bytes: int = REPEAT_BYTES) -> None:
+    """Writes captures (see ``read_arc``) as gzip WARC files, about one for each archive read and one for each
+    shuffled part of the repeated captures.
 
     Of captures with equal payloads of at least ``repeat_bytes``, the latest (then the greatest record
     id) is a response; the others become revisits of it, without the payload. Smaller payloads are
     always stored.
     """
-    spark = captures.sparkSession
     size = F.octet_length("payload")
     names = kept(captures.select("record_id", "captured_at", "digest", size.alias("size")), "captures")
     last = names.where(F.col("size") >= repeat_bytes).groupBy("digest").agg(
         F.max(F.struct("captured_at", "record_id")).getField("record_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     repeats = names.where(F.col("size") >= repeat_bytes).join(last, "digest").where("record_id <> original").select("record_id", "original")
-    files = max(1, -(-(names.agg(F.sum("size")).first()[0] or 0) // archive_bytes), min(names.count(), spark.sparkContext.defaultParallelism))
-    records = captures.join(repeats, "record_id", "left").repartition(files, "record_id").mapInArrow(_to_warc, "record binary")
+    repeats = kept(repeats, "revisits")
+    maybe, single = parted(captures, ["record_id"], repeats.select("record_id"))
+    records = maybe.join(repeats, "record_id", "left").unionByName(
+        single.withColumn("original", F.lit(None).cast("string"))).mapInArrow(_to_warc, "record binary")
     # A record ends with two line ends; the text writer adds the second. Bytes pass through it as they are.
     records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
 
