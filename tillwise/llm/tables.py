@@ -19,20 +19,29 @@ def kept(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-SLOTS = 1 << 20
+SLOTS = 1 << 26
 
 
 def parted(frame: DataFrame, key: list[str | Column], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of ``frame`` whose key may be in ``listed`` (whose columns are the key), and rows whose key is
     surely not. Only the first part needs a shuffle to be joined.
 
-    The keys are hashed into a fixed number of slots and only the slots in use, at most ``SLOTS`` small
-    rows, are broadcast. The more keys there are, the more other rows the first part holds.
+    The keys are hashed into a fixed number of slots, and the slots in use are broadcast as bits of
+    at most ``SLOTS / 64`` small rows. The more keys there are, the more other rows the first part holds.
     """
-    slots = listed.select(F.pmod(F.xxhash64(*listed.columns), F.lit(SLOTS)).alias("_slot")).distinct()
+    def word(slot: Column) -> Column:
+        return F.shiftright(slot, 6)
+
+    def bit(slot: Column) -> Column:
+        return slot.bitwiseAND(F.lit(63)).cast("int")
+
+    slot = F.pmod(F.xxhash64(*listed.columns), F.lit(SLOTS))
+    used = F.broadcast(listed.groupBy(word(slot).alias("_used")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(slot))).alias("_bits")))
     marked = frame.withColumn("_slot", F.pmod(F.xxhash64(*key), F.lit(SLOTS)))
-    return (marked.join(F.broadcast(slots), "_slot", "left_semi").drop("_slot"),
-            marked.join(F.broadcast(slots), "_slot", "left_anti").drop("_slot"))
+    listed_slot = (word(F.col("_slot")) == F.col("_used")) & (F.getbit("_bits", bit(F.col("_slot"))) == 1)
+    return (marked.join(used, listed_slot, "left_semi").drop("_slot"),
+            marked.join(used, listed_slot, "left_anti").drop("_slot"))
 
 
 def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
