@@ -86,10 +86,14 @@ def _normal(line: Column) -> Column:
     return F.trim(F.when(line.rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace(line, SPACES, " ")).otherwise(line))
 
 
-def _edges(line: Column, n_words: Column) -> Column:
-    """Hashes of a line's first and of its last words, each with the lengths that near copies may share."""
-    return F.array(*[F.xxhash64(F.lit(words), F.substring_index(line, " ", words), n_words + more)
-                     for words in (EDGE_WORDS, -EDGE_WORDS) for more in (0, 1)])
+def _edges(line: Column) -> Column:
+    """Hashes of a line's first and of its last words."""
+    return F.array(*[F.xxhash64(F.lit(words), F.substring_index(line, " ", words)) for words in (EDGE_WORDS, -EDGE_WORDS)])
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Keys of more than one row. Counting them alone spares the other columns of unique rows a shuffle."""
+    return kept(rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key), f"shared-{key}")
 
 
 def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
@@ -104,31 +108,40 @@ def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     lines = kept(each.withColumn("n_words", n_words).select(
         "doc_id", "line_no", F.xxhash64("line").alias("key"), F.hash("line").alias("check"), "n_words",
-        F.when(F.col("n_words") >= min_words, _edges(F.col("line"), F.col("n_words"))).alias("edges")), "lines")
+        F.when(F.col("n_words") >= min_words, _edges(F.col("line"))).alias("edges")), "lines")
     place = F.struct("doc_id", "line_no")
-    first = kept(lines.groupBy("key", "check").agg(
-        F.min(F.struct("doc_id", "line_no", "n_words", "edges")).alias("first"), F.count("*").alias("copies")), "distinct-lines")
+    maybe, single = parted(lines, ["key"], _shared(lines, "key"))
+    first = kept(maybe.groupBy("key", "check").agg(
+        F.min(F.struct("doc_id", "line_no", "n_words", "edges")).alias("first"), F.count("*").alias("copies")), "first-lines")
     repeated = first.where("copies > 1").select("key", "check", F.struct("first.doc_id", "first.line_no").alias("first"))
-    copies = parted(lines, ["key", "check"], repeated.select("key", "check"))[0].join(repeated, ["key", "check"]).where(
-        place > F.col("first")).select("doc_id", "line_no")
+    copies = maybe.join(repeated, ["key", "check"]).where(place > F.col("first")).select("doc_id", "line_no")
 
     # One edited word leaves the first or the last words of a longer line as they are, so a line
     # that shares neither with a line of about its length has no near copy.
-    long = first.select("first.*").where(F.col("n_words") >= min_words)
-    edges = long.select("doc_id", "line_no", F.explode("edges").alias("edge"))
-    shared = kept(edges.groupBy("edge").agg(F.count("*").alias("lines")).where("lines > 1").select("edge"), "shared-edges")
+    long = first.select("first.*").union(single.select("doc_id", "line_no", "n_words", "edges")).where(
+        F.col("n_words") >= min_words)
+    # Each edge goes with both lengths that near copies may share.
+    edges = long.select("doc_id", "line_no", F.explode(F.flatten(F.transform("edges", lambda edge: F.array(
+        F.xxhash64(edge, "n_words"), F.xxhash64(edge, F.col("n_words") + 1))))).alias("edge"))
+    shared = _shared(edges, "edge")
     likely = kept(parted(edges, ["edge"], shared)[0].join(shared, "edge", "left_semi").select("doc_id", "line_no").union(
         long.where(F.col("n_words") < 2 * EDGE_WORDS).select("doc_id", "line_no")).distinct(), "likely")
     near = kept(parted(each, ["doc_id", "line_no"], likely)[0].join(likely, ["doc_id", "line_no"], "left_semi").select(
         "doc_id", "line_no", F.split("line", " ").alias("words")), "likely-lines")
     variants = kept(near.select("doc_id", "line_no", F.explode(deletion_keys(F.col("words"))).alias("variant")),
                     "line-variants")
-    buckets = variants.groupBy("variant").agg(F.min(place).alias("earlier"), F.max(place).alias("last")).where(
-        "earlier <> last").select("variant", "earlier")
-    found = variants.join(buckets, "variant").where(place > F.col("earlier")).groupBy("doc_id", "line_no").agg(
-        F.min("earlier").alias("earlier"))
-    partner = near.select(place.alias("earlier"), F.col("words").alias("earlier_words"))
-    verified = found.join(near, ["doc_id", "line_no"]).join(partner, "earlier").where(
+    buckets = kept(parted(variants, ["variant"], _shared(variants, "variant"))[0].groupBy("variant").agg(
+        F.min(place).alias("earlier"), F.max(place).alias("last"), F.count("*").alias("lines")).where("lines > 1"), "buckets")
+    # Of two lines with one key, the later is known at once; only larger buckets are joined to their lines.
+    large = buckets.where("lines > 2").select("variant", "earlier")
+    members = parted(variants, ["variant"], large.select("variant"))[0].join(large, "variant").where(place > F.col("earlier"))
+    found = kept(members.select("doc_id", "line_no", "earlier").union(
+        buckets.where("lines = 2").select("last.doc_id", "last.line_no", "earlier")).groupBy("doc_id", "line_no").agg(
+            F.min("earlier").alias("earlier")), "near-copies")
+    named = found.select("doc_id", "line_no").union(found.select("earlier.doc_id", "earlier.line_no"))
+    texts = parted(near, ["doc_id", "line_no"], named)[0]
+    partner = texts.select(place.alias("earlier"), F.col("words").alias("earlier_words"))
+    verified = found.join(texts, ["doc_id", "line_no"]).join(partner, "earlier").where(
         near_equal(F.col("words"), F.col("earlier_words"))).select("doc_id", "line_no")
     return copies.union(verified)
 
