@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,8 +166,18 @@ def test_exact_and_sampled_silhouette(spark):
     labels = segmentation.lloyd_labels(spark, data_dir("sf0.01"))
     pdf = labels.toPandas()
     want = brute_silhouette(pdf[segmentation.RFM_Z].to_numpy(), pdf["cluster"].to_numpy())
-    exact = S.silhouette_exact(labels, segmentation.RFM_Z, block_rows=64).agg(
-        F.avg("s")).first()[0]
-    assert exact == pytest.approx(want, abs=1e-9)
+    exact, n = S.silhouette_mean(labels, segmentation.RFM_Z, block_rows=64)
+    assert n == len(pdf) and exact == pytest.approx(want, abs=1e-9)
     est, sampled, n = S.silhouette_sampled(labels, segmentation.RFM_Z, sample_size=150)
     assert sampled < n and abs(est - want) < 0.02 * 3
+
+
+def test_silhouette_scores_every_point_of_a_larger_table(spark):
+    rng = np.random.default_rng(3)
+    lab = np.append(rng.integers(0, 3, 5200), 3)  # the last point is alone in its cluster
+    x = rng.normal(size=(len(lab), 2)) + lab[:, None]
+    points = spark.createDataFrame(pd.DataFrame({
+        "customer_id": np.arange(len(lab)), "x": x[:, 0], "y": x[:, 1], "cluster": lab}))
+    mean, n = S.silhouette_mean(points, ["x", "y"], block_rows=2000)
+    assert n == len(lab) and mean == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+    assert S.silhouette_mean(points.where("cluster = 0"), ["x", "y"])[0] is None

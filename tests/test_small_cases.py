@@ -30,7 +30,7 @@ from tillwise.operators.classification import roc_auc, roc_points
 from tillwise.operators.cleaning import iqr_filter
 from tillwise.operators.quantiles import quantiles
 from tillwise.operators.regression import dagostino_k2, kurtosis_score, skewness_score
-from tillwise.operators.segmentation import silhouette_exact, silhouette_sampled
+from tillwise.operators.segmentation import silhouette_mean, silhouette_sampled
 
 
 def test_invoice_time_layouts_and_junk(spark):
@@ -133,7 +133,7 @@ def test_territory_revenue_sums_aliases(spark):
 def test_silhouette_of_two_pairs(spark):
     pts = spark.createDataFrame([(1, 0, 0.0), (2, 0, 1.0), (3, 1, 10.0), (4, 1, 11.0)],
                                 "customer_id long, cluster int, x double")
-    mean = silhouette_exact(pts, ["x"]).agg(F.avg("s")).first()[0]
+    mean, _ = silhouette_mean(pts, ["x"])
     assert round(mean, 6) == 0.899749
     est, sampled, n = silhouette_sampled(pts, ["x"])
     assert round(est, 6) == 0.899749 and sampled == n == 4

@@ -65,20 +65,16 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 11)) -
     return spark.createDataFrame(rows, "k int, wcss double")
 
 
-def rfm_silhouette_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 9),
-                         sample_size: int = 5000) -> DataFrame:
-    """Refits k-means for each k and scores it by mean silhouette.
-
-    Each score is exact when the customers fit in ``sample_size``; beyond that
-    it is the sampled estimate (every sampled customer scored against all).
-    """
+def rfm_silhouette_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
+    """Refits k-means for each k and scores it by mean silhouette over every customer."""
     pts = _persisted_points(spark, data_dir)
     rows = []
     for k in ks:
         labels, centres = S.kmeans(pts, RFM_Z, k, refine=False, checkpointed=True)
         labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
-        sil, sampled, n = S.silhouette_sampled(labels, RFM_Z, sample_size=sample_size)
-        rows.append((k, sil, S.wcss_to_centres(pts, RFM_Z, centres), sampled, n))
+        sil, n = S.silhouette_mean(labels, RFM_Z)
+        scored = 0 if sil is None else n
+        rows.append((k, sil, S.wcss_to_centres(pts, RFM_Z, centres), scored, n))
         labels.unpersist()
     pts.unpersist()
     return spark.createDataFrame(
@@ -105,13 +101,8 @@ def rfm_lloyd_steps(spark: SparkSession, data_dir: str,
 
 def rfm_lloyd_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean silhouette of the fixed-step clustering (null with one occupied cluster)."""
-    labels = lloyd_labels(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    occupied = labels.select("cluster").distinct().count()
-    scores = S.silhouette_exact(labels, RFM_Z)
-    agg = scores.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("customers"))
-    if occupied < 2:
-        agg = agg.withColumn("silhouette", F.lit(None).cast("double"))
-    return agg
+    return spark.createDataFrame([S.silhouette_mean(lloyd_labels(spark, data_dir), RFM_Z)],
+                                 "silhouette double, customers bigint")
 
 
 def rfm_silhouette_estimate(spark: SparkSession, data_dir: str,
