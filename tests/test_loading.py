@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.conftest import data_dir
+from tillwise.plans import lines, profiling
 from tillwise.plans.exports import NoSourceFound, load_first_available
 from tillwise.plans.lines import load_order_lines
 from tillwise.sources.order_lines import LINE_COLUMNS
@@ -51,3 +52,25 @@ def test_loaded_table_is_written_and_typed(spark):
     assert df.columns == LINE_COLUMNS
     assert types["invoice_ts"] == "timestamp_ntz" and types["revenue"] == "double"
     assert df.count() == df.select("line_id").distinct().count()
+
+
+def test_cleaned_and_routed_lines_are_saved(spark, tmp_path):
+    data = data_dir("sf0.001")
+    audit = lines.clean_lines_audit(spark, data, str(tmp_path / "clean")).first()
+    cleaned = spark.read.parquet(str(tmp_path / "clean"))
+    assert cleaned.count() == audit["rows_after"] == audit["rows_before"] - audit["rows_removed"] > 0
+    assert cleaned.where("customer_id IS NULL OR description IS NULL").count() == 0
+    routed = lines.route_lines(spark, data, str(tmp_path / "routed"))
+    for subset in ("sales", "returns", "known"):
+        saved = spark.read.parquet(str(tmp_path / "routed" / f"subset={subset}"))
+        assert saved.count() == routed.where(routed["subset"] == subset).count() > 0
+
+
+def test_schema_profile_counts_values_of_distinct_lines(spark):
+    data = data_dir("sf0.001")
+    typed = load_order_lines(spark, data)
+    got = {r["column_name"]: r for r in profiling.schema_profile(spark, data).collect()}
+    assert list(got) == LINE_COLUMNS
+    for name, kind in typed.dtypes:
+        assert got[name]["data_type"] == kind
+        assert got[name]["non_null"] == typed.where(typed[name].isNotNull()).count()

@@ -45,8 +45,15 @@ VALID_SALES_LINES_SQL = LINES_SQL_PREAMBLE + "SELECT * FROM sales"
 
 
 def first_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` lines in delivery order (exported_at, then line_id)."""
-    ranked = top_k(lines(raw_lines(spark, data_dir)), n,
+    """The first ``n`` lines in delivery order (exported_at, then line_id).
+
+    They lie within the ``n`` earliest export times, so only lines of those are deduplicated.
+    """
+    raw = raw_lines(spark, data_dir)
+    last = (raw.select("exported_at").distinct().orderBy("exported_at").limit(n)
+            .agg(F.max("exported_at")).scalar())
+    early = F.col("exported_at").isNull() | (F.col("exported_at") <= last)
+    ranked = top_k(lines(raw, early), n,
                    [F.col("exported_at").asc(), F.col("line_id").asc()])
     return ranked.select("rank", *LINE_COLUMNS)
 
@@ -97,15 +104,21 @@ def batch_line_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_batch_lines(lines(raw_lines(spark, data_dir)))
 
 
-def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, returns and known-customer subsets, tagged in one pass over the lines."""
+def route_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales, returns and known-customer subsets, saved in one pass over the lines.
+
+    Each subset is a partition (``subset=sales`` and so on) of the table in ``out_dir``, which
+    must not exist yet (default: a new folder under the shared work folder).
+    """
     df = lines(raw_lines(spark, data_dir), columns=["line_id", "quantity", "customer_id"])
     tagged = route(df, {
         "sales": F.col("quantity") >= 0,
         "returns": F.col("quantity").isNull() | (F.col("quantity") < 0),
         "known": F.col("customer_id").isNotNull(),
     })
-    return tagged.select("subset", "line_id")
+    path = out_dir or new_work_dir(spark, "routed_lines")
+    tagged.select("subset", "line_id").write.partitionBy("subset").parquet(path)
+    return spark.read.schema("line_id long, subset string").parquet(path).select("subset", "line_id")
 
 
 ROUTE_LINES_SQL = LINES_SQL_PREAMBLE + """
@@ -121,15 +134,21 @@ def clean_lines(typed: DataFrame) -> DataFrame:
             .where(F.col("customer_id").isNotNull()))
 
 
-def clean_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line counts before and after cleaning, and how many descriptions were filled."""
-    df = lines(raw_lines(spark, data_dir), columns=["line_id", "customer_id", "description"])
-    return (df.agg(F.count(F.lit(1)).alias("rows_before"),
-                   F.count("customer_id").alias("rows_after"),
-                   F.count_if(F.col("description").isNull()).alias("descriptions_filled"))
-            .select("rows_before", "rows_after",
-                    (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-                    "descriptions_filled"))
+def clean_lines_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Saves the cleaned lines; line counts before and after, and how many descriptions were filled.
+
+    The table goes to ``out_dir``, which must not exist yet (default: a new folder under the
+    shared work folder).
+    """
+    raw = raw_lines(spark, data_dir)
+    path = out_dir or new_work_dir(spark, "clean_lines")
+    clean_lines(lines(raw)).write.parquet(path)
+    after = spark.read.parquet(path).count()
+    return (lines(raw, columns=["line_id", "description"])
+            .agg(F.count(F.lit(1)).alias("rows_before"),
+                 F.count_if(F.col("description").isNull()).alias("descriptions_filled"))
+            .select("rows_before", F.lit(after).cast("long").alias("rows_after"),
+                    (F.col("rows_before") - after).alias("rows_removed"), "descriptions_filled"))
 
 
 CLEAN_LINES_AUDIT_SQL = LINES_SQL_PREAMBLE + """

@@ -12,7 +12,14 @@ from tillwise.operators import profiling as P
 from tillwise.operators.cleaning import audit_frame, iqr_filter
 from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines
 from tillwise.plans.lines import clean_lines
-from tillwise.sources.order_lines import LINE_COLUMNS, batch_sales, lines, sales
+from tillwise.sources.order_lines import (
+    LINE_COLUMNS,
+    batch_sales,
+    dedup_lines,
+    lines,
+    sales,
+    typed_lines,
+)
 
 MEASURES = ["quantity", "price", "revenue"]
 BATCH_MEASURES = ["quantity", "price", "revenue", "discount", "shipping_cost"]
@@ -50,9 +57,18 @@ FROM lines
 """
 
 
+def null_pattern(raw: DataFrame) -> DataFrame:
+    """Typed lines, each once, with every text emptied: enough to count nulls, and the
+    deduplicating shuffle carries no text."""
+    typed = typed_lines(raw, LINE_COLUMNS)
+    return dedup_lines(typed.select(*[
+        F.when(F.col(c).isNotNull(), F.lit("")).alias(c) if kind == "string" else F.col(c)
+        for c, kind in typed.dtypes]))
+
+
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, non-null count and numeric flag of each loaded line column."""
-    return P.schema_profile(lines(raw_lines(spark, data_dir)))
+    return P.schema_profile(null_pattern(raw_lines(spark, data_dir)))
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +104,7 @@ def batch_means_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column before cleaning and after (customer required, description filled)."""
-    typed = lines(raw_lines(spark, data_dir))
-    with persisted(typed) as cached:
+    with persisted(null_pattern(raw_lines(spark, data_dir))) as cached:
         return P.missing_report({"raw": cached, "cleaned": clean_lines(cached)})
 
 
