@@ -1,16 +1,10 @@
 """Structured Streaming jobs over arriving invoice-line files.
 
-The feed lands as Parquet files in a folder, in ``exported_at`` order. Every job:
-
-* reads the folder with ``readStream`` and a declared schema;
-* drops repeated deliveries with ``dropDuplicates(line_id, exported_at)`` under a
-  watermark on ``exported_at``. A repeated delivery carries its original
-  ``exported_at``; within the watermark delay it meets its first copy in the
-  state store, after it the watermark drops it as late. Either way it never
-  counts twice, and the state stays bounded by the delay;
-* keeps progress in a checkpoint folder, so a stopped job resumes from the last
-  committed batch; every sink is idempotent, so a batch replayed after a failure
-  writes the same result again.
+The feed lands as Parquet files in a folder. ``start_ingest`` appends each line once to a table,
+however often and however late it is delivered; the other jobs stream that table, so they need
+no memory of the lines they have seen. Every job keeps its progress in a checkpoint folder and
+resumes from the last committed batch. Every sink is idempotent: a batch replayed after a
+failure writes the same result again.
 """
 
 from __future__ import annotations
@@ -39,10 +33,6 @@ RAW_SCHEMA = T.StructType([
     T.StructField("exported_at", T.TimestampNTZType()),
 ])
 
-# Longest gap between a line's first delivery and a repeated one that the
-# state store remembers; later repeats are dropped by the watermark.
-DEFAULT_REDELIVERY_DELAY = "60 days"
-
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Raw invoice lines arriving as Parquet files in ``landing_dir``."""
@@ -50,16 +40,11 @@ def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
             .parquet(landing_dir))
 
 
-def deduplicated(stream: DataFrame, delay: str = DEFAULT_REDELIVERY_DELAY) -> DataFrame:
-    """Each ``line_id`` once, however often it is delivered.
-
-    Watermarks need a zoned timestamp, so the zone-less ``exported_at`` is read
-    in the session zone for event time only; copies share ``exported_at``, and a
-    daylight-saving hour is negligible against the redelivery delay.
-    """
-    return (stream.withColumn("_event_time", F.col("exported_at").cast("timestamp"))
-            .withWatermark("_event_time", delay)
-            .dropDuplicates(["line_id", "_event_time"]).drop("_event_time"))
+def ingested_stream(spark: SparkSession, table_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Typed lines, each once, as ``start_ingest`` appends them to ``table_dir``."""
+    schema = typed_lines(spark.createDataFrame([], RAW_SCHEMA), LINE_COLUMNS).schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(table_dir).select(*LINE_COLUMNS))
 
 
 def _run(writer, trigger: str) -> StreamingQuery:
@@ -69,34 +54,37 @@ def _run(writer, trigger: str) -> StreamingQuery:
 
 
 def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                 trigger: str = "available_now",
-                 delay: str = DEFAULT_REDELIVERY_DELAY) -> StreamingQuery:
+                 trigger: str = "available_now") -> StreamingQuery:
     """Appends typed lines to a Parquet table partitioned by export month, each line once.
 
-    Each micro-batch keeps only lines absent from the table: the anti-join reads
-    just the export months present in the batch (a repeated delivery shares its
-    original's export month), so a replayed batch appends nothing new.
+    Each micro-batch keeps only lines absent from the table. A repeated delivery carries its
+    original's export time, so the anti-join reads the line ids of just the months and the
+    span of export times in the batch; a replayed batch appends nothing new.
     """
-    typed = typed_lines(deduplicated(stream, delay), LINE_COLUMNS).withColumn(
+    typed = typed_lines(stream, LINE_COLUMNS).withColumn(
         "export_month", F.date_format("exported_at", "yyyy-MM"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.dropDuplicates(["line_id"]).persist()
         try:
-            months = [r[0] for r in batch.select("export_month").distinct().collect()]
-            if not months:
+            spans = batch.groupBy("export_month").agg(
+                F.min("exported_at").alias("first"), F.max("exported_at").alias("last")).collect()
+            if not spans:
                 return
+            exported = F.col("exported_at").between(min(s["first"] for s in spans),
+                                                    max(s["last"] for s in spans))
             fresh = batch
             try:
                 existing = (spark.read.parquet(table_dir)
-                            .where(F.col("export_month").isin(months)).select("line_id"))
+                            .where(F.col("export_month").isin([s["export_month"] for s in spans]) & exported)
+                            .select("line_id"))
                 fresh = batch.join(existing, "line_id", "left_anti")
             except Exception as err:  # the table does not exist before the first batch
                 if "PATH_NOT_FOUND" not in str(err):
                     raise
-            (fresh.select(*LINE_COLUMNS, "export_month").write.mode("append")
-             .partitionBy("export_month").parquet(table_dir))
+            (fresh.hint("rebalance", "export_month").sortWithinPartitions("export_month", "exported_at")
+             .write.mode("append").partitionBy("export_month").parquet(table_dir))
         finally:
             batch.unpersist()
 
@@ -111,17 +99,14 @@ def _overwrite_sink(table_dir: str):
     return write
 
 
-def start_monthly_revenue(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                          trigger: str = "available_now",
-                          delay: str = DEFAULT_REDELIVERY_DELAY) -> StreamingQuery:
+def start_monthly_revenue(lines: DataFrame, table_dir: str, checkpoint_dir: str,
+                          trigger: str = "available_now") -> StreamingQuery:
     """Keeps sales revenue per invoice month current; a late line updates its own month.
 
-    Months form a small key set, so the aggregate runs in complete mode and each
-    batch rewrites the whole (small) result table.
+    ``lines`` is an ``ingested_stream``. Months form a small key set, so the aggregate runs in
+    complete mode and each batch rewrites the whole (small) result table.
     """
-    sales = typed_lines(deduplicated(stream, delay).where(is_sale()),
-                        ["line_id", "invoice_ts", "revenue"])
-    agg = (sales.where(F.col("invoice_ts").isNotNull())
+    agg = (lines.where(is_sale() & F.col("invoice_ts").isNotNull())
            .groupBy(month_key("invoice_ts").alias("month"))
            .agg(F.sum("revenue").alias("total_revenue")))
     writer = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(table_dir))
@@ -129,13 +114,11 @@ def start_monthly_revenue(stream: DataFrame, table_dir: str, checkpoint_dir: str
     return _run(writer, trigger)
 
 
-def start_country_revenue(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                          trigger: str = "available_now",
-                          delay: str = DEFAULT_REDELIVERY_DELAY) -> StreamingQuery:
-    """Keeps revenue, mean and line count per country current (complete mode)."""
-    sales = typed_lines(deduplicated(stream, delay).where(is_sale()),
-                        ["line_id", "country", "revenue"])
-    agg = (sales.where(F.col("country").isNotNull()).groupBy("country")
+def start_country_revenue(lines: DataFrame, table_dir: str, checkpoint_dir: str,
+                          trigger: str = "available_now") -> StreamingQuery:
+    """Keeps revenue, mean and line count per country of an ``ingested_stream`` current
+    (complete mode)."""
+    agg = (lines.where(is_sale() & F.col("country").isNotNull()).groupBy("country")
            .agg(F.sum("revenue").alias("total_revenue"), F.avg("revenue").alias("avg_revenue"),
                 F.count(F.lit(1)).alias("lines")))
     writer = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(table_dir))
@@ -143,130 +126,39 @@ def start_country_revenue(stream: DataFrame, table_dir: str, checkpoint_dir: str
     return _run(writer, trigger)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
-def customer_state_writer(state_dir: str, buckets: int = 64, invoice_window_months: int = 3):
-    """The micro-batch function of ``start_customer_rfm``: merges one batch of sales
-    lines (customer_id, invoice, invoice_ts, revenue, export_month) into the state
-    tables under ``state_dir``. Calling it again with the same batch id changes nothing.
-    """
-    pairs_dir, cust_dir = f"{state_dir}/invoices", f"{state_dir}/customers"
-
+def invoice_state_writer(state_dir: str):
+    """The micro-batch function of ``start_customer_rfm``: stores what one batch of sales lines
+    (customer_id, invoice, invoice_ts, revenue) adds to each customer's invoices. Calling it
+    again with the same batch id replaces the same folder with the same rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            seen = (batch.where(F.col("invoice").isNotNull())
-                    .groupBy("customer_id", "invoice")
-                    .agg(F.min("export_month").alias("export_month")))
-            months = sorted({r[0] for r in seen.select("export_month").distinct().collect()})
-            old_pairs = _read_or_none(spark, pairs_dir)
-            new_pairs = seen
-            if old_pairs is not None and months:
-                lo = (F.add_months(F.to_date(F.lit(months[0] + "-01")),
-                                   -invoice_window_months))
-                earlier = (old_pairs.where((F.col("export_month") >= F.date_format(lo, "yyyy-MM"))
-                                           & (F.col("batch_id") < batch_id))
-                           .select("customer_id", "invoice"))
-                new_pairs = seen.join(earlier, ["customer_id", "invoice"], "left_anti")
-            new_pairs = new_pairs.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-            if old_pairs is not None:
-                # A replay of this batch re-derives the same pairs: store them once.
-                already = old_pairs.where(F.col("batch_id") == batch_id).limit(1).count()
-            else:
-                already = 0
-            if not already:
-                (new_pairs.write.mode("append").partitionBy("export_month")
-                 .parquet(pairs_dir))
-            delta = (batch.groupBy("customer_id")
-                     .agg(F.max("invoice_ts").alias("d_last_ts"),
-                          F.sum("revenue").alias("d_monetary"),
-                          F.count("revenue").alias("d_priced"))
-                     .join(new_pairs.groupBy("customer_id")
-                           .agg(F.count(F.lit(1)).alias("d_invoices")), "customer_id", "left")
-                     .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-                                 .cast("int")))
-            touched = [r[0] for r in delta.select("bucket").distinct().collect()]
-            old = _read_or_none(spark, cust_dir)
-            cols = ["customer_id", "last_ts", "frequency", "monetary", "priced", "applied_batch",
-                    "bucket"]
-            if old is None:
-                base = delta.select("customer_id", "bucket").limit(0).select(
-                    "customer_id", F.lit(None).cast("timestamp_ntz").alias("last_ts"),
-                    F.lit(0).cast("long").alias("frequency"),
-                    F.lit(None).cast("double").alias("monetary"),
-                    F.lit(0).cast("long").alias("priced"),
-                    F.lit(-1).cast("long").alias("applied_batch"), "bucket")
-            else:
-                base = old.where(F.col("bucket").isin(touched)).select(*cols)
-            merged = base.join(delta.drop("bucket"), "customer_id", "full_outer")
-            fresh = F.coalesce(F.col("applied_batch"), F.lit(-1)) < batch_id
-            merged = merged.select(
-                "customer_id",
-                F.when(fresh, F.greatest("last_ts", "d_last_ts")).otherwise(F.col("last_ts"))
-                .alias("last_ts"),
-                (F.coalesce("frequency", F.lit(0))
-                 + F.when(fresh, F.coalesce("d_invoices", F.lit(0))).otherwise(0))
-                .cast("long").alias("frequency"),
-                F.when(fresh & F.col("d_monetary").isNotNull(),
-                       F.coalesce("monetary", F.lit(0.0)) + F.col("d_monetary"))
-                .otherwise(F.col("monetary")).alias("monetary"),
-                (F.coalesce("priced", F.lit(0))
-                 + F.when(fresh, F.coalesce("d_priced", F.lit(0))).otherwise(0))
-                .cast("long").alias("priced"),
-                F.when(F.col("d_last_ts").isNotNull() | F.col("d_priced").isNotNull(),
-                       F.lit(batch_id)).otherwise(F.col("applied_batch"))
-                .cast("long").alias("applied_batch"),
-                F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("bucket"))
-            # Materialise before overwriting the partitions it was read from.
-            merged = merged.checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(cust_dir))
-        finally:
-            batch.unpersist()
-
+        (batch.groupBy("customer_id", "invoice")
+         .agg(F.max("invoice_ts").alias("last_ts"), F.sum("revenue").alias("revenue"))
+         .write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}"))
     return write
 
 
-def start_customer_rfm(stream: DataFrame, state_dir: str, checkpoint_dir: str,
-                       trigger: str = "available_now", buckets: int = 64,
-                       invoice_window_months: int = 3,
-                       delay: str = DEFAULT_REDELIVERY_DELAY) -> StreamingQuery:
-    """Keeps per-customer state (latest sale time, distinct invoices, revenue) across
-    batches in two tables under ``state_dir``:
-
-    * ``invoices``: each (customer, invoice) pair once, appended when first seen and
-      partitioned by the export month of that sighting. An invoice's lines are
-      exported within weeks, so a batch checks only the last
-      ``invoice_window_months`` months for earlier sightings.
-    * ``customers``: one row of O(1) numbers per customer, hash-bucketed; a batch
-      rewrites only the buckets it touches (dynamic partition overwrite). Each row
-      records the last batch applied to it, so a replayed batch never adds twice.
+def start_customer_rfm(lines: DataFrame, state_dir: str, checkpoint_dir: str,
+                       trigger: str = "available_now") -> StreamingQuery:
+    """Keeps latest sale time and revenue per customer and invoice of an ``ingested_stream``.
 
-    No customer's invoices are ever gathered in one task or one state row: the
-    largest account costs the same per row as the smallest.
+    A batch only writes its own totals, so it costs what it brings, not what is stored, and
+    an invoice may go on at any later time: ``customer_rfm_view`` adds up its parts.
     """
-    sales = (typed_lines(deduplicated(stream, delay).where(is_sale()),
-                         ["line_id", "customer_id", "invoice", "invoice_ts", "revenue",
-                          "exported_at"])
-             .withColumn("export_month", F.date_format("exported_at", "yyyy-MM")))
-    write = customer_state_writer(state_dir, buckets, invoice_window_months)
-    writer = (sales.writeStream.foreachBatch(write)
+    sales = lines.where(is_sale()).select("customer_id", "invoice", "invoice_ts", "revenue")
+    writer = (sales.writeStream.foreachBatch(invoice_state_writer(state_dir))
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
 
 
 def customer_rfm_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Recency (whole days to the latest sale overall + 1 day), frequency and monetary
-    value per customer from the streamed state tables."""
-    state = spark.read.parquet(f"{state_dir}/customers")
+    value per customer from the streamed state."""
+    state = spark.read.parquet(state_dir)
     snapshot = state.agg(F.max("last_ts") + F.expr("INTERVAL 1 DAY")).scalar()
-    return state.select("customer_id", elapsed_days("last_ts", snapshot).alias("recency"),
-                        "frequency", "monetary")
+    invoices = state.groupBy("customer_id", "invoice").agg(
+        F.max("last_ts").alias("last_ts"), F.sum("revenue").alias("revenue"))
+    return (invoices.groupBy("customer_id")
+            .agg(F.max("last_ts").alias("last_ts"), F.count("invoice").alias("frequency"),
+                 F.sum("revenue").alias("monetary"))
+            .select("customer_id", elapsed_days("last_ts", snapshot).alias("recency"),
+                    "frequency", "monetary"))
