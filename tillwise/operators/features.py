@@ -33,26 +33,10 @@ def label_codes(df: DataFrame, col: str, code: str = "code") -> DataFrame:
         code, (F.row_number().over(Window.orderBy(F.col(col).cast("binary"))) - 1).cast("int"))
 
 
-LOOKUP_LIMIT = 10_000  # code tables up to this many rows become literal maps
-
-
-def lookup(df: DataFrame, table: DataFrame, key: str, value: str,
-           limit: int = LOOKUP_LIMIT) -> DataFrame:
-    """Adds ``value`` from a key-unique ``table`` by ``key`` (null when absent).
-
-    The table's size is checked: up to ``limit`` rows it becomes a literal map
-    evaluated inside the scan's stage (no join, no shuffle of ``df``); beyond
-    that a left join is planned and adaptive execution picks its strategy.
-    """
-    head = table.select(key, value).limit(limit + 1).collect()
-    if len(head) <= limit:
-        pairs = [x for r in head if r[0] is not None for x in (F.lit(r[0]), F.lit(r[1]))]
-        mapping = F.create_map(*pairs) if pairs else None
-        looked = (F.try_element_at(mapping, F.col(key)) if mapping is not None
-                  else F.lit(None))
-        dtype = dict(table.dtypes)[value]
-        return df.withColumn(value, looked.cast(dtype))
-    return df.join(table.select(key, value), key, "left")
+def lookup(df: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
+    """Adds ``value`` from a key-unique ``table`` by ``key`` (null when absent)."""
+    df = df.drop(value)
+    return df.join(table.select(key, value), key, "left").select(*df.columns, value)
 
 
 def with_label_code(df: DataFrame, col: str, code: str) -> DataFrame:

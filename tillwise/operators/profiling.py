@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,19 +148,19 @@ def histograms(df: DataFrame, series: dict[str, tuple[str, int]]) -> DataFrame:
         bounds[name] = (lo, hi, bins)
         picks.append(F.when(F.col(c).isNotNull(), F.struct(
             F.lit(name).alias("series"), _bin_expr(F.col(c), lo, hi, bins).alias("bin"))))
-    counts = {}
-    if picks:
-        for r in (df.select(F.explode(F.array(*picks)).alias("b")).where(F.col("b").isNotNull())
-                  .groupBy("b.series", "b.bin").count().collect()):
-            counts[(r["series"], r["bin"])] = r["count"]
-    rows = []
-    for name, (lo, hi, bins) in bounds.items():
-        width = (hi - lo) / bins
-        for b in range(1, bins + 1):
-            low = lo + (b - 1) * width
-            high = hi if b == bins else lo + b * width
-            rows.append((name, b, low, high, counts.get((name, b), 0)))
-    return spark.createDataFrame(rows, "series string, bin int, low double, high double, count bigint")
+    schema = "series string, lo double, hi double, bins int"
+    every = spark.createDataFrame([(name, *b) for name, b in bounds.items()], schema).select(
+        "*", F.explode(F.sequence(F.lit(1), "bins")).alias("bin"))
+    width = (F.col("hi") - F.col("lo")) / F.col("bins")
+    bins = every.select(
+        "series", "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("low"),
+        F.when(F.col("bin") == F.col("bins"), F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("high"))
+    if not picks:
+        return bins.withColumn("count", F.lit(0).cast("long"))
+    counts = (df.select(F.explode(F.array(*picks)).alias("b")).where(F.col("b").isNotNull())
+              .groupBy("b.series", "b.bin").count())
+    return bins.join(counts, ["series", "bin"], "left").select(
+        "series", "bin", "low", "high", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
 def auto_bins(n: int, lo: float, hi: float, iqr: float) -> int:
@@ -176,45 +178,41 @@ def auto_bins(n: int, lo: float, hi: float, iqr: float) -> int:
 def kde(df: DataFrame, series: dict[str, str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid with Scott's bandwidth.
 
-    The sum over data points runs as a distributed aggregate: each value adds its
-    kernel to every grid point, and partial sums combine map-side.
+    Each task adds up the kernels of its values and emits one row per grid point.
     """
     spark = df.sparkSession
     stats = df.agg(*[e for name, c in series.items() for e in (
         F.count(c).alias(f"n_{name}"), F.min(c).alias(f"lo_{name}"), F.max(c).alias(f"hi_{name}"),
         F.stddev_samp(c).alias(f"s_{name}"))]).first()
     grids = {}
-    parts = []
     for name, c in series.items():
-        n, lo, hi, s = (stats[f"n_{name}"], stats[f"lo_{name}"], stats[f"hi_{name}"],
-                        stats[f"s_{name}"])
-        if not n or s is None or s == 0:
-            continue
-        h = s * n ** (-0.2)
-        grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-        grids[name] = (grid, n, h)
-        g = F.array(*[F.lit(v) for v in grid])
-        parts.append(F.when(F.col(c).isNotNull(), F.struct(
-            F.lit(name).alias("series"), F.transform(g, _kernel(c, h)).alias("k"))))
-    out = []
-    if parts:
-        sums = (df.select(F.explode(F.array(*parts)).alias("p")).where(F.col("p").isNotNull())
-                .select("p.series", F.posexplode("p.k").alias("i", "k"))
-                .groupBy("series", "i").agg(F.sum("k").alias("k")).collect())
-        acc = {(r["series"], r["i"]): r["k"] for r in sums}
-        for name, (grid, n, h) in grids.items():
-            norm = n * h * math.sqrt(2 * math.pi)
-            for i, x in enumerate(grid):
-                out.append((name, i + 1, x, acc.get((name, i), 0.0) / norm))
+        n, lo, hi, s = (stats[f"{x}_{name}"] for x in ("n", "lo", "hi", "s"))
+        if n and s:
+            grids[name] = (c, np.array([lo + (hi - lo) * i / (points - 1) for i in range(points)]),
+                           n, s * n ** (-0.2))
+
+    def partial(batches):
+        sums = {name: np.zeros(points) for name in grids}
+        for batch in batches:
+            for name, (c, grid, _, h) in grids.items():
+                values = batch[c].dropna().to_numpy(dtype=float)
+                for at in range(0, len(values), 4096):
+                    z = (grid[:, None] - values[None, at:at + 4096]) / h
+                    sums[name] += np.exp(-z * z / 2).sum(axis=1)
+        for name, total in sums.items():
+            yield pd.DataFrame({"series": name, "i": np.arange(points), "k": total})
+
+    sums = {}
+    if grids:
+        columns = sorted({c for c, *_ in grids.values()})
+        sums = {(r["series"], r["i"]): r["k"] for r in (
+            df.select(*columns).mapInPandas(partial, "series string, i int, k double")
+            .groupBy("series", "i").agg(F.sum("k").alias("k")).collect())}
+    out = [(name, i + 1, float(x), sums[name, i] / (n * h * math.sqrt(2 * math.pi)))
+           for name, (_, grid, n, h) in grids.items() for i, x in enumerate(grid)]
     return spark.createDataFrame(out, "series string, point int, x double, density double")
 
 
-def _kernel(c: str, h: float):
-    """Gaussian kernel of grid point ``gx`` around the row's value of ``c``."""
-    def k(gx):
-        return F.exp(-F.pow((gx - F.col(c)) / F.lit(h), 2) / 2)
-    return k
-
 
 def correlations(df: DataFrame, cols: list[str], unit_diagonal: bool = False) -> list[dict]:
     """Pearson r and pair counts over pairwise-complete rows, for every ordered pair.

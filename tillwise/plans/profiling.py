@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import profiling as P
 from tillwise.operators.cleaning import audit_frame, iqr_filter
+from tillwise.operators.quantiles import quantiles
 from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines
 from tillwise.plans.lines import clean_lines
 from tillwise.sources.order_lines import (
@@ -95,6 +97,32 @@ DESCRIBE_MEASURES_SQL = _describe_sql(
     "lines", ["quantity", "price", "revenue", "discount", "shipping_cost", "customer_id"])
 
 
+def describe_invoice_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean (whole seconds), first, quartiles and last of all lines' invoice times."""
+    since = F.expr("cast(cast(invoice_ts - timestamp_ntz'1970-01-01' as interval second) as decimal(20, 6))")
+    times = lines(raw_lines(spark, data_dir), columns=["line_id", "invoice_ts"]).select(
+        (since * 1_000_000).cast("long").alias("micros")).checkpoint(eager=True)
+    found = quantiles(times, ["micros"], [0.25, 0.5, 0.75])["micros"]
+    total = times.agg(F.sum(F.col("micros").cast("decimal(20, 0)"))).first()[0]
+
+    def time(micros: float | None) -> datetime | None:
+        return None if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=int(micros))
+
+    mean = None if total is None else int(total) // found["count"] // 1_000_000 * 1_000_000
+    return spark.createDataFrame(
+        [(found["count"], time(mean), time(found["min"]), *[time(found["q"][p]) for p in (0.25, 0.5, 0.75)],
+          time(found["max"]))],
+        "count bigint, mean timestamp_ntz, min timestamp_ntz, p25 timestamp_ntz, p50 timestamp_ntz, "
+        "p75 timestamp_ntz, max timestamp_ntz")
+
+
+DESCRIBE_INVOICE_TIMES_SQL = LINES_SQL_PREAMBLE + """
+SELECT count(invoice_ts) AS count,
+  make_timestamp(CAST(floor(sum(epoch_us(invoice_ts)) / count(invoice_ts) / 1000000) AS BIGINT) * 1000000) AS mean,
+  min(invoice_ts) AS min, quantile_cont(invoice_ts, 0.25) AS p25, quantile_cont(invoice_ts, 0.5) AS p50,
+  quantile_cont(invoice_ts, 0.75) AS p75, max(invoice_ts) AS max FROM lines"""
+
+
 def batch_means_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five measures of batch sales with averaged-percentile quartiles."""
     df = batch_sales(raw_lines(spark, data_dir), columns=["line_id"] + BATCH_MEASURES)
@@ -154,10 +182,9 @@ WHERE p1.price BETWEEN f2.q1 - 1.5 * (f2.q3 - f2.q1) AND f2.q3 + 1.5 * (f2.q3 -
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin histograms of sales quantity, price and revenue, and a 50-bin price histogram."""
-    df = sales(raw_lines(spark, data_dir), columns=["line_id"] + MEASURES)
-    with persisted(df) as cached:
-        return P.histograms(cached, {"quantity": ("quantity", 30), "price": ("price", 30),
-                                     "revenue": ("revenue", 30), "price_50": ("price", 50)})
+    df = sales(raw_lines(spark, data_dir), columns=["line_id"] + MEASURES).checkpoint(eager=True)
+    return P.histograms(df, {"quantity": ("quantity", 30), "price": ("price", 30),
+                             "revenue": ("revenue", 30), "price_50": ("price", 50)})
 
 
 def revenue_normal_overlay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillwise.operators.profiling import auto_bins, histograms, kde
 from tillwise.operators.quantiles import quantiles
 from tillwise.plans.common import raw_lines
 from tillwise.plans.features import invoice_features_frame
+from tillwise.session import new_work_dir
 from tillwise.sources.order_lines import batch_sales
 
 ORDER_VALUE_X = ["total_quantity", "avg_price", "unique_products", "weekday", "hour", "month",
@@ -22,24 +23,27 @@ ORDER_VALUE_X = ["total_quantity", "avg_price", "unique_products", "weekday", "h
 BATCH_X = ["quantity", "price", "discount", "shipping_cost"]
 
 
-def invoice_split(raw: DataFrame, seed: int = 63) -> DataFrame:
+def invoice_split(raw: DataFrame, seed: int = 63, out_dir: str | None = None) -> DataFrame:
     """Invoice features with a repeatable split: exactly ceil(0.2 n) invoices to test.
 
-    Checkpointed, so the fit, the residual passes and the predictions all see
-    one materialised split.
+    Saved as a table in ``out_dir`` (default: a new folder under the shared work folder), which
+    the fit, the residual passes and the predictions all read.
     """
-    return exact_split(invoice_features_frame(raw), "invoice", 0.2, seed).checkpoint(eager=True)
+    path = out_dir or new_work_dir(raw.sparkSession, "invoice_split")
+    exact_split(invoice_features_frame(raw), "invoice", 0.2, seed).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
 
 
-def _order_value_fit(spark: SparkSession, data_dir: str):
-    split = invoice_split(raw_lines(spark, data_dir))
+def _order_value_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    split = invoice_split(raw_lines(spark, data_dir), out_dir=out_dir)
     train = split.where(F.col("split") == "train")
     return split, train, RG.fit_ols(train, "log_revenue", ORDER_VALUE_X)
 
 
-def order_value_ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """OLS coefficients of log invoice value on seven invoice features (training invoices)."""
-    _, _, fit = _order_value_fit(spark, data_dir)
+def order_value_ols_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """OLS coefficients of log invoice value on seven invoice features (training invoices).
+    Saves the invoices with their split in ``out_dir``."""
+    _, _, fit = _order_value_fit(spark, data_dir, out_dir)
     return spark.createDataFrame(
         RG.coefficient_rows(fit, ["const"] + ORDER_VALUE_X),
         "term string, estimate double, std_error double, t_value double, p_value double, "

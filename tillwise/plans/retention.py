@@ -14,8 +14,8 @@ FEATURES = ["recency", "frequency", "total_revenue", "avg_revenue", "total_quant
             "avg_quantity", "country_code"]
 
 
-def scores_frame(raw: DataFrame, seed: int = 10) -> DataFrame:
-    """Every retention customer's split, label, probability of returning and prediction.
+def fitted(raw: DataFrame, seed: int = 10):
+    """Scaled retention customers, the classifier and the scaling range of each feature.
 
     Features are min-max scaled with bounds fitted on training rows only and
     applied unclipped to test rows; the classifier is fitted on training rows.
@@ -27,6 +27,12 @@ def scores_frame(raw: DataFrame, seed: int = 10) -> DataFrame:
                                        *[F.col(c).cast("double").alias(c) for c in FEATURES]),
                           params)
     model = C.fit_logistic(scaled.where(F.col("split") == "train"), FEATURES, "returned")
+    return scaled, model, params
+
+
+def scores_frame(raw: DataFrame, seed: int = 10) -> DataFrame:
+    """Every retention customer's split, label, probability of returning and prediction."""
+    scaled, model, _ = fitted(raw, seed)
     scored = C.score_logistic(model, scaled, FEATURES)
     return scored.select("customer_id", "split", F.col("returned").cast("int"), "probability",
                          F.col("predicted").cast("int"))
@@ -37,6 +43,17 @@ def retention_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_frame(raw_lines(spark, data_dir))
 
 
+def retention_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and weights of the retention classifier on its scaled features, with the range
+    of each feature over training customers."""
+    _, model, params = fitted(raw_lines(spark, data_dir))
+    ranges = [[None if v is None else float(v) for v in params[c]] for c in FEATURES]
+    return spark.createDataFrame(
+        [("intercept", float(model.intercept), None, None)]
+        + [(c, float(w), lo, hi) for c, w, (lo, hi) in zip(FEATURES, model.coefficients, ranges)],
+        "term string, weight double, train_min double, train_max double")
+
+
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return (scores_frame(raw_lines(spark, data_dir)).where(F.col("split") == "test")
             .checkpoint(eager=True))

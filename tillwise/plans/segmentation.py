@@ -147,6 +147,15 @@ def batch_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(report)
 
 
+def batch_cluster_report_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R-squared, pseudo F, expected R-squared and cubic clustering criterion of the batch
+    report's clustering as a whole."""
+    clusters = batch_clusters_frame(raw_lines(spark, data_dir)).checkpoint(eager=True)
+    return spark.createDataFrame(
+        [S.clustering_figures(clusters, RFM)],
+        "customers bigint, clusters int, r_squared double, pseudo_f double, expected_r_squared double, ccc double")
+
+
 def batch_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
                      ) -> DataFrame:
     """Runs the batch report end to end and saves its three tables into ``out_dir``
