@@ -106,6 +106,19 @@ def test_repeated_lines(docs, rows, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_one_more_word_each_are_near_copies(spark):
+    pairs = [("alpha one two three four five six seven eight", "one two three four five six seven eight omega"),
+             ("one2 two2 three2 four2 five2 six2 seven2 eight2", "one2 two2 three2 five2 four2 six2 seven2 eight2")]
+    for n in range(4, 16):  # every place of the word that only one of the lines has
+        for i in range(n + 1):
+            for j in range(n + 1):
+                words = [f"w{n}.{i}.{j}.{k}" for k in range(n)]
+                pairs.append((" ".join([*words[:i], "more", *words[i:]]), " ".join([*words[:j], "other", *words[j:]])))
+    first, second = ("\n".join(lines) for lines in zip(*pairs, strict=True))
+    found = _by_id(without_repeated_lines(spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")))
+    assert found[1]["text"] == first and found[2]["text"] == ""
+
+
 @pytest.mark.parametrize("shard_words", [20_000_000, 700])
 def test_source_mixing(docs, rows, empty, shard_words):
     sizes: dict = {}

@@ -17,6 +17,8 @@ from tillwise.llm.tables import kept, parted
 
 SPACES = r"[\x20\x09-\x0D]+"
 EDGE_WORDS = 4
+# From this length on, the moved words between two edits are at least EDGE_WORDS.
+INNER_WORDS = 3 * EDGE_WORDS - 1
 _CHUNK = 64
 
 
@@ -86,9 +88,18 @@ def _normal(line: Column) -> Column:
     return F.trim(F.when(line.rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace(line, SPACES, " ")).otherwise(line))
 
 
-def _edges(line: Column) -> Column:
-    """Hashes of a line's first and of its last words."""
-    return F.array(*[F.xxhash64(F.lit(words), F.substring_index(line, " ", words)) for words in (EDGE_WORDS, -EDGE_WORDS)])
+def _edges(line: Column, n_words: Column) -> Column:
+    """Hashes of a line's first and of its last words, then, if it has ``INNER_WORDS`` or more, of
+    the words that begin with its fourth and with its fifth.
+
+    Of two near copies of one length that share neither end, one has a word more among the first
+    and the other among the last. What lies between is moved by one word, so the words from the
+    fifth on in one are those from the fourth on in the other.
+    """
+    ends = F.array(*[F.xxhash64(F.lit(words), F.substring_index(line, " ", words)) for words in (EDGE_WORDS, -EDGE_WORDS)])
+    inner = F.array(*[F.xxhash64(F.lit(0), F.substring_index(F.substring_index(line, " ", upto), " ", -EDGE_WORDS))
+                      for upto in (2 * EDGE_WORDS - 1, 2 * EDGE_WORDS)])
+    return F.when(n_words >= INNER_WORDS, F.concat(ends, inner)).otherwise(ends)
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -108,7 +119,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     lines = kept(each.withColumn("n_words", n_words).select(
         "doc_id", "line_no", F.xxhash64("line").alias("key"), F.hash("line").alias("check"), "n_words",
-        F.when(F.col("n_words") >= min_words, _edges(F.col("line"))).alias("edges")), "lines")
+        F.when(F.col("n_words") >= min_words, _edges(F.col("line"), F.col("n_words"))).alias("edges")), "lines")
     place = F.struct("doc_id", "line_no")
     maybe, single = parted(lines, ["key"], _shared(lines, "key"))
     first = kept(maybe.groupBy("key", "check").agg(
@@ -116,16 +127,17 @@ def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     repeated = first.where("copies > 1").select("key", "check", F.struct("first.doc_id", "first.line_no").alias("first"))
     copies = maybe.join(repeated, ["key", "check"]).where(place > F.col("first")).select("doc_id", "line_no")
 
-    # One edited word leaves the first or the last words of a longer line as they are, so a line
-    # that shares neither with a line of about its length has no near copy.
+    # Near copies of INNER_WORDS or more share their first, their last or their moved inner words, so
+    # a line that shares none of them with a line of about its length has no near copy.
     long = first.select("first.*").union(single.select("doc_id", "line_no", "n_words", "edges")).where(
         F.col("n_words") >= min_words)
-    # Each edge goes with both lengths that near copies may share.
-    edges = long.select("doc_id", "line_no", F.explode(F.flatten(F.transform("edges", lambda edge: F.array(
-        F.xxhash64(edge, "n_words"), F.xxhash64(edge, F.col("n_words") + 1))))).alias("edge"))
+    # First and last words go with both lengths that near copies may share, inner words with their own.
+    edges = long.select("doc_id", "line_no", F.explode(F.concat(
+        F.transform("edges", lambda edge: F.xxhash64(edge, "n_words")),
+        F.transform(F.slice("edges", 1, 2), lambda edge: F.xxhash64(edge, F.col("n_words") + 1)))).alias("edge"))
     shared = _shared(edges, "edge")
     likely = kept(parted(edges, ["edge"], shared)[0].join(shared, "edge", "left_semi").select("doc_id", "line_no").union(
-        long.where(F.col("n_words") < 2 * EDGE_WORDS).select("doc_id", "line_no")).distinct(), "likely")
+        long.where(F.col("n_words") < INNER_WORDS).select("doc_id", "line_no")).distinct(), "likely")
     near = kept(parted(each, ["doc_id", "line_no"], likely)[0].join(likely, ["doc_id", "line_no"], "left_semi").select(
         "doc_id", "line_no", F.split("line", " ").alias("words")), "likely-lines")
     variants = kept(near.select("doc_id", "line_no", F.explode(deletion_keys(F.col("words"))).alias("variant")),
