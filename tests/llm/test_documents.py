@@ -243,3 +243,14 @@ def test_benchmark_passages(spark, docs, empty):
     texts = dict(rows)
     assert all(texts[r["doc_id"]][r["start"]:r["stop"]] == items[r["item_id"]] and r["edits"] == 0 for r in found if r["doc_id"] < 20)
     assert benchmark_passages(empty, bench).count() == 0 and benchmark_passages(frame, bench.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_match_whole_words(spark):
+    texts = {1: "He said: the Cat, sat! Then the cat sat.", 2: "the cats at", 3: "bathe cat sat", 4: "thecat sat", 5: "the cat",
+             6: "sat", 7: "é Été 42", 8: None, 9: "the cat sit"}
+    items = [(1, "The cat sat"), (2, "the cat sat?"), (3, "été"), (4, "42"), (5, "?!"), (6, "a a")]
+    frame = spark.createDataFrame([*texts.items(), (10, "a a a a")], "doc_id long, text string").coalesce(1)
+    found = benchmark_passages(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (1, 1, 9, 21, 0), (1, 1, 28, 39, 0), (1, 2, 9, 21, 0), (1, 2, 28, 39, 0), (7, 3, 2, 5, 0), (7, 4, 6, 8, 0),
+        (10, 6, 0, 3, 0), (10, 6, 4, 7, 0)]

@@ -3,13 +3,15 @@
 A passage that holds an item with few edits shares many q-grams with it, and all of them lie
 close to one diagonal (place in the document less place in the item). Hits are counted in
 overlapping diagonal bands. Bands with fewer hits than the edit budget leaves possible are
-dropped without a look at the text; the others are aligned inside their band.
+dropped without a look at the text; the others are aligned inside their band. Items too short for
+that are looked up word for word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,15 @@ def _folded(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return out, place, upto
 
 
+def _worded(letters: np.ndarray, place: np.ndarray, upto: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter as a number that also tells whether a word begins with it, and whether one does."""
+    begins = np.ones(len(letters), bool)
+    begins[1:] = np.diff(place) > 1
+    begins[upto[upto < len(letters)]] = True
+    # Neither byte is ever zero, so runs of these numbers compare as byte strings.
+    return letters.astype("<u2") + np.where(begins, 512, 256).astype("<u2"), begins
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """Every run of eight bytes, read as one integer."""
     n = max(len(data) - Q + 1, 0)
@@ -77,9 +88,18 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str], edit_rate: float, min_letters: int):
         data, at = raw_bytes(pa.array(texts, pa.string()))
-        letters, _, upto = _folded(data, at)
+        letters, place, upto = _folded(data, at)
         items = [(i, letters[a:b]) for i, a, b in zip(ids, upto[:-1], upto[1:], strict=True) if b - a >= max(min_letters, Q)]
         self.ids = [i for i, _ in items]
+        # Shorter items by length: their sorted words and their places in ``ids``, after all others.
+        worded, _ = _worded(letters, place, upto)
+        short: dict[int, list[tuple[bytes, int]]] = {}
+        for i, a, b in zip(ids, upto[:-1].tolist(), upto[1:].tolist(), strict=True):
+            if 0 < b - a < max(min_letters, Q):
+                short.setdefault(b - a, []).append((worded[a:b].tobytes(), len(self.ids)))
+                self.ids.append(i)
+        self.short = {n: (np.array([w for w, _ in sorted(x)], f"S{2 * n}"), np.array([i for _, i in sorted(x)]))
+                      for n, x in short.items()}
         self.items = [x for _, x in items]
         self.length = np.array([len(x) for x in self.items], np.int64)
         # With more edits than this an item need not share a single q-gram.
@@ -136,6 +156,31 @@ class ItemIndex:
             for start, stop, edits in found:
                 yield text, item, start, stop, edits
 
+    def exact(self, letters: np.ndarray, place: np.ndarray, upto: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Like ``matches``, for the short items: whole words without an edit."""
+        if not self.short or not len(letters):
+            return
+        worded, begins = _worded(letters, place, upto)
+        first = np.flatnonzero(begins)
+        of = np.searchsorted(upto, first, "right") - 1
+        ends = np.append(begins, True)
+        for length, (words, items) in self.short.items():
+            fits = first + length <= upto[of + 1]
+            at, text = first[fits], of[fits]
+            whole = ends[at + length]
+            at, text = at[whole], text[whole]
+            if not len(at):
+                continue
+            runs = np.ndarray((len(letters) - length + 1,), f"S{2 * length}", worded, 0, (2,))[at]
+            low, high = np.searchsorted(words, runs, "left"), np.searchsorted(words, runs, "right")
+            stops: dict[tuple[int, int], int] = {}
+            for k in np.flatnonzero(high > low).tolist():
+                start = int(at[k] - upto[text[k]])
+                for item in items[low[k]:high[k]].tolist():
+                    if start >= stops.get((int(text[k]), item), 0):
+                        stops[int(text[k]), item] = start + length
+                        yield int(text[k]), item, start, start + length, 0
+
 
 def _search(index: ItemIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +188,7 @@ def _search(index: ItemIndex):
             data, at = raw_bytes(batch.column("text"))
             letters, place, upto = _folded(data, at)
             rows = []
-            for text, item, start, stop, edits in index.matches(letters, upto):
+            for text, item, start, stop, edits in chain(index.matches(letters, upto), index.exact(letters, place, upto)):
                 low, high = place[upto[text] + max(start, 0)], place[min(upto[text] + stop, upto[text + 1]) - 1] + 1
                 # Code points: bytes that do not continue one.
                 before = int(np.count_nonzero(data[at[text]:low] & 0xC0 != 0x80))
@@ -162,8 +207,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, edit_rate: fl
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the benchmark; other columns are
     ignored. Only letters and digits count; case, white space and punctuation make no difference.
-    Items of fewer than ``min_letters`` of them say too little and match nothing; null texts hold
-    nothing. Returns ``doc_id``, ``item_id``, ``start`` and ``stop`` (code points) and ``edits``, one
+    Items of fewer than ``min_letters`` of them match only whole words without an edit, and items
+    without any match nothing; null texts hold nothing. Returns ``doc_id``, ``item_id``, ``start`` and ``stop`` (code points) and ``edits``, one
     row for each place.
 
     The benchmark is searched in blocks of about ``INDEX_BYTES``, each in one pass over all
