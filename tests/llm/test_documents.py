@@ -10,6 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.llm import personal_data
 from tillwise.llm.decontamination import benchmark_passages
 from tillwise.llm.exact_dedup import exact_duplicates
 from tillwise.llm.line_dedup import without_repeated_lines
@@ -198,6 +199,14 @@ def test_model_finds_disguised_personal_data(spark, docs, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_training_texts_are_as_long_as_asked(docs, monkeypatch):
+    seen = []
+    monkeypatch.setattr(personal_data, "learn_segments", lambda texts, seed: seen.append(max(len(t or "") for t in texts)))
+    for settings in ({}, {"training_chars": 4000}, {"training_chars": 10}):
+        find_personal_data(docs, **settings)
+    assert seen == [2000, 4000, 10]
+
+
 def test_toxicity_on_held_out_documents(spark, docs, empty):
     draw = random.Random(6)
     rows, labels = [], []

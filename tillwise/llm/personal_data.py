@@ -24,6 +24,7 @@ from tillwise.llm.segment_crf import SegmentCrf
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 7
 TRAINING_TEXTS = 200
+TRAINING_CHARS = 2000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -265,17 +266,19 @@ def _find(model: SegmentCrf):
     return run
 
 
-def find_personal_data(documents: DataFrame, training_texts: int = TRAINING_TEXTS, seed: int = 2) -> DataFrame:
+def find_personal_data(documents: DataFrame, training_texts: int = TRAINING_TEXTS, seed: int = 2,
+                       training_chars: int = TRAINING_CHARS) -> DataFrame:
     """E-mail addresses, IP addresses, card and phone numbers of every text.
 
     Takes ``doc_id`` and ``text`` (null counts as empty); other columns are ignored. Returns ``doc_id``,
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` (plain forms), ``base_sha256`` (of the plain forms'
     list) and ``spans``: plain forms and those that the model adds, as kind:start:end in code points,
-    by start. The model learns from made-up entities among words of about ``training_texts``
-    documents, drawn by a hash of the id; every document is searched.
+    by start. The model learns from made-up entities among words of the first ``training_chars``
+    characters of about ``training_texts`` documents, drawn by a hash of the id; every document is
+    searched, and to its end.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = documents.where(draw < min(1.0, training_texts / max(documents.count(), 1))).select("doc_id", F.substring("text", 1, 2000).alias("text"))
+    sample = documents.where(draw < min(1.0, training_texts / max(documents.count(), 1))).select("doc_id", F.substring("text", 1, training_chars).alias("text"))
     texts = [r["text"] for r in sample.orderBy("doc_id", "text").collect()]
     return documents.select("doc_id", "text").mapInArrow(
         _find(learn_segments(texts, seed=seed)),
