@@ -148,6 +148,16 @@ def test_source_mixing(docs, rows, empty, shard_words):
     assert mix_sources(empty).count() == 0
 
 
+def test_small_sources_stay_in_the_mixture(spark):
+    rows = [(i, "word " * 400, "a") for i in range(10)] + [(10, "only five words are here", "b"), (11, "x " * 90, "c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = _by_id(mix_sources(frame))
+    assert found[10]["taken"] == found[10]["target"] == 10
+    assert [r["pass"] for r in mixture(frame).where("doc_id = 10").orderBy("pass").collect()] == [1, 2]
+    few = _by_id(mix_sources(frame, weights=(200, 200, 1), share=1.0))[11]
+    assert 0 < few["target"] < 50 and few["target"] <= few["taken"] < few["target"] + 1
+
+
 def test_repeated_passages(docs, rows, empty):
     first, expected = {}, {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
