@@ -128,7 +128,7 @@ def test_kmeans_segments_are_a_local_optimum(spark):
     own = d2[np.arange(len(x)), lab]
     for c in range(k):
         gain = sizes[c] / (sizes[c] + 1) * d2[:, c] - np.where(
-            sizes[lab] > 1, sizes[lab] / np.maximum(sizes[lab] - 1, 1) * own, np.inf)
+            sizes[lab] > 1, sizes[lab] / np.maximum(sizes[lab] - 1, 1) * own, 0)  # a lone customer frees nothing
         gain[lab == c] = np.inf
         assert (gain >= -1e-9).all()
 

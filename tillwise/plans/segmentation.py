@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import segmentation as S
+from tillwise.operators.cluster_sweep import fit_sweep, silhouettes
 from tillwise.operators.features import standardize
 from tillwise.plans.common import raw_lines
 from tillwise.plans.features import batch_rfm_standardized_frame, customer_rfm_frame
@@ -17,6 +18,10 @@ from tillwise.session import work_root
 RFM = ["recency", "frequency", "monetary"]
 RFM_Z = ["recency_z", "frequency_z", "monetary_z"]
 
+_SUMMARY_SCHEMA = ("cluster int, frequency bigint, rms_std double, max_distance double, nearest_cluster int, centroid_distance double, "
+                   "overall_r_square double, pseudo_f double, ccc double, "
+                   + ", ".join(f"r_square_{c} double" for c in RFM) + ", " + ", ".join(f"{c}_mean double, {c}_sd double" for c in RFM))
+
 
 def rfm_points(raw: DataFrame) -> DataFrame:
     """Customers with complete RFM as population z-scores (a constant measure gives 0)."""
@@ -53,32 +58,21 @@ def rfm_cluster_centres(spark: SparkSession, data_dir: str, k: int = 4) -> DataF
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 11)) -> DataFrame:
     """Within-cluster sum of squares of k-means on standardised customer RFM for each k."""
-    pts = _persisted_points(spark, data_dir)
-    rows = []
-    for k in ks:
-        if k == 1:
-            rows.append((k, S.wcss(pts.withColumn("cluster", F.lit(0)), RFM_Z)))
-            continue
-        _, centres = S.kmeans(pts, RFM_Z, k, refine=False, checkpointed=True)
-        rows.append((k, S.wcss_to_centres(pts, RFM_Z, centres)))
-    pts.unpersist()
-    return spark.createDataFrame(rows, "k int, wcss double")
+    fits = fit_sweep(_persisted_points(spark, data_dir), RFM_Z, ks)
+    return spark.createDataFrame([(k, cost) for k, (_, cost) in fits.items()], "k int, wcss double")
 
 
 def rfm_silhouette_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 9)) -> DataFrame:
     """Refits k-means for each k and scores it by mean silhouette over every customer."""
-    pts = _persisted_points(spark, data_dir)
-    rows = []
-    for k in ks:
-        labels, centres = S.kmeans(pts, RFM_Z, k, refine=False, checkpointed=True)
-        labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
-        sil, n = S.silhouette_mean(labels, RFM_Z)
-        scored = 0 if sil is None else n
-        rows.append((k, sil, S.wcss_to_centres(pts, RFM_Z, centres), scored, n))
-        labels.unpersist()
-    pts.unpersist()
-    return spark.createDataFrame(
-        rows, "k int, silhouette double, wcss double, sampled bigint, customers bigint")
+    points = _persisted_points(spark, data_dir)
+    fits = fit_sweep(points, RFM_Z, ks)
+    labelled = points.select("*", *[S.nearest(RFM_Z, centres)["idx"].alias(f"k{k}") for k, (centres, _) in fits.items()])
+    costs = spark.createDataFrame([(f"k{k}", k, cost) for k, (_, cost) in fits.items()], "labelling string, k int, wcss double")
+    scores = silhouettes(labelled, RFM_Z, [f"k{k}" for k in fits]) if fits else spark.createDataFrame(
+        [], "labelling string, silhouette double, sampled long")
+    return scores.join(costs, "labelling").select(
+        "k", "silhouette", "wcss", F.when(F.col("silhouette").isNull(), 0).otherwise(F.col("sampled")).alias("sampled"),
+        F.col("sampled").alias("customers"))
 
 
 def lloyd_labels(spark: SparkSession, data_dir: str, centres: list[list[float]] | None = None,
@@ -144,7 +138,13 @@ def batch_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK)
     report = S.cluster_report(clusters, RFM)
     clusters.unpersist()
-    return spark.createDataFrame(report)
+    return spark.createDataFrame(report.astype(object).where(report.notna(), None).values.tolist(), _SUMMARY_SCHEMA)
+
+
+def batch_cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each customer cluster of the batch report, and the mean and standard deviation of its standardised values."""
+    return S.cluster_means(batch_clusters_frame(raw_lines(spark, data_dir)), RFM).select(
+        "cluster", "customers", *[f"{c}_mean" for c in RFM], *[f"{c}_sd" for c in RFM])
 
 
 def batch_cluster_report_overall(spark: SparkSession, data_dir: str) -> DataFrame:
