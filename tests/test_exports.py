@@ -7,9 +7,10 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillwise.plans.exports import ingest_exports
+from tillwise.plans.exports import ingest_exports, load_first_available, load_untyped_exports, save_untyped
 from tillwise.sources import exports as X
 
 NAMES = {"Invoice": "invoice", "StockCode": "stock_code", "Description": "description",
@@ -178,3 +179,56 @@ def test_very_long_quoted_fields(spark):
     found = {r["invoice"]: len(r["description"]) for r in X.typed_export_lines(parsed).collect()}
     assert found == {"1": 100_000, "2": 50_000}
     assert X.quarantined_lines(parsed).count() == 1
+
+
+def _bare(frame):
+    """Rows whose path is only the file's name."""
+    return frame.withColumn("path", F.element_at(F.split("path", "/"), -1))
+
+
+@pytest.mark.parametrize("block", ["128m", "1k"])
+def test_text_files_give_the_same_rows_as_a_table_of_files(spark, tmp_path, block):
+    files = _made_up_files(spark).union(_files(spark, "odd").limit(3)).collect()
+    (tmp_path / "made").mkdir()
+    for r in files:
+        (tmp_path / "made" / os.path.basename(r["path"])).write_bytes(bytes(r["content"]))
+    table = _bare(spark.createDataFrame(files))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)  # small blocks cut files in many places
+    try:
+        where = f"{tmp_path}/made/*.csv"
+        found = X.parse_text_files(spark, where)
+        expected = X.parse_files(table)
+        for read in (X.typed_export_lines, X.quarantined_lines):
+            assert sorted(map(str, _bare(read(found)).collect())) == sorted(map(str, read(expected).collect()))
+        assert sorted(map(str, _bare(X.text_file_report(spark, where)).collect())) == sorted(map(str, X.file_report(table).collect()))
+        out = ingest_exports(where, str(tmp_path / f"ingest-{block}"))
+        assert spark.read.parquet(out["files"]).count() == len(files)
+        assert load_first_available(spark, [f"{tmp_path}/none/*.csv", where]).count() == X.typed_export_lines(expected).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_of_very_many_commas_are_quarantined(spark):
+    content = bytearray(b"Invoice,StockCode\n" + b"," * 100_000 + b"\n1,A\n")
+    files = spark.createDataFrame([("made/commas.csv", dt.datetime(2024, 3, 2), len(content), content)],
+                                  "path string, modified_at timestamp, length long, content binary")
+    parsed = X.parse_files(files)
+    assert [r["line_no"] for r in X.quarantined_lines(parsed).collect()] == [2]
+    assert [r["invoice"] for r in X.typed_export_lines(parsed).collect()] == ["1"]
+
+
+def test_types_of_unknown_columns(spark, tmp_path):
+    # Made-up files: whole numbers, numbers too large for them, decimals, dates, blanks, names that differ in case.
+    texts = ['id,Big,rate, day ,note,none,ID\n1,9223372036854775807,1,2024-01-01,"12",,x\n-2,9223372036854775808,.5e3,NA," 3",NA,y\n3\n',
+             "id,extra\n+4,7\n", "only\n", ""]
+    files = spark.createDataFrame([(f"made/{i}.csv", bytearray(t.encode())) for i, t in enumerate(texts)], "path string, content binary")
+    types = {r[0]: r[1:] for r in save_untyped(X.parse_files(files), str(tmp_path / "table")).collect()}
+    assert types == {"id": ("bigint", 3), "Big": ("double", 2), "rate": ("double", 2), "day": ("string", 1), "note": ("string", 2),
+                     "none": ("string", 0), "ID": ("string", 2), "extra": ("bigint", 1)}
+    table = spark.read.parquet(str(tmp_path / "table"))
+    rows = {r["id_2"]: r for r in table.collect()}
+    assert table.count() == 3 and rows[4]["extra"] == 7 and rows[4]["rate"] is None and rows[-2]["note"] == " 3" and rows[-2]["rate"] == 500
+    files.withColumn("length", F.lit(1)).write.parquet(str(tmp_path / "export_files.parquet"))
+    report = {r["column_name"]: r for r in load_untyped_exports(spark, str(tmp_path)).collect()}
+    assert report["id"]["files"] == 2 and tuple(report["only"]) == ("only", "string", 0, 1) and len(report) == 9

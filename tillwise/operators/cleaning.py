@@ -18,26 +18,27 @@ def iqr_filter(df: DataFrame, cols: list[str], k: float = 1.5
     surviving rows and one audit record per pass. Fences are literals in the
     plan, so lineage stays flat however many passes run.
     """
-    current = df.persist(StorageLevel.MEMORY_AND_DISK)
-    audit = []
-    for c in cols:
-        q = quantiles(current, [c], [0.25, 0.75])[c]
-        rows_before = current.count()
-        q1, q3 = q["q"][0.25], q["q"][0.75]
-        if q1 is None:
-            lower = upper = iqr = None
-            kept = current.where(F.lit(False))
-        else:
-            iqr = q3 - q1
-            lower, upper = q1 - k * iqr, q3 + k * iqr
-            kept = current.where(F.col(c).between(lower, upper))
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        rows_after = kept.count()
-        audit.append({"measure": c, "q1": q1, "q3": q3, "iqr": iqr, "lower": lower,
-                      "upper": upper, "rows_before": rows_before,
-                      "removed": rows_before - rows_after})
-        current = kept
-    return current, audit
+    # Only the measures themselves are held, and only while the fences are being found.
+    narrow = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        within, audit, rows_before = F.lit(True), [], narrow.count()
+        for c in cols:
+            q = quantiles(narrow.where(within), [c], [0.25, 0.75])[c]["q"]
+            q1, q3 = q[0.25], q[0.75]
+            if q1 is None:
+                lower = upper = iqr = None
+                within = F.lit(False)
+            else:
+                iqr = q3 - q1
+                lower, upper = q1 - k * iqr, q3 + k * iqr
+                within = within & F.col(c).between(lower, upper)
+            rows_after = narrow.where(within).count()
+            audit.append({"measure": c, "q1": q1, "q3": q3, "iqr": iqr, "lower": lower, "upper": upper,
+                          "rows_before": rows_before, "removed": rows_before - rows_after})
+            rows_before = rows_after
+        return df.where(within), audit
+    finally:
+        narrow.unpersist()
 
 
 def audit_frame(spark: SparkSession, audit: list[dict]) -> DataFrame:

@@ -1,41 +1,40 @@
 """Exact order statistics computed without gathering a column into one task.
 
 Spark's exact ``percentile`` merges every distinct value of a global group in a
-single task, which does not survive a high-cardinality column at scale. Here an
-exact value at a given rank is found by selection:
-
-1. one pass computes ``percentile_approx`` just below and just above each
-   target probability; its rank error is at most ``n / accuracy``, so the two
-   values bracket the target rank;
-2. one pass counts, exactly, the values below each bracket and inside it;
-3. if a bracket holds few values they are grouped by value and collected
-   (bounded by ``candidate_limit`` per target); otherwise the bracket is
-   narrowed with another approximate pass restricted to it.
-
-Every pass is a distributed aggregate with a bounded result.
+single task, which does not survive a high-cardinality column at scale. Here the
+value at a rank is found digit by digit. Doubles sort like the integers that their
+bits make, once those of negative numbers are turned over. Each pass counts, among the values that
+begin with the digits found so far, how often each next digit occurs, and so settles
+11 more bits. Six passes settle all 64, whatever the values and however many are equal. A task
+keeps 2,048 counters for each rank wanted, and no value leaves it.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_CANDIDATE_LIMIT = 200_000
-_MAX_PASSES = 12
+_DIGITS = [(53, 11), (42, 11), (31, 11), (20, 11), (9, 11), (0, 9)]  # lowest bit and width, from the top down
+_TOP = np.uint64(1 << 63)
 
 
-@dataclass
-class _Target:
-    col: str
-    rank: int          # 0-based rank in ascending order
-    lo: float
-    hi: float
-    stalled: bool = False
+def _sortable(values: np.ndarray) -> np.ndarray:
+    """Integers in the order of the doubles; zeros are equal, and every NaN is the largest value."""
+    values = np.where(np.isnan(values), np.nan, values + 0.0)
+    bits = values.view(np.uint64)
+    return np.where(bits & _TOP, ~bits, bits | _TOP)
+
+
+def _double(key: int) -> float:
+    """The double that a sortable integer stands for."""
+    key = np.array([key], np.uint64)
+    return float(np.where(key & _TOP, key ^ _TOP, ~key).view(np.float64)[0])
 
 
 def _linear_ranks(p: float, n: int) -> list[int]:
@@ -64,163 +63,66 @@ def _rank_value(values: dict[int, float], p: float, n: int, method: str) -> floa
     return values[min(math.ceil(j) - 1, n - 1)]
 
 
-def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]],
-                    accuracy: int = DEFAULT_ACCURACY,
-                    candidate_limit: int = DEFAULT_CANDIDATE_LIMIT,
-                    ) -> tuple[dict[str, dict], dict[str, dict[int, float]]]:
+def _digit_counts(data: DataFrame, begun: dict[str, list[int]], low: int, width: int) -> dict[tuple[str, int], list[tuple[int, int]]]:
+    """For each column and beginning: how often each next digit follows it, in ascending order of the digit."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {(c, begin): np.zeros(1 << width, np.int64) for c, begins in begun.items() for begin in begins}
+        for batch in batches:
+            for c, begins in begun.items():
+                keys = _sortable(batch.column(c).drop_null().to_numpy())
+                before = keys >> np.uint64(low + width) if low + width < 64 else np.zeros(len(keys), np.uint64)
+                digits = ((keys >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int64)
+                for begin in begins:
+                    totals[c, begin] += np.bincount(digits[before == np.uint64(begin)], minlength=1 << width)
+        rows = [(c, i, d, n) for c, begins in begun.items() for i, begin in enumerate(begins)
+                for d, n in enumerate(totals[c, begin].tolist()) if n]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["name", "begin", "digit", "n"])
+
+    found: dict[tuple[str, int], list[tuple[int, int]]] = {}
+    for r in data.mapInArrow(count, "name string, begin long, digit long, n long").groupBy("name", "begin", "digit").agg(
+            F.sum("n").alias("n")).collect():
+        found.setdefault((r["name"], begun[r["name"]][r["begin"]]), []).append((r["digit"], r["n"]))
+    return {key: sorted(counts) for key, counts in found.items()}
+
+
+def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]]) -> tuple[dict[str, dict], dict[str, dict[int, float]]]:
     """Exact values at 0-based ascending ranks of numeric columns (nulls ignored).
 
     ``ranks`` maps a column to the ranks wanted; a rank may be given as a
     negative number meaning ``n + rank``. Returns per-column ``count``, ``min``
-    and ``max`` and the values found.
+    and ``max`` and the values found. The work grows with the number of ranks, so ask for a few.
     """
     cols = list(ranks)
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    if not df.is_cached:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _select(data, ranks, accuracy, candidate_limit)
+        row = data.agg(*[e for c in cols for e in (
+            F.count(c).alias(f"n_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"))]).first()
+        stats = {c: {"count": row[f"n_{c}"], "min": row[f"min_{c}"], "max": row[f"max_{c}"]} for c in cols}
+        # Per column and rank: the digits found so far, and how many values with these digits come before it.
+        state = {(c, r if r >= 0 else stats[c]["count"] + r): (0, r if r >= 0 else stats[c]["count"] + r)
+                 for c in cols if stats[c]["count"] for r in ranks[c]}
+        for low, width in _DIGITS if state else []:
+            begun = {c: sorted({begin for (of, _), (begin, _) in state.items() if of == c}) for c, _ in state}
+            counts = _digit_counts(data, begun, low, width)
+            for (c, rank), (begin, left) in state.items():
+                for digit, n in counts[c, begin]:
+                    if left < n:
+                        state[c, rank] = begin << width | digit, left
+                        break
+                    left -= n
+        found: dict[str, dict[int, float]] = {c: {} for c in cols}
+        for (c, rank), (key, _) in state.items():
+            found[c][rank] = _double(key)
+        return stats, found
     finally:
-        data.unpersist()
-
-
-def _select(data: DataFrame, ranks: dict[str, list[int]], accuracy: int,
-            candidate_limit: int):
-    cols = list(ranks)
-    step = 3.0 / accuracy
-    # Pass 1: counts and ranges.
-    row = data.agg(*[e for c in cols for e in (
-        F.count(c).alias(f"n_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"))]).first()
-    stats = {c: {"count": row[f"n_{c}"], "min": row[f"min_{c}"], "max": row[f"max_{c}"]}
-             for c in cols}
-    wanted: dict[str, list[int]] = {}
-    for c in cols:
-        n = stats[c]["count"]
-        if n == 0:
-            continue
-        wanted[c] = sorted({(r if r >= 0 else n + r) for r in ranks[c]})
-    # Pass 2: approximate brackets around each wanted rank.
-    probs: dict[str, list[float]] = {}
-    for c, rs in wanted.items():
-        n = stats[c]["count"]
-        ps = set()
-        for r in rs:
-            p = r / max(n - 1, 1)
-            ps.add(min(1.0, max(0.0, p - step)))
-            ps.add(min(1.0, max(0.0, p + step)))
-        probs[c] = sorted(ps)
-    targets: list[_Target] = []
-    if wanted:
-        row = data.agg(*[F.percentile_approx(c, probs[c], accuracy).alias(f"a_{c}")
-                         for c in wanted]).first()
-        for c, rs in wanted.items():
-            n = stats[c]["count"]
-            approx = dict(zip(probs[c], row[f"a_{c}"]))
-            for r in rs:
-                p = r / max(n - 1, 1)
-                lo = approx[min(1.0, max(0.0, p - step))]
-                hi = approx[min(1.0, max(0.0, p + step))]
-                targets.append(_Target(c, r, min(lo, hi), max(lo, hi)))
-    found: dict[str, dict[int, float]] = {c: {} for c in cols}
-    passes = 0
-    while targets:
-        passes += 1
-        if passes > _MAX_PASSES:
-            raise RuntimeError("exact rank selection did not converge")
-        # Ranks sharing a bracket (adjacent ranks usually do) are counted once.
-        brackets: dict[tuple, list[_Target]] = {}
-        for t in targets:
-            brackets.setdefault((t.col, t.lo, t.hi), []).append(t)
-        keys = list(brackets)
-        row = _bracket_counts(data, keys)
-        collect, narrow, retry = {}, [], []
-        for i, key in enumerate(keys):
-            below, within = row[f"b{i}"], row[f"w{i}"]
-            for t in brackets[key]:
-                if below > t.rank:
-                    retry.append(_Target(t.col, t.rank, stats[t.col]["min"], t.hi))
-                elif t.rank >= below + within:
-                    retry.append(_Target(t.col, t.rank, t.lo, stats[t.col]["max"]))
-                elif row[f"lo{i}"] == row[f"hi{i}"]:
-                    found[t.col][t.rank] = row[f"lo{i}"]  # one value fills the bracket
-                elif within <= candidate_limit or t.stalled:
-                    collect.setdefault(key, (below, []))[1].append(t)
-                else:
-                    narrow.append((t, below, within))
-        if collect:
-            ckeys = list(collect)
-            picks = [F.when(F.col(c).between(lo, hi),
-                            F.struct(F.lit(i).alias("t"), F.col(c).alias("v")))
-                     for i, (c, lo, hi) in enumerate(ckeys)]
-            cand = (data.select(F.explode(F.array(*picks)).alias("c"))
-                    .where(F.col("c").isNotNull())
-                    .groupBy("c.t", "c.v").count().collect())
-            by_bracket: dict[int, list[tuple[float, int]]] = {}
-            for r in cand:
-                by_bracket.setdefault(r["t"], []).append((r["v"], r["count"]))
-            for i, key in enumerate(ckeys):
-                below, ts = collect[key]
-                values = sorted(by_bracket.get(i, []))
-                for t in ts:
-                    seen = below
-                    for v, cnt in values:
-                        seen += cnt
-                        if seen > t.rank:
-                            found[t.col][t.rank] = v
-                            break
-        for t, below, within in narrow:
-            local = (t.rank - below) / max(within - 1, 1)
-            ps = [min(1.0, max(0.0, local - step)), min(1.0, max(0.0, local + step))]
-            lo, hi = (data.where(F.col(t.col).between(t.lo, t.hi))
-                      .agg(F.percentile_approx(t.col, ps, accuracy)).first()[0])
-            lo, hi = min(lo, hi), max(lo, hi)
-            # Heavy ties can stop a bracket from shrinking; then its values are
-            # gathered grouped by value, whose count the ties keep small.
-            stalled = (lo, hi) == (t.lo, t.hi)
-            retry.append(_Target(t.col, t.rank, lo, hi, stalled))
-        targets = retry
-    return stats, found
-
-
-def _bracket_counts(data: DataFrame, keys: list[tuple]) -> dict[str, object]:
-    """For each bracket (column, lo, hi): values below ``lo``, values inside, and the
-    smallest and largest value inside, from one small grouped aggregate.
-
-    Each value is classed by its position among its column's sorted bracket
-    endpoints (2j when strictly between endpoint j-1 and j, 2j+1 when equal to
-    endpoint j); every bracket's figures are sums over a run of classes.
-    """
-    cols = sorted({k[0] for k in keys})
-    ends = {c: sorted({x for (cc, lo, hi) in keys if cc == c for x in (lo, hi)}) for c in cols}
-    long = (data.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("ci"), F.col(c).alias("v")) for i, c in enumerate(cols)]))
-        .alias("r")).select("r.ci", "r.v").where(F.col("v").isNotNull()))
-    arr = None
-    for i, c in enumerate(cols):
-        lit = F.array(*[F.lit(float(x)) for x in ends[c]])
-        arr = F.when(F.col("ci") == i, lit) if arr is None else arr.when(F.col("ci") == i, lit)
-    below = F.size(F.filter(arr, lambda e: e < F.col("v")))
-    cls = below * 2 + F.array_contains(arr, F.col("v")).cast("int")
-    stats: dict[tuple[int, int], tuple[int, float, float]] = {}
-    for r in (long.groupBy("ci", cls.alias("cls"))
-              .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                   F.max("v").alias("hi")).collect()):
-        stats[(r["ci"], r["cls"])] = (r["n"], r["lo"], r["hi"])
-    out: dict[str, object] = {}
-    for i, (c, lo, hi) in enumerate(keys):
-        ci = cols.index(c)
-        first, last = 2 * ends[c].index(lo) + 1, 2 * ends[c].index(hi) + 1
-        n_below = sum(n for (k, q), (n, _, _) in stats.items() if k == ci and q < first)
-        inside = [v for (k, q), v in stats.items() if k == ci and first <= q <= last]
-        out[f"b{i}"] = n_below
-        out[f"w{i}"] = sum(v[0] for v in inside)
-        out[f"lo{i}"] = min((v[1] for v in inside), default=None)
-        out[f"hi{i}"] = max((v[2] for v in inside), default=None)
-    return out
+        if not df.is_cached:
+            data.unpersist()
 
 
-def quantiles(df: DataFrame, cols: list[str], probs: list[float], method: str = "linear",
-              accuracy: int = DEFAULT_ACCURACY,
-              candidate_limit: int = DEFAULT_CANDIDATE_LIMIT) -> dict[str, dict]:
+def quantiles(df: DataFrame, cols: list[str], probs: list[float], method: str = "linear") -> dict[str, dict]:
     """Exact quantiles of numeric columns over their non-null values.
 
     ``method='linear'`` interpolates at position ``p * (n - 1)`` of the sorted
@@ -240,7 +142,7 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float], method: str =
             for p in probs:
                 rs.update(_linear_ranks(p, n) if method == "linear" else _averaged_ranks(p, n))
         ranks[c] = sorted(rs)
-    stats, found = values_at_ranks(df, ranks, accuracy, candidate_limit)
+    stats, found = values_at_ranks(df, ranks)
     out = {}
     for c in cols:
         n = stats[c]["count"]

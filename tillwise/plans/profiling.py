@@ -145,9 +145,9 @@ def box_plot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         for rec in P.box_stats(cached, MEASURES):
             rows.append({"stage": "before", **rec})
     kept, _ = iqr_filter(sales(raw, columns=["line_id"] + MEASURES), ["quantity", "price"])
-    for rec in P.box_stats(kept, MEASURES):
-        rows.append({"stage": "after", **rec})
-    kept.unpersist()
+    with persisted(kept) as cached:
+        for rec in P.box_stats(cached, MEASURES):
+            rows.append({"stage": "after", **rec})
     cols = ["stage", "measure", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]
     return spark.createDataFrame(
         [tuple(r[c] for c in cols) for r in rows],
@@ -165,8 +165,7 @@ def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences and lines removed by each IQR filter pass."""
     df = sales(raw_lines(spark, data_dir), columns=["line_id", "quantity", "price", "revenue"])
-    kept, audit = iqr_filter(df, ["quantity", "price"])
-    kept.unpersist()
+    _, audit = iqr_filter(df, ["quantity", "price"])
     return audit_frame(spark, audit)
 
 

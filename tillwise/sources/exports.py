@@ -1,8 +1,10 @@
-"""Raw CSV exports of invoice lines, one file per row (path, modified_at, length, content).
+"""Raw CSV exports of invoice lines, as a table with one file per row (path, modified_at, length,
+content) or as the ``.csv`` files themselves.
 
-Parsing is narrow: every file row is decoded, split into physical lines and
-tokenised with built-in string and regex functions, so no shuffle is needed and
-files of any count spread over the cluster as their rows do.
+Files in a table are decoded, split into physical lines and tokenised with built-in string and
+regex functions, without a shuffle. ``.csv`` files are read line by line in blocks, so a
+file of any size spreads over many tasks; a first pass finds each file's encoding and header and how many lines each
+block has, which gives every line its number. Both ways lead to the same rows.
 
 * Encoding: UTF-8 when every byte is valid UTF-8, otherwise ISO-8859-1.
 * Lines end in ``\\n`` or ``\\r\\n``; a trailing line end adds no line; line 1 is
@@ -17,7 +19,7 @@ files of any count spread over the cluster as their rows do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_invoice_time
@@ -46,17 +48,38 @@ EXPORT_LINE_COLUMNS = [
 # so every field match is non-empty): a quoted field, or unquoted text.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 # A whole well-formed line (comma-prefixed): quoted fields close before the next comma.
-_WELL_FORMED = r'^(?:,(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|))*$'
+_WELL_FORMED = r'^(?:,(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|))*+$'
 
 
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    """Export files from a Parquet table shaped like the export feed, or from a folder or
-    glob of raw ``.csv`` files (read as whole binary files)."""
-    if location.endswith(".csv") or "*" in location:
-        raw = spark.read.format("binaryFile").load(location)
-        return raw.select("path", F.col("modificationTime").alias("modified_at"), "length",
-                          "content")
-    return spark.read.parquet(location)
+def is_text_location(location: str) -> bool:
+    """Whether a location names ``.csv`` files (a file, folder or glob) rather than a table of files."""
+    return location.endswith(".csv") or "*" in location
+
+
+def _numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """(path, line_no, text, encoding, header): every physical line of ``.csv`` files, decoded."""
+    # Values keep the bytes of the file, whatever its encoding. A line belongs to the block in which it begins.
+    read = spark.read.option("lineSep", "\n").text(location).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), "value")
+    blocks = read.groupBy("path", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"), F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+        F.min_by("value", "id").alias("first_value"))
+    file, before = Window.partitionBy("path"), Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    known = blocks.select(
+        F.col("path").alias("of"), F.col("block").alias("at"),
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first_id")).alias("offset"),
+        F.bool_and("utf8").over(file).alias("utf8"), F.min_by("first_value", "block").over(file).alias("first_value"))
+
+    def decoded(value: Column) -> Column:
+        text = F.when(F.col("utf8"), value).otherwise(F.decode(value.cast("binary"), "ISO-8859-1"))
+        return F.regexp_replace(text, "\r$", "")
+
+    # A few rows per block; where they are too many to be broadcast, Spark splits the lines of large files.
+    return read.join(known, (F.col("path") == F.col("of")) & (F.col("block") == F.col("at"))).select(
+        "path", (F.col("id") + F.col("offset")).alias("line_no"), decoded(F.col("value")).alias("text"),
+        F.when(F.col("utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
+        _header(F.array(decoded(F.col("first_value")))).alias("header"))
 
 
 def _decoded(files: DataFrame) -> DataFrame:
@@ -87,19 +110,35 @@ def _data_lines(lines: Column) -> Column:
     return F.filter(numbered, lambda r: (r["no"] > 1) & (r["text"] != ""))
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    return lines.select("path", "encoding", "header", "line_no", F.col("text").alias("raw"),
+                        _is_loaded(F.col("text"), F.col("header")).alias("loaded"), _fields(F.col("text")).alias("fields"))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per non-empty data line: path, line_no, raw text, fields, header and status."""
+    """One row per non-empty data line of a table of files: path, line_no, raw text, fields, header and status."""
     dec = _decoded(files).withColumn("header", _header(F.col("lines")))
-    rows = dec.select("path", "header", F.explode(_data_lines(F.col("lines"))).alias("l"))
-    return rows.select(
-        "path", F.col("l.no").cast("long").alias("line_no"), F.col("l.text").alias("raw"),
-        "header", _is_loaded(F.col("l.text"), F.col("header")).alias("loaded"),
-        _fields(F.col("l.text")).alias("fields"))
+    rows = dec.select("path", "encoding", "header", F.explode(_data_lines(F.col("lines"))).alias("l"))
+    return _parsed(rows.select("path", "encoding", "header", F.col("l.no").cast("long").alias("line_no"), F.col("l.text").alias("text")))
+
+
+def parse_text_files(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of ``parse_files`` for the ``.csv`` files at a location, however large they are."""
+    return _parsed(_numbered_lines(spark, location).where("line_no > 1 AND text <> ''"))
+
+
+def parse_exports(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of ``parse_files`` for a table of files or for ``.csv`` files."""
+    return parse_text_files(spark, location) if is_text_location(location) else parse_files(spark.read.parquet(location))
 
 
 def _text(name: str) -> Column:
     pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    raw = F.when(pos > 0, F.element_at(F.col("fields"), pos))
+    return _value(F.when(pos > 0, F.element_at(F.col("fields"), pos)))
+
+
+def _value(raw: Column) -> Column:
+    """A field without its quotes; null if it is empty or ``NA``."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
     value = F.when(quoted, inner).otherwise(raw)
@@ -132,6 +171,15 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("loaded")).select("path", "line_no", "raw")
 
 
+def text_file_report(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of ``file_report`` for the ``.csv`` files at a location."""
+    lines = _numbered_lines(spark, location)
+    data = (F.col("line_no") > 1) & (F.col("text") != "")
+    return lines.groupBy("path", "encoding", "header").agg(
+        F.count_if(data).alias("data_lines"), F.count_if(data & _is_loaded(F.col("text"), F.col("header"))).alias("loaded")).withColumn(
+        "quarantined", F.col("data_lines") - F.col("loaded"))
+
+
 def file_report(files: DataFrame) -> DataFrame:
     """Per file: encoding, trimmed header, data lines, loaded and quarantined counts.
 
@@ -144,3 +192,40 @@ def file_report(files: DataFrame) -> DataFrame:
                       F.size(data).cast("long").alias("data_lines"),
                       loaded.cast("long").alias("loaded")).withColumn(
         "quarantined", F.col("data_lines") - F.col("loaded"))
+
+
+def _named_values(parsed: DataFrame) -> DataFrame:
+    """(name, value): every value of every line, null if empty or ``NA``. Of equal names in a header, the first counts."""
+    return parsed.where("loaded").select(F.explode(F.transform(F.array_distinct("header"), lambda name: F.struct(
+        name.alias("name"), _value(F.element_at("fields", F.array_position("header", name).cast("int"))).alias("value")))).alias("v")).select("v.*")
+
+
+def column_types(parsed: DataFrame) -> DataFrame:
+    """(column_name, data_type, non_null): the narrowest type that holds all values of each column.
+
+    ``bigint`` if all are whole numbers of 64 bits, else ``double`` if all are decimal numbers, else ``string``; a column
+    without values is a string too. Tasks send one row per column, whatever the number of lines.
+    """
+    value = F.col("value")
+    whole = value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("long").isNotNull()
+    decimal = value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return _named_values(parsed).groupBy(F.col("name").alias("column_name")).agg(
+        F.count("value").alias("non_null"), F.bool_and(whole).alias("whole"), F.bool_and(decimal).alias("decimal")).select(
+        "column_name", F.when(F.col("whole"), "bigint").when(F.col("decimal"), "double").otherwise("string").alias("data_type"), "non_null")
+
+
+def untyped_lines(parsed: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The well-formed lines with one column per name of ``types``, null where a file lacks the column.
+
+    Most readers do not tell names apart by case and want no empty ones. A name that repeats an earlier one but for case gets a number
+    appended, and the empty name becomes ``unnamed``.
+    """
+    taken: set[str] = set()
+    columns = []
+    for name, kind in types.items():
+        label, n = name or "unnamed", 2
+        while label.lower() in taken:
+            label, n = f"{name or 'unnamed'}_{n}", n + 1
+        taken.add(label.lower())
+        columns.append(_text(name).cast(kind).alias(label))
+    return parsed.where("loaded").select(*columns)
