@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_frames_match, data_dir, run_sql, to_pandas
-from tillwise.plans import features, lines, profiling, reports
+from tillwise.plans import baskets, features, lines, profiling, reports
 
 CASES = [
     (lines.load_order_lines, lines.LOAD_ORDER_LINES_SQL),
@@ -46,6 +46,10 @@ CASES = [
     (profiling.measure_correlations, profiling.MEASURE_CORRELATIONS_SQL),
     (profiling.measure_histograms, profiling.MEASURE_HISTOGRAMS_SQL),
     (profiling.revenue_normal_overlay, profiling.REVENUE_NORMAL_OVERLAY_SQL),
+    (profiling.revenue_histogram_with_curve, profiling.REVENUE_HISTOGRAM_WITH_CURVE_SQL),
+    (reports.top_country_report, reports.TOP_COUNTRY_REPORT_SQL),
+    (baskets.match_returns_to_sales, baskets.MATCH_RETURNS_TO_SALES_SQL),
+    (baskets.cross_sell_products, baskets.CROSS_SELL_PRODUCTS_SQL),
     (features.country_label_codes, features.COUNTRY_LABEL_CODES_SQL),
     (features.standardized_measures, features.STANDARDIZED_MEASURES_SQL),
     (features.minmax_measures, features.MINMAX_MEASURES_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -200,6 +201,31 @@ FROM batch_sales WHERE revenue IS NOT NULL
 """
 
 
+def revenue_histogram_with_curve(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Histogram of batch-sale revenue in percent, with the height of the fitted normal curve at each bin's midpoint."""
+    revenue = batch_sales(raw_lines(spark, data_dir), columns=["line_id", "revenue"]).where(F.col("revenue").isNotNull())
+    with persisted(revenue) as cached:
+        n, mean, std = cached.agg(F.count(F.lit(1)), F.avg("revenue"), F.stddev_samp("revenue")).first()
+        found = P.histograms(cached, {"revenue": ("revenue", bins)}).checkpoint()  # a row per bin
+    width, middle = F.col("high") - F.col("low"), (F.col("low") + F.col("high")) / 2
+    curve = 100 * width * F.exp(-F.pow((middle - F.lit(mean)) / F.lit(std), 2) / 2) / (F.lit(std) * math.sqrt(2 * math.pi)) if std else F.lit(None)
+    return found.select("bin", "low", "high", "count", (100 * F.col("count") / F.lit(n)).alias("percent"), curve.cast("double").alias("curve"))
+
+
+REVENUE_HISTOGRAM_WITH_CURVE_SQL = LINES_SQL_PREAMBLE + """
+, vals AS (SELECT revenue FROM batch_sales WHERE revenue IS NOT NULL),
+s AS (SELECT count(*) AS n, avg(revenue) AS mean, stddev_samp(revenue) AS std, min(revenue) AS lo, max(revenue) AS hi FROM vals),
+e AS (SELECT n, mean, std, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi FROM s),
+bins AS (SELECT e.*, b AS bin, lo + (b - 1) * ((hi - lo) / 30) AS low, CASE WHEN b = 30 THEN hi ELSE lo + b * ((hi - lo) / 30) END AS high
+         FROM e, range(1, 31) t(b) WHERE n > 0),
+counts AS (SELECT b.bin, count(v.revenue) AS count FROM bins b
+           LEFT JOIN vals v ON v.revenue >= b.low AND (v.revenue < b.high OR b.bin = 30) GROUP BY b.bin)
+SELECT CAST(bin AS INT) AS bin, low, high, count, 100 * count / n AS percent,
+  CASE WHEN std > 0 THEN 100 * (high - low) * exp(-pow(((low + high) / 2 - mean) / std, 2) / 2) / (std * sqrt(2 * pi())) END AS curve
+FROM bins JOIN counts USING (bin)
+"""
+
+
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation matrix of sales quantity, price and revenue."""
     df = sales(raw_lines(spark, data_dir), columns=["line_id"] + MEASURES)

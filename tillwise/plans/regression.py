@@ -34,7 +34,7 @@ def invoice_split(raw: DataFrame, seed: int = 63, out_dir: str | None = None) ->
     return raw.sparkSession.read.parquet(path)
 
 
-def _order_value_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+def order_value_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     split = invoice_split(raw_lines(spark, data_dir), out_dir=out_dir)
     train = split.where(F.col("split") == "train")
     return split, train, RG.fit_ols(train, "log_revenue", ORDER_VALUE_X)
@@ -43,7 +43,11 @@ def _order_value_fit(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def order_value_ols_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """OLS coefficients of log invoice value on seven invoice features (training invoices).
     Saves the invoices with their split in ``out_dir``."""
-    _, _, fit = _order_value_fit(spark, data_dir, out_dir)
+    return coefficient_table(spark, order_value_fit(spark, data_dir, out_dir)[2])
+
+
+def coefficient_table(spark: SparkSession, fit) -> DataFrame:
+    """The coefficients of an order-value fit with their errors, tests and intervals."""
     return spark.createDataFrame(
         RG.coefficient_rows(fit, ["const"] + ORDER_VALUE_X),
         "term string, estimate double, std_error double, t_value double, p_value double, "
@@ -52,7 +56,7 @@ def order_value_ols_coefficients(spark: SparkSession, data_dir: str, out_dir: st
 
 def order_value_ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """R-squared, F test, information criteria, Durbin-Watson and residual shape."""
-    _, train, fit = _order_value_fit(spark, data_dir)
+    _, train, fit = order_value_fit(spark, data_dir)
     n, p = fit.n, fit.p
     f = (fit.r2 / p) / ((1 - fit.r2) / fit.df_resid)
     ll = -n / 2.0 * (math.log(2 * math.pi * fit.sse / n) + 1)
@@ -68,7 +72,7 @@ def order_value_ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Omnibus and Jarque-Bera normality tests of the residuals and the condition number."""
-    _, train, fit = _order_value_fit(spark, data_dir)
+    _, train, fit = order_value_fit(spark, data_dir)
     mom = RG.residual_moments(train, fit)
     sh = RG.shape(mom)
     n = mom["n"]
@@ -80,8 +84,7 @@ def order_value_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
         "condition_number double")
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, _, fit = _order_value_fit(spark, data_dir)
+def _predictions(split: DataFrame, fit) -> DataFrame:
     test = split.where(F.col("split") == "test")
     return test.select("invoice", F.col("log_revenue").alias("actual"),
                        fit.prediction().alias("predicted"))
@@ -89,12 +92,19 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual log invoice value for held-out invoices."""
-    return _predictions(spark, data_dir)
+    split, _, fit = order_value_fit(spark, data_dir)
+    return _predictions(split, fit)
 
 
 def order_value_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE and R-squared of the held-out predictions in log space."""
-    pred = _predictions(spark, data_dir)
+    split, _, fit = order_value_fit(spark, data_dir)
+    return prediction_errors(split, fit)
+
+
+def prediction_errors(split: DataFrame, fit) -> DataFrame:
+    """Errors of an order-value fit on the test invoices of its split."""
+    pred = _predictions(split, fit)
     err = F.col("actual") - F.col("predicted")
     mean_actual = pred.agg(F.avg("actual")).scalar()
     agg = pred.agg(F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),

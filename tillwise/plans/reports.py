@@ -104,6 +104,19 @@ FROM keyed GROUP BY country ORDER BY total_revenue DESC NULLS LAST, country NULL
 """
 
 
+def top_country_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The batch report's printed country table: the ``n`` rows of the country summary with the most revenue."""
+    return _country_summary(spark, data_dir).orderBy(
+        F.col("total_revenue").desc_nulls_last(), F.col("country").asc_nulls_first()).limit(n).select(
+        "country", "region", "orders", "customers", "total_revenue", "revenue_per_customer")
+
+
+TOP_COUNTRY_REPORT_SQL = f"""
+SELECT country, region, orders, customers, total_revenue, revenue_per_customer FROM ({COUNTRY_SUMMARY_SQL})
+ORDER BY total_revenue DESC NULLS LAST, country NULLS FIRST LIMIT 10
+"""
+
+
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and product name of batch sales, anonymous ones included."""
     df = batch_sales(raw_lines(spark, data_dir),

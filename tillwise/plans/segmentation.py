@@ -14,6 +14,7 @@ from tillwise.plans.common import raw_lines
 from tillwise.plans.features import batch_rfm_standardized_frame, customer_rfm_frame
 from tillwise.plans.reports import _country_summary, product_summary_top25
 from tillwise.session import work_root
+from tillwise.sources.saved_tables import save_tables, saved_table
 
 RFM = ["recency", "frequency", "monetary"]
 RFM_Z = ["recency_z", "frequency_z", "monetary_z"]
@@ -49,11 +50,14 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataF
     return segments(spark, data_dir, k)
 
 
+def segment_centres(labelled: DataFrame) -> DataFrame:
+    """Mean standardised RFM and size of each segment of ``segments``."""
+    return labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in RFM_Z], F.count(F.lit(1)).alias("customers"))
+
+
 def rfm_cluster_centres(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Mean standardised RFM and size of each segment."""
-    seg = segments(spark, data_dir, k)
-    return (seg.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in RFM_Z],
-                                       F.count(F.lit(1)).alias("customers")))
+    """Mean standardised RFM and size of each customer segment."""
+    return segment_centres(segments(spark, data_dir, k))
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 11)) -> DataFrame:
@@ -158,17 +162,15 @@ def batch_cluster_report_overall(spark: SparkSession, data_dir: str) -> DataFram
 
 def batch_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
                      ) -> DataFrame:
-    """Runs the batch report end to end and saves its three tables into ``out_dir``
-    (default: ``batch_report`` under the shared work folder), replacing older versions.
+    """Runs the batch report end to end and saves its tables in ``out_dir`` (default: ``batch_report``
+    under the shared work folder). All three replace those of the run before at once.
 
     Saves the country summary, the first 25 rows of the product summary and the
-    customer clusters; returns the saved country summary.
+    customer clusters; returns the saved country summary. See ``sources.saved_tables`` for reading them.
     """
     out = out_dir or f"{work_root(spark)}/batch_report"
-    raw = raw_lines(spark, data_dir)
-    summary = _country_summary(spark, data_dir)
-    summary.write.mode("overwrite").parquet(f"{out}/country_summary")
-    product_summary_top25(spark, data_dir).drop("rank").write.mode("overwrite").parquet(
-        f"{out}/product_top25")
-    batch_clusters_frame(raw).write.mode("overwrite").parquet(f"{out}/customer_clusters")
-    return spark.read.parquet(f"{out}/country_summary")
+    save_tables(spark, out, {
+        "country_summary": _country_summary(spark, data_dir),
+        "product_top25": product_summary_top25(spark, data_dir).drop("rank"),
+        "customer_clusters": batch_clusters_frame(raw_lines(spark, data_dir))})
+    return saved_table(spark, out, "country_summary")
