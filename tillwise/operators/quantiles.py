@@ -2,17 +2,17 @@
 
 Spark's exact ``percentile`` merges every distinct value of a global group in a
 single task, which does not survive a high-cardinality column at scale. Here the
-value at a rank is found digit by digit. Doubles sort like the integers that their
-bits make, once those of negative numbers are turned over. Each pass counts, among the values that
-begin with the digits found so far, how often each next digit occurs, and so settles
-11 more bits. Six passes settle all 64, whatever the values and however many are equal. A task
-keeps 2,048 counters for each rank wanted, and no value leaves it.
+value at a rank is found by narrowing. Doubles sort like the integers that their
+bits make, once those of negative numbers are turned over. Each pass cuts the range of integers
+that holds the rank into up to 2,048 equal bins, counts the values of each, and goes on with the smallest and largest
+one of the bin that the rank falls into. Two or three passes mostly do, and six always, whatever the
+values and however many are equal. No value but those two leaves a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DIGITS = [(53, 11), (42, 11), (31, 11), (20, 11), (9, 11), (0, 9)]  # lowest bit and width, from the top down
+_BIN_BITS = 11
 _TOP = np.uint64(1 << 63)
 
 
@@ -63,34 +63,44 @@ def _rank_value(values: dict[int, float], p: float, n: int, method: str) -> floa
     return values[min(math.ceil(j) - 1, n - 1)]
 
 
-def _digit_counts(data: DataFrame, begun: dict[str, list[int]], low: int, width: int) -> dict[tuple[str, int], list[tuple[int, int]]]:
-    """For each column and beginning: how often each next digit follows it, in ascending order of the digit."""
+def _binned(data: DataFrame, ranges: dict[str, list[tuple[int, int]]]) -> dict[tuple[str, tuple[int, int]], list[tuple[int, int, int]]]:
+    """For each range of a column: its bins that hold values, in order, as smallest value, largest value and count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {(c, begin): np.zeros(1 << width, np.int64) for c, begins in begun.items() for begin in begins}
+        shape = 1 << _BIN_BITS
+        totals = {(c, r): (np.full(shape, 2**64 - 1, np.uint64), np.zeros(shape, np.uint64), np.zeros(shape, np.int64))
+                  for c, of in ranges.items() for r in of}
         for batch in batches:
-            for c, begins in begun.items():
-                keys = _sortable(batch.column(c).drop_null().to_numpy())
-                before = keys >> np.uint64(low + width) if low + width < 64 else np.zeros(len(keys), np.uint64)
-                digits = ((keys >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int64)
-                for begin in begins:
-                    totals[c, begin] += np.bincount(digits[before == np.uint64(begin)], minlength=1 << width)
-        rows = [(c, i, d, n) for c, begins in begun.items() for i, begin in enumerate(begins)
-                for d, n in enumerate(totals[c, begin].tolist()) if n]
+            for c, of in ranges.items():
+                keys = np.sort(_sortable(batch.column(c).drop_null().to_numpy()))
+                for low, high in of:
+                    inside = keys[np.searchsorted(keys, np.uint64(low)):np.searchsorted(keys, np.uint64(high), "right")]
+                    bins = (inside - np.uint64(low)) >> np.uint64(max((high - low).bit_length() - _BIN_BITS, 0))
+                    first = np.flatnonzero(np.diff(bins, prepend=np.uint64(2**64 - 1)) != 0)
+                    last, at = np.append(first[1:], len(inside)) if len(first) else first, bins[first].astype(np.int64)
+                    smallest, largest, n = totals[c, (low, high)]
+                    smallest[at] = np.minimum(smallest[at], inside[first])
+                    largest[at] = np.maximum(largest[at], inside[last - 1])
+                    n[at] += last - first
+        # Unsigned integers travel as signed ones with their top bit turned over, which keeps their order.
+        rows = [(c, i, b, int((smallest[b] ^ _TOP).view(np.int64)), int((largest[b] ^ _TOP).view(np.int64)), int(n[b]))
+                for c, of in ranges.items() for i, r in enumerate(of) for smallest, largest, n in [totals[c, r]]
+                for b in np.flatnonzero(n).tolist()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["name", "begin", "digit", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["name", "range", "bin", "low", "high", "n"])
 
-    found: dict[tuple[str, int], list[tuple[int, int]]] = {}
-    for r in data.mapInArrow(count, "name string, begin long, digit long, n long").groupBy("name", "begin", "digit").agg(
-            F.sum("n").alias("n")).collect():
-        found.setdefault((r["name"], begun[r["name"]][r["begin"]]), []).append((r["digit"], r["n"]))
-    return {key: sorted(counts) for key, counts in found.items()}
+    found: dict[tuple[str, tuple[int, int]], list[tuple[int, int, int]]] = {}
+    for r in data.mapInArrow(count, "name string, range long, bin long, low long, high long, n long").groupBy("name", "range", "bin").agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n")).collect():
+        found.setdefault((r["name"], ranges[r["name"]][r["range"]]), []).append((r["low"] + 2**63, r["high"] + 2**63, r["n"]))
+    return {key: sorted(bins) for key, bins in found.items()}
 
 
-def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]]) -> tuple[dict[str, dict], dict[str, dict[int, float]]]:
+def values_at_ranks(df: DataFrame, ranks: dict[str, list[int] | Callable[[int], Iterable[int]]]
+                    ) -> tuple[dict[str, dict], dict[str, dict[int, float]]]:
     """Exact values at 0-based ascending ranks of numeric columns (nulls ignored).
 
-    ``ranks`` maps a column to the ranks wanted; a rank may be given as a
-    negative number meaning ``n + rank``. Returns per-column ``count``, ``min``
+    ``ranks`` maps a column to the ranks wanted, or to a function that returns them for a number of values; a
+    negative rank means ``n + rank``. Returns per-column ``count``, ``min``
     and ``max`` and the values found. The work grows with the number of ranks, so ask for a few.
     """
     cols = list(ranks)
@@ -101,21 +111,29 @@ def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]]) -> tuple[dict[st
         row = data.agg(*[e for c in cols for e in (
             F.count(c).alias(f"n_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"))]).first()
         stats = {c: {"count": row[f"n_{c}"], "min": row[f"min_{c}"], "max": row[f"max_{c}"]} for c in cols}
-        # Per column and rank: the digits found so far, and how many values with these digits come before it.
-        state = {(c, r if r >= 0 else stats[c]["count"] + r): (0, r if r >= 0 else stats[c]["count"] + r)
-                 for c in cols if stats[c]["count"] for r in ranks[c]}
-        for low, width in _DIGITS if state else []:
-            begun = {c: sorted({begin for (of, _), (begin, _) in state.items() if of == c}) for c, _ in state}
-            counts = _digit_counts(data, begun, low, width)
-            for (c, rank), (begin, left) in state.items():
-                for digit, n in counts[c, begin]:
+        # Per column and rank: the range that holds it, and its rank among the values of that range.
+        state = {}
+        for c in cols:
+            n = stats[c]["count"]
+            if n:
+                whole = tuple(_sortable(np.array([stats[c]["min"], stats[c]["max"]])).tolist())
+                for r in ranks[c](n) if callable(ranks[c]) else ranks[c]:
+                    state[c, r % n] = whole, r % n
+        while open_ := {key: of for key, of in state.items() if of[0][0] < of[0][1]}:
+            ranges: dict[str, list] = {}
+            for (c, _), (of, _) in open_.items():
+                if of not in ranges.setdefault(c, []):
+                    ranges[c].append(of)
+            bins = _binned(data, ranges)
+            for (c, rank), (of, left) in open_.items():
+                for low, high, n in bins[c, of]:
                     if left < n:
-                        state[c, rank] = begin << width | digit, left
+                        state[c, rank] = (low, high), left
                         break
                     left -= n
         found: dict[str, dict[int, float]] = {c: {} for c in cols}
-        for (c, rank), (key, _) in state.items():
-            found[c][rank] = _double(key)
+        for (c, rank), ((low, _), _) in state.items():
+            found[c][rank] = _double(low)
         return stats, found
     finally:
         if not df.is_cached:
@@ -132,17 +150,8 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float], method: str =
     """
     if method not in ("linear", "averaged"):
         raise ValueError(f"unknown quantile method {method!r}")
-    # Ranks depend on n, so fetch n first through a cheap count and then select.
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first()
-    ranks = {}
-    for c in cols:
-        n = counts[c]
-        rs = set()
-        if n:
-            for p in probs:
-                rs.update(_linear_ranks(p, n) if method == "linear" else _averaged_ranks(p, n))
-        ranks[c] = sorted(rs)
-    stats, found = values_at_ranks(df, ranks)
+    rule = _linear_ranks if method == "linear" else _averaged_ranks
+    stats, found = values_at_ranks(df, {c: lambda n: {r for p in probs for r in rule(p, n)} for c in cols})
     out = {}
     for c in cols:
         n = stats[c]["count"]
