@@ -142,12 +142,19 @@ def test_source_mixing(docs, rows, empty, shard_words):
         assert r["size"] == len(WORD.findall(text or "")) and r["source_size"] == sizes[source]
         assert r["target"] == pytest.approx(target[source]) and 0 <= r["taken"] <= 2 * r["size"]
         taken[source] += r["taken"]
-    assert all(abs(taken[s] - target[s]) <= 150 for s in order)
+    whole = [s for s in order if sizes[s] < shard_words]
+    assert all(abs(taken[s] - target[s]) <= (1 if s in whole else 150) for s in order)
     mixed = mixture(docs, shard_words=shard_words).groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("n"))
     assert {r["doc_id"]: r["n"] for r in mixed.collect()} == {i: r["taken"] for i, r in found.items() if r["taken"]}
     assert mix_sources(empty).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    frame = spark.createDataFrame([(i, "word " * 20, "ab"[i % 2]) for i in range(10)], "doc_id long, text string, source string")
+    found = mix_sources(frame, weights=(1, 1), share=1.5).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert [(r["target"], r["taken"]) for r in found] == [(150, 300)]
+
+
 def test_small_sources_stay_in_the_mixture(spark):
     rows = [(i, "word " * 400, "a") for i in range(10)] + [(10, "only five words are here", "b"), (11, "x " * 90, "c")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -62,3 +62,14 @@ def test_main_text(spark):
     assert [found[i]["text"] for i in (100, 101, 102, 103)] == ["", "", "", f"Title {body}"]
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
     assert main_texts(pages.limit(0)).count() == 0
+
+
+def test_main_text_without_article_tags(spark):
+    body = [f"A paragraph that was made up for the test and has the number {i}, among several others." for i in range(5)]
+    def page(content: str) -> str:
+        return (f'<body><div class="menu"><ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul></div>{content}'
+                '<div class="footer"><p>Copyright</p></div></body>')
+
+    article = '<div class="content"><h1>Title</h1>' + "".join(f"<p>{p}</p>" for p in body) + "</div>"
+    pages = spark.createDataFrame([(i, "u", page(article)) for i in range(5)], "page_id long, url string, html string")
+    assert {r["text"] for r in main_texts(pages).collect()} == {" ".join(["Title", *body])}

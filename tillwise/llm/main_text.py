@@ -2,7 +2,8 @@
 
 The network reads a page's blocks in order, each as hashed tags and class names on its path,
 hashed words and a few measures, and so sees the whole page from both sides of a block. It learns
-from pages of the given table that mark their article with a tag of its own. The learner redraws
+from pages of the given table that mark their article with a tag of its own, and from made-up pages
+where the table has few of them. The learner redraws
 their layouts: other containers around the article, and menus, notices, forms, adverts, side
 columns and reader comments around and inside it.
 """
@@ -24,6 +25,7 @@ from tillwise.llm.html_blocks import Block, blocks
 from tillwise.llm.sequence_labeller import SequenceLabeller
 
 TRAINING_PAGES = 300
+_FEW_PAGES = 50
 _PATH, _WORDS = 128, 32
 _WIDTH = _PATH + _WORDS + 5
 
@@ -109,6 +111,17 @@ def _redrawn(page: list[tuple[Block, int]], texts: list[str], draw: random.Rando
     return out
 
 
+def _made_up_page(draw: random.Random) -> str:
+    """A plain page of invented words with an article, a menu and a footer."""
+    def words(n: int) -> str:
+        return " ".join("".join(draw.choice("bdfgklmnprst") + draw.choice("aeiou") for _ in range(draw.randint(1, 4))) for _ in range(n)).capitalize()
+
+    menu = "".join(f"<li><a href=/>{words(draw.randint(1, 3))}</a></li>" for _ in range(draw.randint(2, 8)))
+    article = "".join(f"<p>{words(draw.randint(8, 80))}.</p>" for _ in range(draw.randint(2, 9)))
+    return (f"<html><body><nav><ul>{menu}</ul></nav><article><h1>{words(draw.randint(2, 8))}</h1>{article}</article>"
+            f"<footer><p>{words(draw.randint(2, 9))}</p></footer></body></html>")
+
+
 def learn_labeller(htmls: list[str], copies: int = 3, seed: int = 9, longest: int = 120) -> SequenceLabeller:
     """Fits the network on pages that mark their article, as they are and redrawn. Only for learning,
     sequences over ``longest`` blocks are cut."""
@@ -117,10 +130,7 @@ def learn_labeller(htmls: list[str], copies: int = 3, seed: int = 9, longest: in
     texts = [b.text for p in pages for b, label in p if not label] + [b.text[:draw.randint(20, 300)] for p in pages for b, _ in p]
     rows = [x[:longest] for p in pages for x in (p, *(_redrawn(p, texts, draw) for _ in range(copies)))]
     model = SequenceLabeller(_WIDTH)
-    if not rows:
-        # Nothing to learn from: every score is 0.5, so every block stays.
-        model.weights["out"][:] = 0
-    else:
+    if rows:
         model.fit(_vectors([[b for b, _ in r] for r in rows]), [np.array([y for _, y in r], np.float32) for r in rows])
     return model
 
@@ -138,18 +148,21 @@ def _extract(model: SequenceLabeller):
     return run
 
 
-def main_texts(pages: DataFrame, training_pages: int = TRAINING_PAGES, seed: int = 9) -> DataFrame:
+def main_texts(pages: DataFrame, training_pages: int = TRAINING_PAGES, seed: int = 9,
+               training_chars: int = 500_000) -> DataFrame:
     """The article text of every page: ``page_id``, ``url``, ``text`` and ``n_chars`` (code points).
 
     Takes these columns and ``html``; other columns are ignored. Blocks that belong to the article are
     joined by one space in page order; a page without any, or with a null html, has an empty text.
     The network learns from about ``training_pages`` pages at most, drawn by a hash of the page id
-    from those with an ``article`` or ``main`` tag; every page is extracted. Without any such page
-    there is nothing to learn from, and all blocks are kept.
+    from those with an ``article`` or ``main`` tag and at most ``training_chars`` characters; every page is extracted
+    whole. If there are fewer than 50 such pages, made-up ones take the place of those missing.
     """
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]") & (F.length("html") <= training_chars))
     draw = F.pmod(F.xxhash64(F.lit(seed), "page_id"), F.lit(1 << 30)) / (1 << 30)
     sample = marked.where(draw < min(1.0, training_pages / max(marked.count(), 1)))
     htmls = [r["html"] for r in sample.select("page_id", "html").orderBy("page_id", "html").collect()]
+    invented = random.Random(seed)
+    htmls += [_made_up_page(invented) for _ in range(_FEW_PAGES - len(htmls))]
     return pages.select("page_id", "url", "html").mapInArrow(
         _extract(learn_labeller(htmls, seed=seed)), "page_id long, url string, text string, n_chars long")

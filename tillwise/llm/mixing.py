@@ -4,7 +4,7 @@ Each source's target is its weighted part of the mixture, limited by how often i
 repeat. Sainte-Lague apportionment turns the targets into whole numbers of blocks, first per
 source, then per shard of a source. A shard's documents lie end to end in a seeded order and are
 cut into blocks; the shard's quota takes blocks from the front, going round as often as needed.
-A source whose target is less than a block takes that part of one.
+Where one shard holds a whole source, the last block is cut so that the source meets its target.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
     quotas = kept(apportion(blocks.join(F.broadcast(total)).withColumn("all", F.lit(0)), ["all"],
                             [F.col("source").asc_nulls_last()]), "quotas").select(
         F.col("source").alias("name"), "source_size", "target",
-        F.when(F.col("target") > 0, F.greatest("quota", F.lit(1))).otherwise(F.col("quota")).alias("quota"))
+        F.greatest("quota", F.ceil(F.col("target") / block_words)).alias("quota"))
 
     # A shard holds about shard_words words; a third of the corpus in one source is many shards.
     shards = F.ceil((F.col("source_size") + 1) / shard_words)
@@ -108,12 +108,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
     dealt = kept(sized.join(quotas, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", shard), "dealt")
     parts = dealt.groupBy("name", "shard", "quota", "source_size", "target").agg(F.sum("size").alias("shard_size"))
     claims = parts.where("source_size > 0").select(
-        "name", "shard", "shard_size", "target", F.col("quota").alias("seats"),
+        "name", "shard", "shard_size", "source_size", "target", F.col("quota").alias("seats"),
         (F.col("quota") * F.col("shard_size") / F.col("source_size")).alias("ideal"))
     taken = apportion(claims, ["name"], [F.col("shard")]).select(
         F.col("name").alias("of"), F.col("shard").alias("part"), "shard_size",
         F.least(F.col("quota") * block_words, F.col("shard_size") * repeats,
-                F.when(F.col("target") < block_words, F.ceil("target"))).alias("words"))
+                F.when(F.col("shard_size") == F.col("source_size"), F.ceil("target"))).alias("words"))
     ordered = Window.partitionBy("name", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     placed = dealt.withColumn("upto", F.sum("size").over(ordered)).join(

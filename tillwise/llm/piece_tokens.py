@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tillwise.llm.hashing import slices
 
 SPACE = "▁"
-_KNOWN_PARTS = 500_000
+_KNOWN_PARTS = 200_000
 _LONG_PART = 64
 _NONE = (1 << 31) - 1
 
