@@ -6,7 +6,7 @@ import gzip
 
 from tillwise.llm.html_blocks import blocks
 from tillwise.llm.main_text import main_texts
-from tillwise.llm.web_archives import captures_table, read_arc, read_warc, write_warc
+from tillwise.llm.web_archives import arc_records, captures_table, read_arc, read_warc, write_warc
 
 
 def test_arc_to_warc_round_trip(spark, tmp_path):
@@ -40,6 +40,19 @@ def test_arc_to_warc_round_trip(spark, tmp_path):
     assert {r["url"]: r["payload_bytes"] for r in captures_table(records).collect()} == {u: len(p) for u, _, p in pages}
 
 
+def test_damaged_archives_give_their_sound_records():
+    # Made-up archives with a broken header, too short a length, padding after and a cut in the compressed data.
+    def record(name: str, body: bytes, length: int | None = None) -> bytes:
+        return f"http://{name}/ 1.2.3.4 20200101000000 text/html {length or len(body)}\n".encode() + body + b"\n"
+
+    sound = record("a", b"first") + b"http://x/ 1.2.3.4 someday text/html 5\nwrong\n" + record("b", b"one\ntwo three 4 5 6\n", 3) + record("c", b"last")
+    names = ["http://a/", "http://b/", "http://c/"]
+    assert [h["url"] for h, _ in arc_records(sound)] == names
+    assert [h["url"] for h, _ in arc_records(gzip.compress(sound) + b"padding")] == names
+    packed = gzip.compress(record("a", b"first")) + gzip.compress(record("b", bytes(range(256)) * 9))
+    assert [h["url"] for h, _ in arc_records(packed[:-40])] == ["http://a/"]
+
+
 def test_blocks_of_broken_markup():
     page = '<p>one <b>bold</b>er<br>two &amp; three<p class="x y">four<!-- <p>no --><script>var a = "</p>";</script><li>five</ul>six <7'
     assert [b.text for b in blocks(page)] == ["one bolder", "two & three", "four", "five", "six <7"]

@@ -11,8 +11,11 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ ARC_FIELDS = {
     b"1": ["url", "ip", "date", "type", "length"],
     b"2": ["url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"],
 }
+_DATE = re.compile(rb"[0-9]{8,14}")
 REPEAT_BYTES = 1000
 _CAPTURE = "record_id string, url string, ip string, captured_at string, http_header binary, payload binary, digest string"
 
@@ -41,17 +45,18 @@ def _http_parts(block: bytes) -> tuple[bytes, bytes]:
 
 
 def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and content of each capture in an ARC file. A record that is cut short or has a
-    broken header ends the file, as nothing says where the next one begins."""
+    """Header fields and content of each capture in an ARC file.
+
+    After a broken header, reading goes on at the next line that is a header. A file ends with the first
+    record that is cut short, also by damaged or missing compressed data.
+    """
     fields = None
-    with _open(data) as file:
+    with _open(data) as file, suppress(EOFError, gzip.BadGzipFile, zlib.error):
         while line := file.readline():
-            if not line.strip():
-                continue
             count = len(fields) if fields else (10 if line.count(b" ") >= 9 else 5)
             values = line.strip().rsplit(b" ", count - 1)
-            if len(values) < 5 or not values[-1].isdigit():
-                return
+            if len(values) < 5 or not values[-1].isdigit() or not _DATE.fullmatch(values[2]):
+                continue
             content = file.read(int(values[-1]))
             if len(content) < int(values[-1]):
                 return
