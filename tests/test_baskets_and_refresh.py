@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_frames_match, data_dir, run_sql, to_pandas
 from tillwise.operators import baskets
-from tillwise.plans import refresh, retention, segmentation
+from tillwise.plans import baskets as baskets_plans
+from tillwise.plans import campaigns, products, refresh, retention, segmentation
 from tillwise.plans.common import raw_lines
 from tillwise.plans.features import retention_features_frame, sales_halves
 from tillwise.sources.saved_tables import save_tables, saved_names, saved_table
@@ -131,3 +132,61 @@ def test_sales_history_is_the_same_after_a_second_run(spark, tmp_path):
     assert spark.read.parquet(f"{out}/lines").count() == stored == first["lines"].sum()
     assert set(first["source"]) == {"feed", "export"} and first["month"].isna().any()
     assert_frames_match(first[first["source"] == "feed"], run_sql(d, refresh.FEED_HISTORY_SQL), ["month"], rel=1e-6, abs_=1e-6)
+
+
+def test_offers_leave_out_what_was_bought(spark):
+    baskets_of = {1: "ab", 2: "bc", 3: "bcd", 4: "e", 5: "ad"}
+    items = spark.createDataFrame([(b, i) for b, of in baskets_of.items() for i in of], "basket int, item string")
+    bought = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "e")], "customer int, item string")
+    found = baskets.offers(bought, baskets.bought_together(items, "basket", "item"), "customer", "item", 2)
+    # c meets b twice; d meets a and b once each, so the smaller code comes first. e sold alone only.
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "c", 2), (1, 2, "d", 2), (2, 1, "b", 2), (2, 2, "d", 1)]
+
+
+def test_offers_are_the_same_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_PART_PURCHASES", 40)
+    monkeypatch.setattr(baskets, "_BLOCK_PAIRS", 100)
+    draw = random.Random(3)
+    counts = {(a, b): draw.randint(1, 4) for a in range(40) for b in range(a) if draw.random() < 0.4}
+    counts |= {(b, a): k for (a, b), k in counts.items()}
+    bought = {c: set(draw.sample(range(45), draw.choice([1, 3, 30]))) for c in range(25)}
+    expected = set()
+    for c, own in bought.items():
+        sums = Counter()
+        for (a, b), k in counts.items():
+            if a in own and b not in own:
+                sums[b] += k
+        expected |= {(c, r, i, k) for r, (i, k) in enumerate(sorted(sums.items(), key=lambda x: (-x[1], x[0]))[:4], 1)}
+    found = baskets.offers(spark.createDataFrame([(c, i) for c, own in bought.items() for i in own], "customer int, item int"),
+                           spark.createDataFrame([(*p, k) for p, k in counts.items()], "item int, partner int, together long"), "customer", "item", 4)
+    rows = list(map(tuple, found.collect()))
+    assert set(rows) == expected and len(rows) == len(expected)
+
+
+def test_retention_campaign_is_replaced_by_the_next_run(spark, tmp_path):
+    d, out = data_dir("sf0.001"), str(tmp_path / "campaign")
+    campaigns.retention_campaign(spark, d, out)
+    found = to_pandas(campaigns.retention_campaign(spark, d, out)).set_index("customer_id").sort_index()
+    scores = to_pandas(retention.next_period_return_scores(spark, d)).set_index("customer_id").sort_index()
+    assert list(found.index) == list(scores.index)
+    assert np.allclose(found["probability"], scores["probability"], rtol=1e-3) and np.allclose(found["revenue"], scores["total_revenue"])
+    assert (found["at_risk"] == (found["probability"] <= 0.5)).all()
+    assert np.allclose(found["revenue_at_risk"], (1 - found["probability"]) * found["revenue"])
+    offered = {}
+    for r in baskets_plans.customer_offers(spark, d).orderBy("customer_id", "rank").collect():
+        offered.setdefault(r["customer_id"], []).append(r["stock_code"])
+    assert {c: list(o) for c, o in found["offers"].items()} == {c: offered.get(c, []) for c in found.index}
+
+
+def test_forecasts_of_past_months_do_not_know_them(spark, tmp_path):
+    """Made-up lines: twice as many units in the last three months change no forecast of them."""
+    raw = raw_lines(spark, data_dir("sf0.01"))
+    latest = F.substring(F.max(F.when(F.col("invoice_date").rlike("^[0-9]{4}-"), F.col("invoice_date"))), 1, 4)
+    year = raw.agg(latest).first()[0]
+    recent = F.col("invoice_date").rlike(f"^{year}-1[0-2]-|^[0-9]{{2}}/1[0-2]/{year}")
+    raw.withColumn("quantity", F.when(recent, F.col("quantity") * 2).otherwise(F.col("quantity"))).write.parquet(f"{tmp_path}/order_lines.parquet")
+    one, two = (to_pandas(products.forecast_product_demand(spark, d)).set_index(["stock_code", "month"]).sort_index()
+                for d in (data_dir("sf0.01"), str(tmp_path)))
+    known = one["actual"].notna()
+    assert known.sum() * 2 == len(one) and (two["actual"][known] == 2 * one["actual"][known]).all()
+    assert (one["forecast"][known] == two["forecast"][known]).all() and (one["forecast"] >= 0).all()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_frames_match, data_dir, run_sql, to_pandas
-from tillwise.plans import baskets, features, lines, profiling, reports
+from tillwise.plans import baskets, campaigns, features, lines, products, profiling, reports
 
 CASES = [
     (lines.load_order_lines, lines.LOAD_ORDER_LINES_SQL),
@@ -50,6 +50,10 @@ CASES = [
     (reports.top_country_report, reports.TOP_COUNTRY_REPORT_SQL),
     (baskets.match_returns_to_sales, baskets.MATCH_RETURNS_TO_SALES_SQL),
     (baskets.cross_sell_products, baskets.CROSS_SELL_PRODUCTS_SQL),
+    (baskets.customer_offers, baskets.CUSTOMER_OFFERS_SQL),
+    (campaigns.cohort_retention, campaigns.COHORT_RETENTION_SQL),
+    (products.product_catalogue, products.PRODUCT_CATALOGUE_SQL),
+    (products.forecast_product_demand, products.FORECAST_PRODUCT_DEMAND_SQL),
     (features.country_label_codes, features.COUNTRY_LABEL_CODES_SQL),
     (features.standardized_measures, features.STANDARDIZED_MEASURES_SQL),
     (features.minmax_measures, features.MINMAX_MEASURES_SQL),

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _PART_ITEMS = 500
+_PART_PURCHASES = 1_000_000
+_BLOCK_PAIRS = 500_000
 
 
 def latest_before(events: DataFrame, past: DataFrame, key: list[str], time: str, order: str, value: str) -> DataFrame:
@@ -49,3 +55,67 @@ def bought_together(items: DataFrame, basket: str, item: str) -> DataFrame:
     counts = one.join(other, ["basket", "part"]).where("item < partner").groupBy("item", "partner").agg(F.count(F.lit(1)).alias("together"))
     sides = F.explode(F.array(F.struct("item", "partner"), F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))))
     return counts.select(sides.alias("pair"), "together").select("pair.*", "together")
+
+
+def _best_in_block(customer: str, item: str, n: int):
+    """Adds up the pair counts of one part of the customers over one block of partners, and keeps each customer's best ``n``."""
+    def best(bought: pa.Table, pairs: pa.Table) -> pa.Table:
+        partners, items = pc.unique(pairs["partner"]), pc.unique(pairs["item"])
+        partners = partners.take(pc.sort_indices(partners))
+
+        def places(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+            return pc.fill_null(pc.index_in(values, among), -1).to_numpy()
+
+        # The pairs as a sparse matrix: those of items[i] lie from first[i] to first[i + 1].
+        row = places(pairs["item"], items)
+        order = np.argsort(row, kind="stable")
+        column, together = places(pairs["partner"], partners)[order], pairs["together"].to_numpy()[order]
+        first = np.searchsorted(row[order], np.arange(len(items) + 1))
+
+        bought = bought.sort_by(customer)
+        sold, own = places(bought[item], items), places(bought[item], partners)
+        who = places(bought[customer], pc.unique(bought[customer]))
+        starts = np.flatnonzero(np.diff(who, prepend=-1))
+        smaller_first = np.arange(len(partners))[::-1]
+        customers, chosen, sums = [], [], []
+        for start, stop in zip(starts, np.append(starts, len(who))[1:], strict=True):
+            spans = [slice(first[i], first[i + 1]) for i in sold[start:stop] if i >= 0]
+            if not spans:
+                continue
+            total = np.bincount(np.concatenate([column[x] for x in spans]), np.concatenate([together[x] for x in spans]), len(partners)).astype(np.int64)
+            total[own[start:stop][own[start:stop] >= 0]] = 0
+            keys = (total * len(partners) + smaller_first)[total > 0]
+            keys = np.partition(keys, len(keys) - n)[-n:] if len(keys) > n else keys
+            customers.append(np.full(len(keys), start))
+            chosen.append(len(partners) - 1 - keys % len(partners))
+            sums.append(keys // len(partners))
+        none = [np.zeros(0, np.int64)]
+        return pa.table({customer: bought[customer].take(pa.array(np.concatenate(none + customers))),
+                         item: partners.take(pa.array(np.concatenate(none + chosen))), "together": np.concatenate(none + sums)})
+    return best
+
+
+def offers(bought: DataFrame, pairs: DataFrame, customer: str, item: str, n: int) -> DataFrame:
+    """(customer, rank, item, together): the ``n`` items that share most baskets with what a customer has bought, without those bought.
+
+    ``bought`` has each item of a customer once, ``pairs`` is what ``bought_together`` returns. An item's counts with everything the
+    customer has bought are added up; equal sums go to the smaller item. Customers without such items have no row.
+
+    Every part of the customers meets every block of the pairs in a task of its own. Parts and blocks have about the same size
+    however large the tables are, and only each customer's best items leave a task.
+    """
+    pairs = pairs.checkpoint()
+    parts, blocks = bought.count() // _PART_PURCHASES + 1, pairs.count() // _BLOCK_PAIRS + 1
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def one_of(column: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
+    left = bought.select(customer, item, one_of(customer, parts).alias("part"), every(blocks).alias("block")).groupBy("part", "block")
+    right = pairs.select("item", "partner", "together", every(parts).alias("part"), one_of("partner", blocks).alias("block")).groupBy("part", "block")
+    columns = StructType([bought.schema[customer], bought.schema[item], StructField("together", LongType())])
+    found = left.cogroup(right).applyInArrow(_best_in_block(customer, item, n), columns)
+    best = Window.partitionBy(customer).orderBy(F.desc("together"), item)
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(customer, "rank", item, "together")

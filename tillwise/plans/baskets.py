@@ -1,4 +1,4 @@
-"""Jobs on single products: what becomes of returned goods, and what sells together."""
+"""Jobs on what is bought together and brought back: returned goods, products that sell together, and offers made of them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import elapsed_days
-from tillwise.operators.baskets import bought_together, latest_before
+from tillwise.operators.baskets import bought_together, latest_before, offers
 from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines
 from tillwise.sources.order_lines import lines, sales
 
+# Codes of lines that charge for something other than a product.
+CHARGES = ["POST", "DOT", "M", "ADJUST", "BANK CHARGES"]
+
 
 def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each returned line with the customer's latest earlier sale of the same product and the days in between,
@@ -58,3 +61,25 @@ SELECT r.stock_code, CAST(r.rank AS INT) AS rank, r.partner, r.together, r.toget
   r.together / h.invoices / (p.invoices / (SELECT count(DISTINCT invoice) FROM items)) AS lift
 FROM ranked r JOIN held h ON r.stock_code = h.stock_code JOIN held p ON r.partner = p.stock_code WHERE r.rank <= 5
 """
+
+
+def customer_offers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each customer, the ``n`` products new to them that all customers most often buy together with theirs."""
+    items = sales(raw_lines(spark, data_dir), ["line_id", "invoice", "stock_code", "customer_id"]).where(
+        ~F.col("stock_code").isin(CHARGES)).select("customer_id", "invoice", "stock_code").distinct().checkpoint()
+    pairs = bought_together(items.select("invoice", "stock_code").distinct(), "invoice", "stock_code")
+    return offers(items.select("customer_id", "stock_code").distinct(), pairs, "customer_id", "stock_code", n)
+
+
+CUSTOMER_OFFERS_SQL = LINES_SQL_PREAMBLE + """
+, goods AS (SELECT * FROM sales WHERE stock_code NOT IN ('POST', 'DOT', 'M', 'ADJUST', 'BANK CHARGES')),
+items AS (SELECT DISTINCT invoice, stock_code FROM goods),
+bought AS (SELECT DISTINCT customer_id, stock_code FROM goods),
+pairs AS (SELECT a.stock_code, b.stock_code AS partner, count(*) AS n
+          FROM items a JOIN items b ON a.invoice = b.invoice AND a.stock_code <> b.stock_code GROUP BY ALL),
+scored AS (SELECT b.customer_id, p.partner AS stock_code, CAST(sum(p.n) AS BIGINT) AS together
+           FROM bought b JOIN pairs p USING (stock_code) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY together DESC, stock_code) AS rank
+           FROM scored ANTI JOIN bought USING (customer_id, stock_code))
+SELECT customer_id, CAST(rank AS INT) AS rank, stock_code, together FROM ranked WHERE rank <= 5
+"""
