@@ -7,12 +7,14 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm import personal_data
+from tillwise.llm import decontamination, personal_data
 from tillwise.llm.decontamination import benchmark_passages
 from tillwise.llm.exact_dedup import exact_duplicates
+from tillwise.llm.hashing import raw_bytes
 from tillwise.llm.line_dedup import without_repeated_lines
 from tillwise.llm.mixing import mix_sources, mixture, word_count
 from tillwise.llm.near_duplicates import near_duplicates
@@ -271,6 +273,37 @@ def test_benchmark_passages(spark, docs, empty):
     assert benchmark_passages(empty, bench).count() == 0 and benchmark_passages(frame, bench.limit(0)).count() == 0
 
 
+def _fewest_edits(item: str, text: str) -> int:
+    """Edit distance of an item to the closest part of a text."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(item, 1):
+        before, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j - 1] + (letter != other), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("hits", [1, decontamination._HITS])
+def test_edits_of_benchmark_items_up_to_the_budget(monkeypatch, hits):
+    """Made-up items with one opening; every document holds one of them with up to seven edits."""
+    monkeypatch.setattr(decontamination, "_HITS", hits)
+    draw = random.Random(11)
+    items = {n: "whichofthese" + "".join(draw.choices("abcdefgh", k=n - 12)) for n in range(24, 64)}
+    texts = {}
+    for n, item in items.items():
+        for edits in range(8):
+            letters = list(item)
+            for at in draw.sample(range(n), edits):
+                letters[at] = draw.choice(["x", "", letters[at] + "y"])
+            texts[n * 10 + edits] = "".join(draw.choices("klmnop", k=30)) + "".join(letters) + "".join(draw.choices("klmnop", k=9))
+    index = decontamination.ItemIndex(list(items), list(items.values()), 0.1, 24)
+    data, at = raw_bytes(pa.array(list(texts.values())))
+    letters, _, upto = decontamination._folded(data, at)
+    found = {(list(texts)[t], index.ids[i]): edits for t, i, _, _, edits in index.matches(letters, upto)}
+    fewest = {(t, n): _fewest_edits(item, text) for t, text in texts.items() for n, item in items.items() if abs(t // 10 - n) < 3}
+    assert {k: e for k, e in found.items() if k in fewest} == {k: e for k, e in fewest.items() if e <= k[1] // 10}
+
+
 def test_short_benchmark_items_match_whole_words(spark):
     texts = {1: "He said: the Cat, sat! Then the cat sat.", 2: "the cats at", 3: "bathe cat sat", 4: "thecat sat", 5: "the cat",
              6: "sat", 7: "é Été 42", 8: None, 9: "the cat sit"}

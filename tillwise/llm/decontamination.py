@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.hashing import raw_bytes, slices
 
-Q = 8
+# The longest q-grams of which an item of 24 letters or more always keeps one at one edit in ten letters.
+Q = 7
 INDEX_BYTES = 4 << 20
+_HITS = 1 << 22
+_CELLS = 1 << 18
 _FILTER_BITS = 22
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -50,37 +53,55 @@ def _worded(letters: np.ndarray, place: np.ndarray, upto: np.ndarray) -> tuple[n
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """Every run of eight bytes, read as one integer."""
+    """Every run of ``Q`` bytes, read as one integer."""
     n = max(len(data) - Q + 1, 0)
-    return np.ndarray((n,), "<u8", np.ascontiguousarray(data), 0, (1,)).copy() if n else np.zeros(0, np.uint64)
+    padded = np.append(data, np.zeros(8 - Q, np.uint8))
+    return np.ndarray((n,), "<u8", padded, 0, (1,)) & np.uint64((1 << 8 * Q) - 1) if n else np.zeros(0, np.uint64)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
 
 
-def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int, int]:
-    """Fewest edits that turn ``item`` into a part of ``text`` while the diagonal stays within ``width``
-    of ``low``, and where that part starts and stops."""
-    lanes = np.arange(width)
-    padded = np.zeros(len(item) + width, np.int16) - 1
-    a, b = max(low, 0), min(low + len(padded), len(text))
-    if b > a:
-        padded[a - low:b - low] = text[a:b]
-    cost, start = np.zeros(width, np.int64), lanes.copy()
-    for p, letter in enumerate(item):
+def banded_distances(items: list[np.ndarray], texts: list[np.ndarray], lows: list[int], width: int, budget: int) -> np.ndarray:
+    """For each item and its text: the fewest edits that turn the item into a part of the text while the diagonal stays within
+    ``width`` of its ``low``, and where that part starts and stops. Those that need more than ``budget`` edits get ``budget + 1``.
+
+    All pairs advance together, letter by letter, and leave once they are over the budget.
+    """
+    found = np.full((len(items), 3), budget + 1, np.int64)
+    length, lanes = np.array([len(x) for x in items]), np.arange(width)
+    letters = np.zeros((len(items), length.max(initial=0)), np.int16)
+    padded = np.full((len(items), letters.shape[1] + width), -1, np.int16)
+    for k, (item, text, low) in enumerate(zip(items, texts, lows, strict=True)):
+        letters[k, :len(item)] = item
+        a, b = max(low, 0), min(low + len(item) + width, len(text))
+        if b > a:
+            padded[k, a - low:b - low] = text[a:b]
+    live = np.arange(len(items))
+    cost, start = np.zeros((len(items), width), np.int64), np.tile(lanes, (len(items), 1))
+    for p in range(letters.shape[1]):
         # From the same diagonal by match or exchange, from the next by leaving out a letter of the item.
-        kept_ = cost + (padded[p:p + width] != letter)
-        fewer = np.append(cost[1:] + 1, len(item) + width)
-        start = np.where(fewer < kept_, np.append(start[1:], 0), start)
-        best = np.minimum(kept_, fewer)
+        level = cost + (padded[:, p:p + width] != letters[:, p:p + 1])
+        fewer = cost[:, 1:] + 1 < level[:, :-1]
+        level[:, :-1] = np.where(fewer, cost[:, 1:] + 1, level[:, :-1])
+        start[:, :-1] = np.where(fewer, start[:, 1:], start[:, :-1])
         # Along the text by extra letters: a running minimum over the diagonals before.
-        level = best - lanes
-        lowest = np.minimum.accumulate(level)
-        source = np.maximum.accumulate(np.where(level == lowest, lanes, 0))
-        cost, start = lowest + lanes, start[source]
-    end = int(cost.argmin())
-    return int(cost[end]), low + int(start[end]), low + len(item) + end
+        level -= lanes
+        lowest = np.minimum.accumulate(level, axis=1)
+        source = np.maximum.accumulate(np.where(level == lowest, lanes, 0), axis=1)
+        cost, start = lowest + lanes, np.take_along_axis(start, source, 1)
+        least, whole = cost.min(axis=1), length[live] == p + 1
+        ended = np.flatnonzero(whole & (least <= budget))
+        end = cost[ended].argmin(axis=1)
+        found[live[ended]] = np.column_stack([least[ended], start[ended, end], p + 1 + end])
+        stay = ~whole & (least <= budget)
+        if not stay.all():
+            live, cost, start, letters, padded = live[stay], cost[stay], start[stay], letters[stay], padded[stay]
+            if not len(live):
+                break
+    found[:, 1:] += np.array(lows, np.int64).reshape(-1, 1)
+    return found
 
 
 class ItemIndex:
@@ -114,47 +135,59 @@ class ItemIndex:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[_slot(self.grams)] = True
 
-    def bands(self, letters: np.ndarray, upto: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, item, lowest diagonal) of each band with enough shared q-grams."""
+    def bands(self, letters: np.ndarray, upto: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, item, lowest diagonal) of each band with enough shared q-grams, for some texts at a time: as many as
+        share about ``_HITS`` q-grams with the items, or a single one."""
         grams = _grams(letters)
         at = np.flatnonzero(self.filter[_slot(grams)])
         first, last = np.searchsorted(self.grams, grams[at], "left"), np.searchsorted(self.grams, grams[at], "right")
-        n = last - first
-        at = np.repeat(at, n)
-        entry = np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
         text = np.searchsorted(upto, at, "right") - 1
-        inside = at + Q <= upto[text + 1]
-        at, entry, text = at[inside], entry[inside], text[inside]
-        item = self.item[entry]
+        inside = (last > first) & (at + Q <= upto[text + 1])
+        at, first, n, text = at[inside], first[inside], (last - first)[inside], text[inside]
+        before = np.append(0, np.cumsum(n))[np.searchsorted(text, text)]
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(before // _HITS)) + 1):
+            yield self._count(at[part] - upto[text[part]], first[part], n[part], text[part])
+
+    def _count(self, at: np.ndarray, first: np.ndarray, n: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+        at, text, item = np.repeat(at, n), np.repeat(text, n), self.item[entry]
         half = self.budget[item] + 1
         # Diagonals count from the item's length before the text, so they are never negative.
-        diagonal = at - upto[text] - self.place[entry] + self.length[item]
-        key = np.concatenate([text, text]), np.concatenate([item, item]), np.concatenate([diagonal // half, diagonal // half - 1])
-        wide = int(key[2].max(initial=0)) + 2
-        codes, count = np.unique((key[0] * len(self.items) + key[1]) * wide + key[2] + 1, return_counts=True)
+        band = (at - self.place[entry] + self.length[item]) // half
+        wide = int(band.max(initial=0)) + 2
+        pair = (text * len(self.items) + item) * wide + band
+        codes, count = np.unique(np.concatenate([pair, pair + 1]), return_counts=True)
         pair, band = codes // wide, codes % wide - 1
-        enough = count >= self.needed[pair % max(len(self.items), 1)]
-        pair, band = pair[enough], band[enough]
         item = pair % max(len(self.items), 1)
+        enough = count >= self.needed[item]
+        pair, band, item = pair[enough], band[enough], item[enough]
         return pair // max(len(self.items), 1), item, band * (self.budget[item] + 1) - self.length[item]
 
     def matches(self, letters: np.ndarray, upto: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, start, stop, edits) in letters; of overlapping finds of an item, the closest."""
-        best: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for text, item, low in zip(*(x.tolist() for x in self.bands(letters, upto)), strict=True):
-            budget = int(self.budget[item])
-            body = letters[upto[text]:upto[text + 1]]
-            edits, start, stop = banded_distance(self.items[item], body, low - budget, 4 * budget + 3)
-            if edits <= budget:
-                found = best.setdefault((text, item), [])
+        for texts, items, lows in self.bands(letters, upto):
+            aligned = np.zeros((len(items), 3), np.int64)
+            budgets = self.budget[items]
+            for budget in np.unique(budgets).tolist():
+                alike = np.flatnonzero(budgets == budget)
+                # Items of like length share a part, and a part's arrays stay small.
+                alike = alike[np.argsort(self.length[items[alike]], kind="stable")]
+                width = 4 * budget + 3
+                for part in np.split(alike, range(max(1, _CELLS // width), len(alike), max(1, _CELLS // width))):
+                    aligned[part] = banded_distances([self.items[i] for i in items[part]], [letters[upto[t]:upto[t + 1]] for t in texts[part]],
+                                                     (lows[part] - budget).tolist(), width, budget)
+            best: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+            for k in np.flatnonzero(aligned[:, 0] <= budgets).tolist():
+                edits, start, stop = aligned[k].tolist()
+                found = best.setdefault((int(texts[k]), int(items[k])), [])
                 if found and start < found[-1][1]:
                     if edits < found[-1][2]:
                         found[-1] = (start, stop, edits)
                 else:
                     found.append((start, stop, edits))
-        for (text, item), found in best.items():
-            for start, stop, edits in found:
-                yield text, item, start, stop, edits
+            for (text, item), found in best.items():
+                for start, stop, edits in found:
+                    yield text, item, start, stop, edits
 
     def exact(self, letters: np.ndarray, place: np.ndarray, upto: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Like ``matches``, for the short items: whole words without an edit."""
