@@ -166,16 +166,23 @@ class ItemIndex:
     def matches(self, letters: np.ndarray, upto: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, start, stop, edits) in letters; of overlapping finds of an item, the closest."""
         for texts, items, lows in self.bands(letters, upto):
-            aligned = np.zeros((len(items), 3), np.int64)
             budgets = self.budget[items]
+            aligned = np.repeat(budgets + 1, 3).reshape(-1, 3)
             for budget in np.unique(budgets).tolist():
                 alike = np.flatnonzero(budgets == budget)
                 # Items of like length share a part, and a part's arrays stay small.
                 alike = alike[np.argsort(self.length[items[alike]], kind="stable")]
                 width = 4 * budget + 3
                 for part in np.split(alike, range(max(1, _CELLS // width), len(alike), max(1, _CELLS // width))):
-                    aligned[part] = banded_distances([self.items[i] for i in items[part]], [letters[upto[t]:upto[t + 1]] for t in texts[part]],
-                                                     (lows[part] - budget).tolist(), width, budget)
+                    # Half an item needs no more edits than all of it. Items often open alike, so their second halves tell them apart sooner.
+                    for share in (2, 0):
+                        skipped = self.length[items[part]] // share if share else np.zeros(len(part), np.int64)
+                        aligned[part] = banded_distances(
+                            [self.items[i][k:] for i, k in zip(items[part], skipped, strict=True)], [letters[upto[t]:upto[t + 1]] for t in texts[part]],
+                            (lows[part] - budget + skipped).tolist(), width, budget)
+                        part = part[aligned[part, 0] <= budget]
+                        if not len(part):
+                            break
             best: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
             for k in np.flatnonzero(aligned[:, 0] <= budgets).tolist():
                 edits, start, stop = aligned[k].tolist()
