@@ -175,8 +175,8 @@ class ItemIndex:
                 width = 4 * budget + 3
                 for part in np.split(alike, range(max(1, _CELLS // width), len(alike), max(1, _CELLS // width))):
                     # Half an item needs no more edits than all of it. Items often open alike, so their second halves tell them apart sooner.
-                    for share in (2, 0):
-                        skipped = self.length[items[part]] // share if share else np.zeros(len(part), np.int64)
+                    for halves in (1, 0):
+                        skipped = self.length[items[part]] // 2 * halves
                         aligned[part] = banded_distances(
                             [self.items[i][k:] for i, k in zip(items[part], skipped, strict=True)], [letters[upto[t]:upto[t + 1]] for t in texts[part]],
                             (lows[part] - budget + skipped).tolist(), width, budget)
