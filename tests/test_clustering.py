@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from tests.conftest import data_dir
+from pyspark.sql import functions as F
+
 from tillwise.operators.cluster_sweep import fit_sweep, silhouettes
 from tillwise.plans import segmentation
 from tillwise.plans.common import raw_lines
@@ -97,3 +99,13 @@ def test_batch_cluster_reports_follow_from_the_clusters(spark):
     assert np.allclose(summary.sort_index()["max_distance"], groups["distance"].max(), atol=1e-8)
     assert np.allclose(x["distance"], np.sqrt(((values - centres.loc[x["cluster"]].to_numpy()) ** 2).sum(axis=1)), atol=1e-8)
     assert summary["ccc"].iloc[0] == pytest.approx(overall["ccc"]) and summary["pseudo_f"].iloc[0] == pytest.approx(overall["pseudo_f"])
+
+
+def test_blocks_of_points_meet_once_if_all_are_scored(spark, capsys):
+    points = spark.range(60).selectExpr("id AS customer_id", "CAST(id * id % 17 AS double) AS x", "CAST(id % 3 AS int) AS cluster")
+    every = silhouettes(points, ["x"], ["cluster"], block_rows=9)
+    every.explain()
+    once = capsys.readouterr().out
+    asked = silhouettes(points, ["x"], ["cluster"], scored=F.lit(True), block_rows=9)
+    assert "sequence(cast(pmod(xxhash64(customer_id" in once
+    assert abs(every.first()["silhouette"] - asked.first()["silhouette"]) < 1e-12
