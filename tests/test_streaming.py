@@ -87,3 +87,18 @@ def test_customer_state_batch_replay_adds_nothing(spark, tmp_path):
     rows = {r["customer_id"]: r for r in S.customer_rfm_view(spark, state).collect()}
     assert (rows[1]["recency"], rows[1]["frequency"], rows[1]["monetary"]) == (1, 2, 14.0)
     assert (rows[2]["recency"], rows[2]["frequency"], rows[2]["monetary"]) == (4, 1, 1.0)
+
+
+def test_large_months_are_stored_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "_FILE_LINES", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))
+    t0 = dt.datetime(2024, 1, 1, 12)
+    for first in (0, 40):  # the second delivery repeats 20 lines of the first
+        rows = [_line(i, t0 + dt.timedelta(hours=i)) for i in range(first, first + 60)]
+        _deliver(spark, landing, rows + rows[:5])
+        S.start_ingest(S.line_stream(spark, landing), table, ckpt).awaitTermination()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(table)
+    assert sorted(r["line_id"] for r in stored.collect()) == list(range(100))
+    assert stored.where("line_id < 60").select(F.input_file_name()).distinct().count() > 1

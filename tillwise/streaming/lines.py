@@ -17,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.dates import elapsed_days, month_key
 from tillwise.sources.order_lines import LINE_COLUMNS, is_sale, typed_lines
 
+# Lines of one month go to files of about this size.
+_FILE_LINES = 1_000_000
+
 RAW_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("invoice", T.StringType()),
@@ -58,35 +61,36 @@ def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     """Appends typed lines to a Parquet table partitioned by export month, each line once.
 
     Each micro-batch keeps only lines absent from the table. A repeated delivery carries its
-    original's export time, so the anti-join reads the line ids of just the months and the
-    span of export times in the batch; a replayed batch appends nothing new.
+    original's export time, so the batch meets the line ids of just the months and the span of
+    export times in it; a replayed batch appends nothing new. Lines are shuffled once, by month
+    and part of the month: copies meet there, and each part is written as one file.
     """
     typed = typed_lines(stream, LINE_COLUMNS).withColumn(
         "export_month", F.date_format("exported_at", "yyyy-MM"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.dropDuplicates(["line_id"]).persist()
+        spans = batch.groupBy("export_month").agg(
+            F.min("exported_at").alias("first"), F.max("exported_at").alias("last"), F.count(F.lit(1)).alias("lines")).collect()
+        if not spans:
+            return
+        exported = F.col("exported_at").between(min(s["first"] for s in spans), max(s["last"] for s in spans))
+        parts = max(s["lines"] for s in spans) // _FILE_LINES + 1
+        arrived = batch.select("export_month", "line_id", F.struct(*[c for c in LINE_COLUMNS if c != "line_id"]).alias("line"))
         try:
-            spans = batch.groupBy("export_month").agg(
-                F.min("exported_at").alias("first"), F.max("exported_at").alias("last")).collect()
-            if not spans:
-                return
-            exported = F.col("exported_at").between(min(s["first"] for s in spans),
-                                                    max(s["last"] for s in spans))
-            fresh = batch
-            try:
-                existing = (spark.read.parquet(table_dir)
-                            .where(F.col("export_month").isin([s["export_month"] for s in spans]) & exported)
-                            .select("line_id"))
-                fresh = batch.join(existing, "line_id", "left_anti")
-            except Exception as err:  # the table does not exist before the first batch
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
-            (fresh.hint("rebalance", "export_month").sortWithinPartitions("export_month", "exported_at")
-             .write.mode("append").partitionBy("export_month").parquet(table_dir))
-        finally:
-            batch.unpersist()
+            existing = (spark.read.parquet(table_dir)
+                        .where(F.col("export_month").isin([s["export_month"] for s in spans]) & exported)
+                        .select("export_month", "line_id"))
+            arrived = arrived.unionByName(existing, allowMissingColumns=True)
+        except Exception as err:  # the table does not exist before the first batch
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+        part = F.pmod(F.xxhash64("line_id"), F.lit(parts))
+        fresh = (arrived.withColumn("part", part).repartition("export_month", "part").groupBy("export_month", "part", "line_id")
+                 .agg(F.first("line").alias("line"), F.count_if(F.col("line").isNull()).alias("stored")).where("stored = 0"))
+        (fresh.select("line_id", "line.*", "export_month").select(*LINE_COLUMNS, "export_month")
+         .sortWithinPartitions("export_month", "exported_at")
+         .write.mode("append").partitionBy("export_month").parquet(table_dir))
 
     writer = (typed.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
