@@ -190,3 +190,12 @@ def test_forecasts_of_past_months_do_not_know_them(spark, tmp_path):
     known = one["actual"].notna()
     assert known.sum() * 2 == len(one) and (two["actual"][known] == 2 * one["actual"][known]).all()
     assert (one["forecast"][known] == two["forecast"][known]).all() and (one["forecast"] >= 0).all()
+
+
+def test_pair_counts_are_spread_over_tasks_by_the_number_of_items(spark, monkeypatch, capsys):
+    monkeypatch.setattr(baskets, "_TASK_ITEMS", 1)
+    items = spark.createDataFrame([(b, i) for b in range(9) for i in range(b + 1)], "basket int, item int")
+    found = baskets.bought_together(items, "basket", "item")
+    found.explain()
+    assert ", 46), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {(r["item"], r["partner"]): r["together"] for r in found.collect()} == {(a, b): 9 - max(a, b) for a in range(9) for b in range(9) if a != b}

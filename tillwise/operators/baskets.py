@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _PART_ITEMS = 500
+_TASK_ITEMS = 300_000
 _PART_PURCHASES = 1_000_000
 _BLOCK_PAIRS = 500_000
 
@@ -46,12 +47,16 @@ def bought_together(items: DataFrame, basket: str, item: str) -> DataFrame:
     """(item, partner, together): in how many baskets two different items meet, from either one's side.
 
     ``items`` has each item of a basket once. Large baskets are cut into parts of about 500 items, each of which meets the whole
-    basket in a task of its own. Pairs are counted within a task before they are shuffled.
+    basket in a task of its own. Pairs are counted within a task before they are shuffled. A task gets about 300,000 items however large
+    the table is, as the pairs it counts fill far more memory than the items do. Numbers as items take less room than text.
     """
+    tasks = items.count() // _TASK_ITEMS + 1
     parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(basket)) / _PART_ITEMS).cast("int")
     sized = items.select(F.col(basket).alias("basket"), F.col(item).alias("item"), parts.alias("parts"))
     one = sized.select("basket", "item", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int").alias("part"))
     other = sized.select("basket", F.col("item").alias("partner"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    if tasks > 1:
+        one, other = (side.repartition(tasks, "basket", "part") for side in (one, other))
     counts = one.join(other, ["basket", "part"]).where("item < partner").groupBy("item", "partner").agg(F.count(F.lit(1)).alias("together"))
     sides = F.explode(F.array(F.struct("item", "partner"), F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))))
     return counts.select(sides.alias("pair"), "together").select("pair.*", "together")

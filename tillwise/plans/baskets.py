@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import elapsed_days
 from tillwise.operators.baskets import bought_together, latest_before, offers
+from tillwise.operators.ordering import running_totals
 from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines
 from tillwise.sources.order_lines import lines, sales
 
@@ -37,17 +38,25 @@ FROM lines r LEFT JOIN matched m USING (line_id) WHERE r.quantity < 0
 """
 
 
+def _numbered_products(items: DataFrame) -> DataFrame:
+    """(stock_code, product): the products numbered in the order of their codes. Pairs of numbers are much smaller than pairs of codes."""
+    codes = running_totals(items.select("stock_code").distinct(), [F.col("stock_code")], [], position="product")
+    return codes.select("stock_code", F.col("product").cast("int")).checkpoint()
+
+
 def cross_sell_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For each product, the ``n`` products that share most invoices with it, with confidence and lift."""
     items = sales(raw_lines(spark, data_dir), ["line_id", "invoice", "stock_code"]).select("invoice", "stock_code").distinct().checkpoint()
-    held = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("invoices"))
+    products = _numbered_products(items)
+    held = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("invoices")).join(products, "stock_code")
     every = items.agg(F.count_distinct("invoice")).scalar()
     best = Window.partitionBy("item").orderBy(F.desc("together"), "partner")
-    top = bought_together(items, "invoice", "stock_code").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    pairs = bought_together(items.join(products, "stock_code").select("invoice", "product"), "invoice", "product")
+    top = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     confidence = F.col("together") / F.col("invoices")
-    return (top.join(held.withColumnRenamed("stock_code", "item"), "item")
-            .join(held.select(F.col("stock_code").alias("partner"), F.col("invoices").alias("partner_invoices")), "partner")
-            .select(F.col("item").alias("stock_code"), "rank", "partner", "together", confidence.alias("confidence"),
+    partners = held.select(F.col("product").alias("partner"), F.col("stock_code").alias("partner_code"), F.col("invoices").alias("partner_invoices"))
+    return (top.join(held.withColumnRenamed("product", "item"), "item").join(partners, "partner")
+            .select("stock_code", "rank", F.col("partner_code").alias("partner"), "together", confidence.alias("confidence"),
                     (confidence / (F.col("partner_invoices") / every)).alias("lift")))
 
 
