@@ -199,3 +199,12 @@ def test_pair_counts_are_spread_over_tasks_by_the_number_of_items(spark, monkeyp
     found.explain()
     assert ", 46), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert {(r["item"], r["partner"]): r["together"] for r in found.collect()} == {(a, b): 9 - max(a, b) for a in range(9) for b in range(9) if a != b}
+
+
+def test_items_of_a_customer_are_copied_as_one_row(spark, capsys):
+    bought = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "customer int, item int")
+    pairs = spark.createDataFrame([(1, 3, 2), (3, 1, 2)], "item int, partner int, together long")
+    found = baskets.offers(bought, pairs, "customer", "item", 2)
+    found.explain()
+    assert "collect_list(item" in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 2), (2, 1, 1, 2)]

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillwise.session import new_work_dir
+
 _PART_ITEMS = 500
 _TASK_ITEMS = 300_000
-_PART_PURCHASES = 1_000_000
-_BLOCK_PAIRS = 500_000
+_PART_PURCHASES = 16_000_000
+_BLOCK_PAIRS = 3_000_000
 
 
 def latest_before(events: DataFrame, past: DataFrame, key: list[str], time: str, order: str, value: str) -> DataFrame:
@@ -68,30 +70,29 @@ def _best_in_block(customer: str, item: str, n: int):
         partners, items = pc.unique(pairs["partner"]), pc.unique(pairs["item"])
         partners = partners.take(pc.sort_indices(partners))
 
-        def places(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
-            return pc.fill_null(pc.index_in(values, among), -1).to_numpy()
+        def places(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+            return np.asarray(pc.fill_null(pc.index_in(values, among), -1))
 
         # The pairs as a sparse matrix: those of items[i] lie from first[i] to first[i + 1].
         row = places(pairs["item"], items)
         order = np.argsort(row, kind="stable")
-        column, together = places(pairs["partner"], partners)[order], pairs["together"].to_numpy()[order]
+        column, together = places(pairs["partner"], partners)[order], pairs["together"].to_numpy()[order].astype(float)
         first = np.searchsorted(row[order], np.arange(len(items) + 1))
 
-        bought = bought.sort_by(customer)
-        sold, own = places(bought[item], items), places(bought[item], partners)
-        who = places(bought[customer], pc.unique(bought[customer]))
-        starts = np.flatnonzero(np.diff(who, prepend=-1))
+        own = bought["own"].combine_chunks()
+        starts = own.offsets.to_numpy() - own.offsets[0].as_py()
+        sold, had = places(own.flatten(), items), places(own.flatten(), partners)
         smaller_first = np.arange(len(partners))[::-1]
         customers, chosen, sums = [], [], []
-        for start, stop in zip(starts, np.append(starts, len(who))[1:], strict=True):
+        for who, (start, stop) in enumerate(zip(starts, starts[1:], strict=False)):
             spans = [slice(first[i], first[i + 1]) for i in sold[start:stop] if i >= 0]
             if not spans:
                 continue
             total = np.bincount(np.concatenate([column[x] for x in spans]), np.concatenate([together[x] for x in spans]), len(partners)).astype(np.int64)
-            total[own[start:stop][own[start:stop] >= 0]] = 0
+            total[had[start:stop][had[start:stop] >= 0]] = 0
             keys = (total * len(partners) + smaller_first)[total > 0]
             keys = np.partition(keys, len(keys) - n)[-n:] if len(keys) > n else keys
-            customers.append(np.full(len(keys), start))
+            customers.append(np.full(len(keys), who))
             chosen.append(len(partners) - 1 - keys % len(partners))
             sums.append(keys // len(partners))
         none = [np.zeros(0, np.int64)]
@@ -107,9 +108,12 @@ def offers(bought: DataFrame, pairs: DataFrame, customer: str, item: str, n: int
     customer has bought are added up; equal sums go to the smaller item. Customers without such items have no row.
 
     Every part of the customers meets every block of the pairs in a task of its own. Parts and blocks have about the same size
-    however large the tables are, and only each customer's best items leave a task.
+    however large the tables are, and only each customer's best items leave a task. A customer's items travel as one row, and parts and
+    blocks are as large as a task can hold, since each is copied once for every one of the other side. Numbers as items take less room than text.
     """
-    pairs = pairs.checkpoint()
+    path = new_work_dir(pairs.sparkSession, "pairs")
+    pairs.write.parquet(path)
+    pairs = pairs.sparkSession.read.schema(pairs.schema).parquet(path)
     parts, blocks = bought.count() // _PART_PURCHASES + 1, pairs.count() // _BLOCK_PAIRS + 1
 
     def every(count: int) -> Column:
@@ -118,7 +122,8 @@ def offers(bought: DataFrame, pairs: DataFrame, customer: str, item: str, n: int
     def one_of(column: str, count: int) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
 
-    left = bought.select(customer, item, one_of(customer, parts).alias("part"), every(blocks).alias("block")).groupBy("part", "block")
+    owned = bought.groupBy(customer).agg(F.sort_array(F.collect_list(item)).alias("own"))
+    left = owned.select(customer, "own", one_of(customer, parts).alias("part"), every(blocks).alias("block")).groupBy("part", "block")
     right = pairs.select("item", "partner", "together", every(parts).alias("part"), one_of("partner", blocks).alias("block")).groupBy("part", "block")
     columns = StructType([bought.schema[customer], bought.schema[item], StructField("together", LongType())])
     found = left.cogroup(right).applyInArrow(_best_in_block(customer, item, n), columns)

@@ -76,8 +76,11 @@ def customer_offers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     """For each customer, the ``n`` products new to them that all customers most often buy together with theirs."""
     items = sales(raw_lines(spark, data_dir), ["line_id", "invoice", "stock_code", "customer_id"]).where(
         ~F.col("stock_code").isin(CHARGES)).select("customer_id", "invoice", "stock_code").distinct().checkpoint()
-    pairs = bought_together(items.select("invoice", "stock_code").distinct(), "invoice", "stock_code")
-    return offers(items.select("customer_id", "stock_code").distinct(), pairs, "customer_id", "stock_code", n)
+    products = _numbered_products(items)
+    items = items.join(products, "stock_code")
+    pairs = bought_together(items.select("invoice", "product").distinct(), "invoice", "product")
+    chosen = offers(items.select("customer_id", "product").distinct(), pairs, "customer_id", "product", n)
+    return chosen.join(products, "product").select("customer_id", "rank", "stock_code", "together")
 
 
 CUSTOMER_OFFERS_SQL = LINES_SQL_PREAMBLE + """
