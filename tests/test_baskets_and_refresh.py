@@ -16,6 +16,7 @@ from tillwise.plans import baskets as baskets_plans
 from tillwise.plans import campaigns, products, refresh, retention, segmentation
 from tillwise.plans.common import raw_lines
 from tillwise.plans.features import retention_features_frame, sales_halves
+from tillwise.sources.order_lines import sales
 from tillwise.sources.saved_tables import save_tables, saved_names, saved_table
 
 START = dt.datetime(2024, 1, 1)
@@ -208,3 +209,15 @@ def test_items_of_a_customer_are_copied_as_one_row(spark, capsys):
     found.explain()
     assert "collect_list(item" in capsys.readouterr().out
     assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 2), (2, 1, 1, 2)]
+
+
+def test_items_sold_are_stored_as_columns_and_shuffled_once(spark, capsys):
+    sold = baskets_plans._sold(spark, data_dir("sf0.001"), ["customer_id", "invoice", "stock_code"])
+    sold.explain()
+    out = capsys.readouterr().out
+    assert "Scan parquet" in out and "Exchange" not in out
+    products = baskets_plans._numbered_products(sold)
+    sold.join(products, "stock_code").explain()  # a small list of products travels to the items
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    lines = sales(raw_lines(spark, data_dir("sf0.001")), ["line_id", "customer_id", "invoice", "stock_code"]).drop("line_id").distinct()
+    assert sorted(map(tuple, sold.collect())) == sorted(map(tuple, lines.collect()))

@@ -8,15 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import new_work_dir
-
-
-def kept(frame: DataFrame, name: str) -> DataFrame:
-    """Writes a frame as Parquet in the shared work folder and reads it back, so that later
-    passes neither repeat its work nor depend on the executors that did it."""
-    path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from tillwise.session import kept as kept
 
 
 SLOTS = 1 << 26

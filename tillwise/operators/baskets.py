@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwise.session import new_work_dir
+from tillwise.session import kept
 
 _PART_ITEMS = 500
 _TASK_ITEMS = 300_000
@@ -111,9 +111,7 @@ def offers(bought: DataFrame, pairs: DataFrame, customer: str, item: str, n: int
     however large the tables are, and only each customer's best items leave a task. A customer's items travel as one row, and parts and
     blocks are as large as a task can hold, since each is copied once for every one of the other side. Numbers as items take less room than text.
     """
-    path = new_work_dir(pairs.sparkSession, "pairs")
-    pairs.write.parquet(path)
-    pairs = pairs.sparkSession.read.schema(pairs.schema).parquet(path)
+    pairs = kept(pairs, "pairs")
     parts, blocks = bought.count() // _PART_PURCHASES + 1, pairs.count() // _BLOCK_PAIRS + 1
 
     def every(count: int) -> Column:

@@ -9,7 +9,8 @@ from tillwise.functions.dates import elapsed_days
 from tillwise.operators.baskets import bought_together, latest_before, offers
 from tillwise.operators.ordering import running_totals
 from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines
-from tillwise.sources.order_lines import lines, sales
+from tillwise.session import kept
+from tillwise.sources.order_lines import is_sale, lines, sales
 
 # Codes of lines that charge for something other than a product.
 CHARGES = ["POST", "DOT", "M", "ADJUST", "BANK CHARGES"]
@@ -41,12 +42,17 @@ FROM lines r LEFT JOIN matched m USING (line_id) WHERE r.quantity < 0
 def _numbered_products(items: DataFrame) -> DataFrame:
     """(stock_code, product): the products numbered in the order of their codes. Pairs of numbers are much smaller than pairs of codes."""
     codes = running_totals(items.select("stock_code").distinct(), [F.col("stock_code")], [], position="product")
-    return codes.select("stock_code", F.col("product").cast("int")).checkpoint()
+    return kept(codes.select("stock_code", F.col("product").cast("int")), "products")
+
+
+def _sold(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The different values of ``columns`` among sales. Lines delivered twice add none, so they need not meet by their ids before."""
+    return kept(raw_lines(spark, data_dir).where(is_sale()).select(*columns).distinct(), "sold")
 
 
 def cross_sell_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For each product, the ``n`` products that share most invoices with it, with confidence and lift."""
-    items = sales(raw_lines(spark, data_dir), ["line_id", "invoice", "stock_code"]).select("invoice", "stock_code").distinct().checkpoint()
+    items = _sold(spark, data_dir, ["invoice", "stock_code"])
     products = _numbered_products(items)
     held = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("invoices")).join(products, "stock_code")
     every = items.agg(F.count_distinct("invoice")).scalar()
@@ -74,12 +80,13 @@ FROM ranked r JOIN held h ON r.stock_code = h.stock_code JOIN held p ON r.partne
 
 def customer_offers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For each customer, the ``n`` products new to them that all customers most often buy together with theirs."""
-    items = sales(raw_lines(spark, data_dir), ["line_id", "invoice", "stock_code", "customer_id"]).where(
-        ~F.col("stock_code").isin(CHARGES)).select("customer_id", "invoice", "stock_code").distinct().checkpoint()
+    items = _sold(spark, data_dir, ["customer_id", "invoice", "stock_code"]).where(~F.col("stock_code").isin(CHARGES))
     products = _numbered_products(items)
     items = items.join(products, "stock_code")
-    pairs = bought_together(items.select("invoice", "product").distinct(), "invoice", "product")
-    chosen = offers(items.select("customer_id", "product").distinct(), pairs, "customer_id", "product", n)
+    # Both are counted before they are used.
+    baskets = kept(items.select("invoice", "product").distinct(), "baskets")
+    bought = kept(items.select("customer_id", "product").distinct(), "bought")
+    chosen = offers(bought, bought_together(baskets, "invoice", "product"), "customer_id", "product", n)
     return chosen.join(products, "product").select("customer_id", "rank", "stock_code", "together")
 
 

@@ -10,7 +10,7 @@ from tillwise.operators.features import lookup, minmax_apply, minmax_params
 from tillwise.operators.features import retention_features as period_features
 from tillwise.plans.common import raw_lines
 from tillwise.plans.features import customer_split_frame, sales_halves
-from tillwise.session import new_work_dir
+from tillwise.session import kept, new_work_dir
 from tillwise.sources.saved_tables import save_tables, saved_table
 
 FEATURES = ["recency", "frequency", "total_revenue", "avg_revenue", "total_quantity",
@@ -151,7 +151,7 @@ class RetentionModel:
 def next_period_return_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Chance that each customer of the second half of the sales period buys again afterwards, by what the first
     half's customers did. Saves the model in ``model_dir`` (default: a new folder under the shared work folder)."""
-    halves = sales_halves(raw_lines(spark, data_dir)).checkpoint()
+    halves = kept(sales_halves(raw_lines(spark, data_dir)), "halves")
     folder = model_dir or new_work_dir(spark, "retention_model")
     RetentionModel.fit(period_features(halves)).save(folder)
     # The second half takes the place of the first, and the end of the sales that of the midpoint.

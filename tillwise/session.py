@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,3 +27,12 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root, unique to this call."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(frame: DataFrame, name: str) -> DataFrame:
+    """Writes a frame as Parquet in the shared work folder and reads it back, so that later
+    passes neither repeat its work nor depend on the executors that did it. For large tables this takes
+    far less room than a checkpoint, which stores rows uncompressed."""
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
