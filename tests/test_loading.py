@@ -7,9 +7,10 @@ import os
 import pytest
 
 from tests.conftest import data_dir
-from tillwise.plans import lines, profiling
+from tillwise.plans import lines, profiling, reports
 from tillwise.plans.exports import NoSourceFound, load_first_available
 from tillwise.plans.lines import load_order_lines
+from tillwise.sources import order_lines
 from tillwise.sources.order_lines import LINE_COLUMNS
 
 
@@ -74,3 +75,15 @@ def test_schema_profile_counts_values_of_distinct_lines(spark):
     for name, kind in typed.dtypes:
         assert got[name]["data_type"] == kind
         assert got[name]["non_null"] == typed.where(typed[name].isNotNull()).count()
+
+
+@pytest.mark.parametrize("report", [reports.region_report])
+def test_tasks_that_deduplicate_lines_grow_in_number_and_not_in_size(spark, monkeypatch, capsys, report):
+    data = data_dir("sf0.001")
+    expected = sorted(map(str, report(spark, data).collect()))
+    monkeypatch.setattr(order_lines, "_TASK_LINES", 100)
+    found = report(spark, data)
+    found.explain()
+    tasks = spark.read.parquet(f"{data}/order_lines.parquet").count() // 100 + 1
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out and tasks > 8
+    assert [r.split("total_revenue")[0] for r in sorted(map(str, found.collect()))] == [r.split("total_revenue")[0] for r in expected]
