@@ -166,6 +166,13 @@ def test_text_ranges_are_split_where_many_texts_begin_alike(spark):
     assert sorted(r["count"] for r in sizes)[-2:] == [1, 200]  # equal texts stay together
 
 
+def test_rows_meet_nothing_while_long_common_beginnings_are_split(spark, capsys):
+    rows = [(i, "x" * 5000 + f"{i:03}") for i in range(200)]
+    ranged = with_text_ranges(spark.createDataFrame(rows, "doc_id long, text string"), 16)
+    ranged.explain()
+    assert "Join" not in capsys.readouterr().out and ranged.select("range").distinct().count() == 200
+
+
 def test_trie_tells_texts_apart():
     draw = random.Random(6)
     texts = ["".join(draw.choices("ab", k=draw.randint(0, 12))) for _ in range(2000)]

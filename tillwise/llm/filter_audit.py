@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.hashing import find_words, raw_bytes, slices
-from tillwise.llm.tables import kept
 
 FILTERS = "ABCDE"  # too short, repetitive, many capitals, markup signs, a copy
 _FIRST_CHARS = 8
@@ -152,18 +151,22 @@ def with_text_ranges(documents: DataFrame, pieces: int) -> DataFrame:
     def beginning(chars: int) -> Column:
         return F.xxhash64(F.substring(F.coalesce("text", F.lit("")), 1, chars))
 
-    chars, ranged = _FIRST_CHARS, documents.withColumn("range", beginning(_FIRST_CHARS))
     size = F.coalesce(F.length("text"), F.lit(0)) + 1
     limit = documents.agg(F.sum(size)).first()[0] or 0
+    chars, rest, split = _FIRST_CHARS, documents, []
     while True:
-        # There are fewer crowded ranges than pieces, whatever the size of the table.
-        crowded = kept(ranged.groupBy("range").agg(F.sum(size).alias("chars"), F.max(size).alias("longest")).where(
-            (F.col("chars") * pieces > limit) & (F.col("longest") > chars + 1)).select(F.col("range").alias("crowded")), "crowded-ranges")
-        if crowded.isEmpty():
-            return ranged
-        chars *= 8
-        ranged = ranged.join(F.broadcast(crowded), F.col("range") == F.col("crowded"), "left").withColumn(
-            "range", F.when(F.col("crowded").isNull(), F.col("range")).otherwise(beginning(chars))).drop("crowded")
+        # There are fewer crowded ranges than pieces, whatever the size of the table, so their numbers fit into the plan.
+        crowded = [r["range"] for r in rest.groupBy(beginning(chars).alias("range")).agg(F.sum(size).alias("chars"), F.max(size).alias("longest")).where(
+            (F.col("chars") * pieces > limit) & (F.col("longest") > chars + 1)).select("range").collect()]
+        if not crowded:
+            break
+        inside = beginning(chars).isin(crowded)
+        split.append((~inside, beginning(chars)))
+        rest, chars = rest.where(inside), chars * 8
+    found = beginning(chars)
+    for small, begins in reversed(split):
+        found = F.when(small, begins).otherwise(found)
+    return documents.withColumn("range", found)
 
 
 def filter_masks(documents: DataFrame) -> DataFrame:
