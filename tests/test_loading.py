@@ -77,7 +77,7 @@ def test_schema_profile_counts_values_of_distinct_lines(spark):
         assert got[name]["non_null"] == typed.where(typed[name].isNotNull()).count()
 
 
-@pytest.mark.parametrize("report", [reports.region_report])
+@pytest.mark.parametrize("report", [reports.region_report, reports.top_country_report])
 def test_tasks_that_deduplicate_lines_grow_in_number_and_not_in_size(spark, monkeypatch, capsys, report):
     data = data_dir("sf0.001")
     expected = sorted(map(str, report(spark, data).collect()))
