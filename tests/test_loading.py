@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.conftest import data_dir
-from tillwise.plans import lines, profiling, reports
+from tillwise.plans import features, lines, profiling, reports
 from tillwise.plans.exports import NoSourceFound, load_first_available
 from tillwise.plans.lines import load_order_lines
 from tillwise.sources import order_lines
@@ -77,7 +77,7 @@ def test_schema_profile_counts_values_of_distinct_lines(spark):
         assert got[name]["non_null"] == typed.where(typed[name].isNotNull()).count()
 
 
-@pytest.mark.parametrize("report", [reports.region_report, reports.top_country_report])
+@pytest.mark.parametrize("report", [reports.region_report, reports.top_country_report, features.country_expansion_scorecard])
 def test_tasks_that_deduplicate_lines_grow_in_number_and_not_in_size(spark, monkeypatch, capsys, report):
     data = data_dir("sf0.001")
     expected = sorted(map(str, report(spark, data).collect()))
