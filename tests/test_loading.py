@@ -7,7 +7,8 @@ import os
 import pytest
 
 from tests.conftest import data_dir
-from tillwise.plans import features, lines, profiling, reports
+from tillwise.plans import features, lines, profiling, refresh, reports
+from tillwise.plans.common import raw_lines
 from tillwise.plans.exports import NoSourceFound, load_first_available
 from tillwise.plans.lines import load_order_lines
 from tillwise.sources import order_lines
@@ -87,3 +88,22 @@ def test_tasks_that_deduplicate_lines_grow_in_number_and_not_in_size(spark, monk
     tasks = spark.read.parquet(f"{data}/order_lines.parquet").count() // 100 + 1
     assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out and tasks > 8
     assert [r.split("total_revenue")[0] for r in sorted(map(str, found.collect()))] == [r.split("total_revenue")[0] for r in expected]
+
+
+def test_saved_lines_need_no_second_search_for_copies(spark, tmp_path, capsys):
+    raw = raw_lines(spark, data_dir("sf0.001"))
+    order_lines.save_lines_once(raw.union(raw), f"{tmp_path}/order_lines.parquet")
+    saved = order_lines.lines(raw_lines(spark, str(tmp_path)))
+    saved.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(map(str, saved.collect())) == sorted(map(str, order_lines.lines(raw).collect()))
+    for report in (profiling.dataset_overview, profiling.missing_value_report):
+        assert report(spark, str(tmp_path)).collect() == report(spark, data_dir("sf0.001")).collect()
+
+
+def test_analysis_refresh_removes_copies_once(spark, tmp_path, monkeypatch):
+    searched = []
+    found = order_lines.dedup_lines
+    monkeypatch.setattr(order_lines, "dedup_lines", lambda raw, rows=0: searched.append(order_lines.held_once(raw)) or found(raw, rows))
+    refresh.analysis_refresh(spark, data_dir("sf0.001"), str(tmp_path / "analysis"))
+    assert searched and all(searched)

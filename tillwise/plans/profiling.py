@@ -19,6 +19,7 @@ from tillwise.sources.order_lines import (
     LINE_COLUMNS,
     batch_sales,
     dedup_lines,
+    held_once,
     lines,
     sales,
     typed_lines,
@@ -45,7 +46,8 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     so the raw feed is aggregated directly without a separate deduplication.
     """
     raw = raw_lines(spark, data_dir)
-    return raw.agg(F.count_distinct("line_id").alias("lines"),
+    count_lines = F.count if held_once(raw) else F.count_distinct
+    return raw.agg(count_lines("line_id").alias("lines"),
                    F.lit(len(LINE_COLUMNS)).alias("columns"),
                    F.count_distinct("customer_id").alias("customers"),
                    F.count_distinct("stock_code").alias("products"),
@@ -66,7 +68,7 @@ def null_pattern(raw: DataFrame) -> DataFrame:
     typed = typed_lines(raw, LINE_COLUMNS)
     return dedup_lines(typed.select(*[
         F.when(F.col(c).isNotNull(), F.lit("")).alias(c) if kind == "string" else F.col(c)
-        for c, kind in typed.dtypes]))
+        for c, kind in typed.dtypes]), raw.count())
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +135,11 @@ def batch_means_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column before cleaning and after (customer required, description filled)."""
-    with persisted(null_pattern(raw_lines(spark, data_dir))) as cached:
+    raw = raw_lines(spark, data_dir)
+    if held_once(raw):  # reading such a table twice is cheaper than caching it
+        typed = null_pattern(raw)
+        return P.missing_report({"raw": typed, "cleaned": clean_lines(typed)})
+    with persisted(null_pattern(raw)) as cached:
         return P.missing_report({"raw": cached, "cleaned": clean_lines(cached)})
 
 

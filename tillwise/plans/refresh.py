@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_key
+from tillwise.operators.reports import territory_revenue
 from tillwise.plans import profiling, regression, reports, retention, segmentation
-from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines, read_table
-from tillwise.session import work_root
+from tillwise.plans.common import LINES_SQL_PREAMBLE, raw_lines, read_table, table_path
+from tillwise.session import new_work_dir, work_root
 from tillwise.sources import exports
-from tillwise.sources.order_lines import LINE_COLUMNS, is_sale, lines
+from tillwise.sources.order_lines import LINE_COLUMNS, is_sale, lines, sales, save_lines_once
 from tillwise.sources.saved_tables import save_tables, saved_names, saved_table
 
 
@@ -19,20 +20,23 @@ def analysis_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The tables replace those of the run before at once. Each model is fitted once: the centres are those of the saved
     segments, the accuracy is that of the saved scores, and both order-value tables describe one regression.
+    Repeated deliveries are removed once, for all tables.
     """
     out = out_dir or f"{work_root(spark)}/analysis"
-    segments = segmentation.segments(spark, data_dir).checkpoint()
-    scores = retention.scores_frame(raw_lines(spark, data_dir)).checkpoint()
-    split, _, fit = regression.order_value_fit(spark, data_dir)
+    feed = new_work_dir(spark, "feed")
+    save_lines_once(raw_lines(spark, data_dir), table_path(feed, "order_lines"))
+    segments = segmentation.segments(spark, feed).checkpoint()
+    scores = retention.scores_frame(raw_lines(spark, feed)).checkpoint()
+    split, _, fit = regression.order_value_fit(spark, feed)
     save_tables(spark, out, {
-        "dataset_overview": profiling.dataset_overview(spark, data_dir),
-        "missing_value_report": profiling.missing_value_report(spark, data_dir),
-        "iqr_outlier_audit": profiling.iqr_outlier_audit(spark, data_dir),
-        "sales_kpis": reports.sales_kpis(spark, data_dir),
-        "revenue_by_country": reports.revenue_by_country(spark, data_dir),
-        "monthly_revenue": reports.monthly_revenue(spark, data_dir),
-        "top_products_by_revenue": reports.top_products_by_revenue(spark, data_dir),
-        "territory_revenue": reports.territory_revenue(spark, data_dir),
+        "dataset_overview": profiling.dataset_overview(spark, feed),
+        "missing_value_report": profiling.missing_value_report(spark, feed),
+        "iqr_outlier_audit": profiling.iqr_outlier_audit(spark, feed),
+        "sales_kpis": reports.sales_kpis(spark, feed),
+        "revenue_by_country": reports.revenue_by_country(spark, feed),
+        "monthly_revenue": reports.monthly_revenue(spark, feed),
+        "top_products_by_revenue": reports.top_products_by_revenue(spark, feed),
+        "territory_revenue": territory_revenue(sales(raw_lines(spark, feed), ["country", "revenue"]), read_table(spark, data_dir, "territories")),
         "rfm_kmeans_segments": segments,
         "rfm_cluster_centres": segmentation.segment_centres(segments),
         "retention_model_scores": scores,
