@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillwise.streaming import lines as S
@@ -102,3 +103,15 @@ def test_large_months_are_stored_in_parts(spark, tmp_path, monkeypatch):
     stored = spark.read.parquet(table)
     assert sorted(r["line_id"] for r in stored.collect()) == list(range(100))
     assert stored.where("line_id < 60").select(F.input_file_name()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("start", [S.start_country_revenue])
+def test_lines_of_an_invoice_stay_together(spark, tmp_path, monkeypatch, start):
+    monkeypatch.setattr(S, "_FILE_LINES", 5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    t0 = dt.datetime(2024, 1, 1, 12)
+    _deliver(spark, str(tmp_path / "landing"), [_line(i, t0 + dt.timedelta(hours=i)) for i in range(60)])
+    _follow(spark, tmp_path, start)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(str(tmp_path / "lines")).select("invoice", F.input_file_name().alias("file")).distinct()
+    assert stored.count() == 3 and stored.select("file").distinct().count() > 1

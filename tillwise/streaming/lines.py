@@ -76,19 +76,20 @@ def start_ingest(stream: DataFrame, table_dir: str, checkpoint_dir: str,
             return
         exported = F.col("exported_at").between(min(s["first"] for s in spans), max(s["last"] for s in spans))
         parts = max(s["lines"] for s in spans) // _FILE_LINES + 1
-        arrived = batch.select("export_month", "line_id", F.struct(*[c for c in LINE_COLUMNS if c != "line_id"]).alias("line"))
+        # Copies share their invoice too. Lines of an invoice are much alike and take less room in the shuffle when they stay together.
+        part = F.pmod(F.xxhash64("invoice"), F.lit(parts)).alias("part")
+        arrived = batch.select("export_month", part, "line_id", F.struct(*[c for c in LINE_COLUMNS if c not in ("line_id", "revenue")]).alias("line"))
         try:
             existing = (spark.read.parquet(table_dir)
                         .where(F.col("export_month").isin([s["export_month"] for s in spans]) & exported)
-                        .select("export_month", "line_id"))
+                        .select("export_month", part, "line_id"))
             arrived = arrived.unionByName(existing, allowMissingColumns=True)
         except Exception as err:  # the table does not exist before the first batch
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-        part = F.pmod(F.xxhash64("line_id"), F.lit(parts))
-        fresh = (arrived.withColumn("part", part).repartition("export_month", "part").groupBy("export_month", "part", "line_id")
+        fresh = (arrived.repartition("export_month", "part").groupBy("export_month", "part", "line_id")
                  .agg(F.first("line").alias("line"), F.count_if(F.col("line").isNull()).alias("stored")).where("stored = 0"))
-        (fresh.select("line_id", "line.*", "export_month").select(*LINE_COLUMNS, "export_month")
+        (typed_lines(fresh.select("line_id", "line.*", "export_month"), [*LINE_COLUMNS, "export_month"])
          .sortWithinPartitions("export_month", "exported_at")
          .write.mode("append").partitionBy("export_month").parquet(table_dir))
 
