@@ -105,7 +105,7 @@ def test_large_months_are_stored_in_parts(spark, tmp_path, monkeypatch):
     assert stored.where("line_id < 60").select(F.input_file_name()).distinct().count() > 1
 
 
-@pytest.mark.parametrize("start", [S.start_country_revenue, S.start_customer_rfm])
+@pytest.mark.parametrize("start", [S.start_country_revenue, S.start_customer_rfm, S.start_monthly_revenue])
 def test_lines_of_an_invoice_stay_together(spark, tmp_path, monkeypatch, start):
     monkeypatch.setattr(S, "_FILE_LINES", 5)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
