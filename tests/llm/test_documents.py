@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, personal_data
+from tillwise.llm import decontamination, line_dedup, personal_data
 from tillwise.llm.decontamination import benchmark_passages
 from tillwise.llm.exact_dedup import exact_duplicates
 from tillwise.llm.hashing import raw_bytes
@@ -20,6 +20,7 @@ from tillwise.llm.mixing import mix_sources, mixture, word_count
 from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.personal_data import find_personal_data, learn_segments, model_spans, pattern_spans
 from tillwise.llm.substring_dedup import without_repeated_passages
+from tillwise.llm.tables import kept
 from tillwise.llm.toxicity import score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,6 +110,20 @@ def test_repeated_lines(docs, rows, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_lines_are_normalised_once(docs, monkeypatch):
+    plans = {}
+
+    def keep(frame, name):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        return kept(frame, name)
+
+    monkeypatch.setattr(line_dedup, "kept", keep)
+    line_dedup.repeated_lines(docs)
+    for name in ("lines", "likely-lines"):
+        steps = [step for step in plans[name] if "lower(" in step]
+        assert len(steps) == 1 and "Filter" not in steps[0], name
+
+
 def test_lines_with_one_more_word_each_are_near_copies(spark):
     pairs = [("alpha one two three four five six seven eight", "one two three four five six seven eight omega"),
              ("one2 two2 three2 four2 five2 six2 seven2 eight2", "one2 two2 three2 five2 four2 six2 seven2 eight2")]

@@ -9,6 +9,8 @@ other member that it came before, so no pairs are formed within a bucket.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +86,22 @@ def near_equal(one: Column, two: Column) -> Column:
 
 
 def _normal(line: Column) -> Column:
+    """A line (without line feeds) in lower case, its words parted by one space. Plain searches find
+    the few lines with other white space in less time than a pattern."""
     line = F.lower(line)
-    return F.trim(F.when(line.rlike(r"[\x09-\x0D]|\x20\x20"), F.regexp_replace(line, SPACES, " ")).otherwise(line))
+    uneven = reduce(or_, [F.contains(line, F.lit(space)) for space in ("  ", "\t", "\x0b", "\f", "\r")])
+    return F.trim(F.when(uneven, F.regexp_replace(line, SPACES, " ")).otherwise(line))
+
+
+def _split_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line) of every line as written, blank ones included."""
+    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _normal_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank, normalised. Blank ones are told by their raw text: a filter on the
+    normal form would have Spark work that out twice for every line."""
+    return lines.where(F.ltrim("line", F.lit(" \t\n\x0b\f\r")) != "").withColumn("line", _normal(F.col("line")))
 
 
 def _edges(line: Column, n_words: Column) -> Column:
@@ -114,10 +130,9 @@ def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     the amount of white space make no difference; blank lines never repeat. Lines of fewer than
     ``min_words`` words repeat only when equal, as one word is much of them.
     """
-    each = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        "doc_id", "line_no", _normal(F.col("line")).alias("line")).where("line <> ''")
+    each = _split_lines(documents)
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
-    lines = kept(each.withColumn("n_words", n_words).select(
+    lines = kept(_normal_lines(each).withColumn("n_words", n_words).select(
         "doc_id", "line_no", F.xxhash64("line").alias("key"), F.hash("line").alias("check"), "n_words",
         F.when(F.col("n_words") >= min_words, _edges(F.col("line"), F.col("n_words"))).alias("edges")), "lines")
     place = F.struct("doc_id", "line_no")
@@ -138,8 +153,9 @@ def repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     shared = _shared(edges, "edge")
     likely = kept(parted(edges, ["edge"], shared)[0].join(shared, "edge", "left_semi").select("doc_id", "line_no").union(
         long.where(F.col("n_words") < INNER_WORDS).select("doc_id", "line_no")).distinct(), "likely")
+    # Only the likely lines are normalised again.
     near = kept(parted(each, ["doc_id", "line_no"], likely)[0].join(likely, ["doc_id", "line_no"], "left_semi").select(
-        "doc_id", "line_no", F.split("line", " ").alias("words")), "likely-lines")
+        "doc_id", "line_no", F.split(_normal(F.col("line")), " ").alias("words")), "likely-lines")
     variants = kept(near.select("doc_id", "line_no", F.explode(deletion_keys(F.col("words"))).alias("variant")),
                     "line-variants")
     buckets = kept(parted(variants, ["variant"], _shared(variants, "variant"))[0].groupBy("variant").agg(
